@@ -4,6 +4,11 @@ A window with an ``ORDER BY`` but no ``PARTITION BY`` sorts every row in one tas
 range-partitions the rows on the sort key, numbers them inside each partition and adds the row count of all
 earlier partitions, so a directory of millions of people or a login history of hundreds of millions of rows is
 numbered by all executors at once. The only data gathered in one place is one count per partition.
+
+Range bounds are sampled each time an exchange runs, so two reads of the same range-partitioned plan may cut it
+differently. The sorted, tagged rows are therefore fixed once with a reliable ``checkpoint()`` in the session's
+checkpoint folder; the counts and the numbering both read that copy, and a lost executor re-reads it instead of
+re-sampling.
 """
 
 from __future__ import annotations
@@ -22,14 +27,14 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Adds ``name``: 1, 2, ... over all rows in ``order``, which must be a total order (end with a key).
 
-    The range exchange is given an explicit width so adaptive execution keeps it as planned, and both the
-    per-partition counts and the numbered rows read that one exchange.
+    The range exchange is given an explicit width so adaptive execution keeps it as planned. This runs one job
+    (the checkpoint) when called; the numbered DataFrame itself stays lazy.
     """
     n = partitions or _partitions(df)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
         _IDX, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

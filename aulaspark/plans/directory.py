@@ -19,7 +19,12 @@ TEACHER_ROLES = ("M", "P")
 ADMIN_ROLES = ("G", "P")
 STUDENT_ROLE = "A"
 ACTIVE = "A"
-BY_NAME = [F.col("full_name"), F.col("person_id")]
+
+
+def _by_name():
+    return [F.col("full_name"), F.col("person_id")]
+
+
 # Sketch size for distinct people per day: 2^14 registers, a relative standard error of about 0.8%.
 HLL_LG_K = 14
 
@@ -30,7 +35,7 @@ def people_list(school: School) -> DataFrame:
         F.col("period_id").alias("entry_period_id"), F.col("code").alias("entry_period_code")
     ))
     rows = school.people.withColumn("full_name", full_name()).join(periods, "entry_period_id", "left")
-    return number_rows(rows, BY_NAME).select(
+    return number_rows(rows, _by_name()).select(
         "position", "person_id", "username", "full_name", "email", "role", "phone", "teacher_id", "teacher_status",
         "specialty", "student_id", "student_status", "entry_period_code", "entry_month",
     )
@@ -39,7 +44,7 @@ def people_list(school: School) -> DataFrame:
 def people_page(school: School, page_no: int = 1, limit: int = 10) -> DataFrame:
     """One page of the directory with the total count and number of pages."""
     rows = school.people.select("person_id", full_name().alias("full_name"))
-    return page(rows, BY_NAME, page_no, limit).select("position", "person_id", "full_name", "total", "pages")
+    return page(rows, _by_name(), page_no, limit).select("position", "person_id", "full_name", "total", "pages")
 
 
 def people_search(school: School, term: str = "ar") -> DataFrame:
@@ -50,7 +55,7 @@ def people_search(school: School, term: str = "ar") -> DataFrame:
 
 
 def _numbered_with_total(rows: DataFrame) -> DataFrame:
-    numbered = number_rows(rows, BY_NAME)
+    numbered = number_rows(rows, _by_name())
     total = rows.agg(F.count(F.lit(1)).alias("total"))  # one row
     return numbered.crossJoin(F.broadcast(total))
 

@@ -11,13 +11,16 @@ from aulaspark.operators.ordering import number_small
 from aulaspark.sources.tables import School
 
 DEFAULT_AS_OF = "2026-06-15 10:00:00"
-NEWEST_FIRST = [F.col("start_date").desc(), F.col("period_id").desc()]
+
+
+def _newest_first():
+    return [F.col("start_date").desc(), F.col("period_id").desc()]
 
 
 def started_periods(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
     """School years whose first day (read as midnight) is not after ``as_of``, newest first."""
     rows = school.periods.where(F.col("start_date") <= day(as_of))
-    return number_small(rows, NEWEST_FIRST).select(
+    return number_small(rows, _newest_first()).select(
         "position", "period_id", "code", "description", "start_date", "end_date", "status"
     )
 
@@ -28,7 +31,7 @@ def periods_with_terms(school: School) -> DataFrame:
         F.transform(F.coalesce(F.col("terms"), F.array()), lambda t: F.struct(t["term_no"].alias("k"), t.alias("t")))
     )
     rows = school.periods.withColumn("terms", F.transform(terms, lambda e: e["t"]))
-    return number_small(rows, NEWEST_FIRST).select(
+    return number_small(rows, _newest_first()).select(
         "position", "period_id", "code", "description", "start_date", "end_date", "terms"
     )
 
@@ -36,7 +39,7 @@ def periods_with_terms(school: School) -> DataFrame:
 def period_search(school: School, term: str = "ciclo") -> DataFrame:
     """School years whose description contains ``term`` (literal, case ignored), newest first."""
     rows = school.periods.where(contains_text("description", term))
-    return number_small(rows, NEWEST_FIRST).select("position", "code", "description", "start_date", "end_date",
+    return number_small(rows, _newest_first()).select("position", "code", "description", "start_date", "end_date",
                                                    "status")
 
 
