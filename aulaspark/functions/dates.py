@@ -37,4 +37,4 @@ def midnight(date_col: Column) -> Column:
 
 def add_months(ts: Column, months: int) -> Column:
     """Calendar-month shift that keeps the time of day (end-of-month days clamp)."""
-    return F.timestampadd("MONTH", F.lit(months), ts)
+    return F.timestamp_add("MONTH", F.lit(months), ts)

@@ -6,10 +6,18 @@ parameters and returns the result as a DataFrame; nothing is computed until the
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aulaspark.plans import academics, catalog, directory, enrollment, periods, timetable, tuition
+from aulaspark.plans import (
+    academics, catalog, directory, enrollment, events, periods, report_cards, timetable, tuition, writes,
+)
+from aulaspark.session import run_folder
+from aulaspark.sources.snapshots import write_quarantine, write_snapshot
 from aulaspark.sources.tables import School
+from aulaspark.streaming import feed, logins
 
 
 def started_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +149,11 @@ def final_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compute_results(spark: SparkSession, folder: str) -> DataFrame:
-    return academics.compute_results(School(spark, folder))
+    """Computes every year's results and stores them partitioned by school year; returns the stored table."""
+    results = academics.compute_results(School(spark, folder))
+    path = os.path.join(run_folder(spark, "compute_results"), "results.parquet")
+    academics.write_results(results, path)
+    return spark.read.parquet(path).select(*results.columns)
 
 
 def results_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,3 +202,109 @@ def receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 def collections_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return tuition.collections_by_month(School(spark, folder))
+
+
+def report_card_gated(spark: SparkSession, folder: str) -> DataFrame:
+    return report_cards.report_card_gated(School(spark, folder))
+
+
+def export_report_cards_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one JSON document per enrollment to a new folder and returns the documents."""
+    docs = report_cards.report_card_documents(School(spark, folder))
+    report_cards.write_documents(docs, os.path.join(run_folder(spark, "report_cards"), "documents"))
+    return docs
+
+
+def _publish(spark: SparkSession, job: str, name: str, outcome: writes.WriteOutcome, columns: list[str],
+             partition_by: list[str] | None = None, table: DataFrame | None = None) -> DataFrame:
+    """Writes the job's new snapshot and quarantine into a new run folder; returns the snapshot."""
+    run = run_folder(spark, job)
+    write_quarantine(outcome.rejects, run, name)
+    path = write_snapshot(table if table is not None else outcome.table, run, name, partition_by)
+    return spark.read.parquet(path).select(*columns)
+
+
+def upsert_scores(spark: SparkSession, folder: str) -> DataFrame:
+    school = School(spark, folder)
+    outcome = writes.upsert_scores(school)
+    # The period of a score is its assessment's; the plans are a dimension, so no scores shuffle is needed.
+    periods = school.assessments.select("assessment_id", "period_id")
+    table = outcome.table.join(periods, "assessment_id", "left")
+    return _publish(spark, "upsert_scores", "scores", outcome,
+                    ["enrollment_id", "assessment_id", "score", "updated_by", "updated_at"], ["period_id"], table)
+
+
+def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
+    outcome = writes.upsert_prices(School(spark, folder))
+    return _publish(spark, "upsert_prices", "prices", outcome,
+                    ["period_id", "class_id", "monthly_fee", "enrollment_fee", "late_fee", "saved_by", "saved_at"])
+
+
+def merge_payments(spark: SparkSession, folder: str) -> DataFrame:
+    outcome = writes.merge_payments(School(spark, folder))
+    return _publish(spark, "merge_payments", "payments", outcome,
+                    ["receipt_no", "period_id", "student_id", "kind", "month", "amount", "method", "notes", "paid_on",
+                     "recorded_by", "recorded_at"], ["period_id"])
+
+
+def merge_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    outcome = writes.merge_enrollments(School(spark, folder))
+    return _publish(spark, "merge_enrollments", "enrollments", outcome,
+                    ["period_id", "student_id", "class_id", "created_by"])
+
+
+def merge_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    outcome = writes.merge_timetable(School(spark, folder))
+    return _publish(spark, "merge_timetable", "timetable", outcome,
+                    ["period_id", "class_id", "weekday", "slot", "start_time", "end_time", "subject_id", "is_break",
+                     "created_by"])
+
+
+def merge_events(spark: SparkSession, folder: str) -> DataFrame:
+    outcome = writes.merge_events(School(spark, folder))
+    return _publish(spark, "merge_events", "events", outcome, writes.EVENT_COLUMNS)
+
+
+def update_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    outcome = writes.update_profiles(School(spark, folder))
+    return _publish(spark, "update_profiles", "people", outcome,
+                    ["person_id", "given_names", "surnames", "email", "phone", "updated_at"])
+
+
+def event_list(spark: SparkSession, folder: str) -> DataFrame:
+    school = School(spark, folder)
+    return events.event_list(writes.merge_events(school).table)
+
+
+def upcoming_events(spark: SparkSession, folder: str) -> DataFrame:
+    school = School(spark, folder)
+    return events.upcoming_events(writes.merge_events(school).table)
+
+
+def dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    school = School(spark, folder)
+    upcoming = events.upcoming_events(writes.merge_events(school).table)
+    return directory.dashboard(school, upcoming)
+
+
+def ingest_api_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the write feed into per-route request tables and a quarantine, in a new run folder."""
+    run = run_folder(spark, "ingest_api_requests")
+    return feed.run_ingest(spark, folder, "api_requests.parquet", os.path.join(run, "out"),
+                           os.path.join(run, "progress"))
+
+
+def append_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the sign-ins into a login table partitioned by day, exactly once, in a new run folder."""
+    run = run_folder(spark, "append_logins")
+    return logins.run_append_logins(spark, folder, "logins.parquet", os.path.join(run, "logins.parquet"),
+                                    os.path.join(run, "progress"))
+
+
+def login_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the sign-ins and keeps per-day, per-role counts up to date, in a new run folder."""
+    run = run_folder(spark, "login_counts_stream")
+    people = School(spark, folder).people
+    return logins.run_login_counts(spark, folder, "logins.parquet", people,
+                                   os.path.join(run, "logins.parquet"), os.path.join(run, "counts.parquet"),
+                                   os.path.join(run, "progress"))

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulaspark.session import checkpoint_root
+
 _PART, _IDX = "__part", "__idx"
 
 
@@ -31,6 +33,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     (the checkpoint) when called; the numbered DataFrame itself stays lazy.
     """
     n = partitions or _partitions(df)
+    checkpoint_root(df.sparkSession)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
         _IDX, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)

@@ -193,3 +193,4 @@ def score_sheet(school: School) -> DataFrame:
         F.row_number().over(w).alias("row_no"),
         F.coalesce(F.col("score"), F.lit(0)).cast("decimal(5,2)").alias("score"),
     )
+
