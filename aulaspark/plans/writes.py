@@ -156,7 +156,7 @@ def upsert_prices(school: School) -> WriteOutcome:
 # Payments ----------------------------------------------------------------------------------------------------
 
 def _action() -> Column:
-    return F.upper(F.trim(field("ACCION")))
+    return field("ACCION")
 
 
 def _assign_receipts(valid: DataFrame, payments: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def merge_payments(school: School) -> WriteOutcome:
         long_field("CORRELATIVO_DE_PAGO").alias("receipt_no"),
         long_field("ID_PERIODO_ESCOLAR").alias("period_id"),
         long_field("ID_ALUMNO").alias("student_id"),
-        F.trim(field("TIPO_PAGO")).alias("kind"),
+        field("TIPO_PAGO").alias("kind"),
         long_field("MES_DE_PAGO").alias("month"),
         parse_decimal_text(field("MONTO_PAGADO")).alias("value"),
         field("METODO_DE_PAGO").alias("method"),
@@ -281,7 +281,7 @@ def merge_timetable(school: School) -> WriteOutcome:
         long_field("ID_MATERIA").alias("subject_id"),
         long_field("DIA_DE_LA_SEMANA").cast("int").alias("weekday"),
         long_field("CODIGO_HORARIO").cast("int").alias("slot"),
-        F.trim(field("ES_RECREO")).alias("is_break"),
+        field("ES_RECREO").alias("is_break"),
         long_field("ID_PERSONA_INGRESO").alias("created_by"),
     )
     timetable = school.timetable.dropDuplicates(["period_id", "class_id", "weekday", "slot"])
