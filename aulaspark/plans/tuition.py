@@ -212,8 +212,8 @@ def current_class(school: School) -> DataFrame:
     )
 
 
-def solvency_list(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
-    """Students in their current class with a known balance, numbered by level, class code and student."""
+def solvency_rows(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+    """Students in their current class with a known balance (unnumbered)."""
     current = current_class(school)
     balance = student_balance(school, as_of).where(F.col("balance").isNotNull()).select(
         "student_id", "period_id", "balance"
@@ -228,6 +228,12 @@ def solvency_list(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
         .join(classes, "class_id", "left")
         .withColumn("solvent", F.col("balance") >= 0)
     )
+    return rows
+
+
+def solvency_list(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+    """Students in their current class with a known balance, numbered by level, class code and student."""
+    rows = solvency_rows(school, as_of)
     numbered = number_rows(rows, [F.col("level"), F.col("class_code"), F.col("student_id")])
     return numbered.select(
         "position", "student_id", "person_id", "username", "full_name", "email", "class_id", "class_code",
@@ -237,7 +243,7 @@ def solvency_list(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
 
 def solvency_summary(school: School, as_of: Moment = DEFAULT_AS_OF, rows: DataFrame | None = None) -> DataFrame:
     """Net balance, debt, credit and how many students owe or are in credit; all null with no students."""
-    rows = rows if rows is not None else solvency_list(school, as_of)
+    rows = rows if rows is not None else solvency_rows(school, as_of)
     b = F.col("balance")
     any_rows = F.count(F.lit(1)) > 0
     zero = F.lit(0).cast(BALANCE)
