@@ -65,4 +65,4 @@ def merge_in_order(table: DataFrame, changes: DataFrame, keys: list[str], order:
     final = decisions.where("accepted").withColumn("__r", F.row_number().over(newest_first)).where("__r = 1")
     survivors = final.where(F.col(action) != DELETE).select(*row)
     kept = table.join(final.select(*keys), keys, "left_anti")
-    return MergeOutcome(kept.unionByName(survivors), decisions)
+    return MergeOutcome(kept.unionByName(survivors).select(*table.columns), decisions)
