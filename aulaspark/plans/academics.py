@@ -70,19 +70,28 @@ def _score_totals(school: School, by_term: bool, period_id: int | None = None,
     )
 
 
-def report_card(school: School) -> DataFrame:
-    """One row per enrollment, subject of its class that year and term of the year, with the term's total."""
-    terms = F.broadcast(school.terms.select("period_id", "term_id", "term_no"))  # 4 per school year
-    grid = (
-        school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
-        .join(subject_numbers(school), ["period_id", "class_id"])
-        .join(terms, "period_id")
-    )
+def report_card(school: School, enrollment_terms: DataFrame | None = None) -> DataFrame:
+    """One row per enrollment, subject of its class that year and term of the year, with the term's total.
+
+    ``enrollment_terms`` (one row per enrollment and term of its year, with enrollment_id, student_id, period_id,
+    class_id, term_id, term_no and any extra columns) replaces the enrollments times terms, so per-term facts
+    such as balances ride along into the grid before it is expanded by subject and shuffled.
+    """
+    if enrollment_terms is None:
+        enrollments = school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
+        terms = F.broadcast(school.terms.select("period_id", "term_id", "term_no"))  # 4 per school year
+        per_term = enrollments.join(terms, "period_id")
+    else:
+        per_term = enrollment_terms
+    extra = [c for c in per_term.columns if c not in ("enrollment_id", "student_id", "period_id", "class_id",
+                                                       "term_id", "term_no")]
+    grid = per_term.join(subject_numbers(school), ["period_id", "class_id"])
     totals = _score_totals(school, by_term=True)
     return grid.join(totals, ["enrollment_id", "class_subject_id", "term_no"], "left").select(
         "enrollment_id", "student_id", "period_id", "class_id", "subject_id",
         F.col("subject_no").cast("int"), "term_id", F.col("term_no").cast("int"),
         F.coalesce(F.col("points"), F.lit(0)).cast("decimal(15,2)").alias("total"),
+        *extra,
     )
 
 
@@ -177,20 +186,23 @@ def results_list(school: School, results: DataFrame | None = None) -> DataFrame:
 
 
 def score_sheet(school: School) -> DataFrame:
-    """Every assessment's roster: the enrollments of its class and year, numbered by name, with score or 0."""
+    """Every assessment's roster: the enrollments of its class and year, numbered by name, with score or 0.
+
+    A roster's numbering is the same for every assessment of the class, so it is computed once per class and
+    year on the enrollments and only then expanded by the assessments; the expanded sheet is shuffled once, to
+    meet the scores.
+    """
     plan = school.assessments.select("assessment_id", "class_subject_id", "period_id", "class_id")
-    roster = school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
     names = school.students.select("student_id", full_name().alias("full_name"))
-    scores = school.scores.select("enrollment_id", "assessment_id", "score")
-    rows = (
-        plan.join(roster, ["period_id", "class_id"])
+    w = Window.partitionBy("period_id", "class_id").orderBy("full_name", "enrollment_id")
+    roster = (
+        school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
         .join(names, "student_id", "left")
-        .join(scores, ["enrollment_id", "assessment_id"], "left")
+        .withColumn("row_no", F.row_number().over(w))
     )
-    w = Window.partitionBy("assessment_id").orderBy("full_name", "enrollment_id")
+    scores = school.scores.select("enrollment_id", "assessment_id", "score")
+    rows = plan.join(roster, ["period_id", "class_id"]).join(scores, ["enrollment_id", "assessment_id"], "left")
     return rows.select(
-        "assessment_id", "class_subject_id", "enrollment_id", "student_id", "full_name",
-        F.row_number().over(w).alias("row_no"),
+        "assessment_id", "class_subject_id", "enrollment_id", "student_id", "full_name", "row_no",
         F.coalesce(F.col("score"), F.lit(0)).cast("decimal(5,2)").alias("score"),
     )
-

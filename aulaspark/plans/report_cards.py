@@ -19,7 +19,7 @@ def report_card_gated(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFram
     """
     balances = term_balances(school, as_of)
     solvent = F.coalesce(F.col("balance") >= 0, F.lit(True))
-    return report_card(school).join(balances, ["enrollment_id", "term_id"], "left").select(
+    return report_card(school, balances).select(
         "enrollment_id", "subject_id", "term_id", "term_no", "subject_no", "balance",
         solvent.alias("solvent"),
         F.when(solvent, F.col("total")).alias("total"),

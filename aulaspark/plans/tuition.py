@@ -60,15 +60,20 @@ def price_list(school: School) -> DataFrame:
     )
 
 
-def fee_schedule(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
-    """Slots 0 to 10 of every enrollment with a price row, late fee added once a month's due day has passed."""
-    periods = F.broadcast(school.periods.select("period_id", "code", "start_date"))
+def fee_schedule(school: School, as_of: Moment = DEFAULT_AS_OF, per_student: DataFrame | None = None) -> DataFrame:
+    """Slots 0 to 10 of every enrollment with a price row, late fee added once a month's due day has passed.
+
+    ``per_student`` (keyed by period_id and student_id) is joined to the enrollments before the slots are expanded.
+    """
+    periods = F.broadcast(school.periods.select("period_id", "code", "start_date"))  # the handful of school years
     prices = school.prices.dropDuplicates(["period_id", "class_id"])
     slots = F.explode(F.sequence(F.lit(0), F.lit(10))).alias("slot")
+    enrollments = school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
+    if per_student is not None:
+        enrollments = enrollments.join(per_student, ["period_id", "student_id"], "left")
     rows = (
-        school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
-        .join(prices.select("period_id", "class_id", "monthly_fee", "enrollment_fee", "late_fee"),
-              ["period_id", "class_id"])
+        enrollments.join(prices.select("period_id", "class_id", "monthly_fee", "enrollment_fee", "late_fee"),
+                         ["period_id", "class_id"])
         .join(periods, "period_id")
         .select("*", slots)
     )
@@ -80,20 +85,41 @@ def fee_schedule(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
         .when((slot >= 2) & late, F.col("monthly_fee") + F.col("late_fee"))
         .otherwise(F.col("monthly_fee"))
     )
+    extra = [c for c in (per_student.columns if per_student is not None else [])
+             if c not in ("period_id", "student_id")]
     return rows.select(
         "enrollment_id", "student_id", "period_id", slot.cast("int").alias("slot"),
         F.when(slot == 0, F.lit("I")).otherwise(F.lit("M")).alias("kind"),
         F.concat(fee_slot_label(slot), F.lit(" "), F.col("code")).alias("label"),
         amount.cast("decimal(16,2)").alias("amount"),
+        *extra,
     )
 
 
-def unpaid_fees(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
-    """Schedule slots that no payment of the same student, year and month has settled (any amount settles)."""
-    settled = school.payments.where(F.col("month").isNotNull()).select(
-        "period_id", "student_id", F.col("month").cast("int").alias("slot")
+def _bit(position: Column) -> Column:
+    """2 ** position as a long (exact for the positions 0 to 10 used here)."""
+    return F.pow(F.lit(2), position).cast("long")
+
+
+def settled_slots(school: School) -> DataFrame:
+    """Per student and school year, a bit mask of the fee slots (0 to 10) some payment names by its month."""
+    month = F.col("month").cast("int")
+    return (
+        school.payments.where(month.between(0, 10))
+        .groupBy("period_id", "student_id")
+        .agg(F.bit_or(_bit(month)).alias("settled"))
     )
-    return fee_schedule(school, as_of).join(settled, ["period_id", "student_id", "slot"], "left_anti").select(
+
+
+def unpaid_fees(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+    """Schedule slots that no payment of the same student, year and month has settled (any amount settles).
+
+    Payments are folded into one small bit mask per student and year before meeting the enrollments, and the
+    eleven slots are expanded only after that join, so the schedule itself is never shuffled.
+    """
+    schedule = fee_schedule(school, as_of, settled_slots(school))
+    paid = F.coalesce(F.col("settled"), F.lit(0)).bitwiseAND(_bit(F.col("slot"))) != 0
+    return schedule.where(~paid).select(
         "enrollment_id", "student_id", "period_id", "slot", "kind", "label", "amount"
     )
 
@@ -150,9 +176,14 @@ def enrollment_dues(school: School, cutoff: Column | None = None, extra: DataFra
     ``cutoff`` is a date column evaluated per row; ``extra`` is joined on period_id first (the terms, when one
     cutoff per term is wanted). In the student's entry year, months before the entry month are not due. Late fees
     never count. Enrollments without a price row keep a null ``due``.
+
+    The entry month is looked up by (entry year, student), the same key the payments are summed on, so the
+    enrollments are shuffled once for both lookups.
     """
-    periods = F.broadcast(school.periods.select("period_id", "start_date"))
-    entry = school.students.select("student_id", "entry_period_id", "entry_month")
+    periods = F.broadcast(school.periods.select("period_id", "start_date"))  # the handful of school years
+    entry = school.students.where(F.col("entry_period_id").isNotNull()).select(
+        F.col("entry_period_id").alias("period_id"), "student_id", F.col("entry_month").alias("waived_before")
+    )
     prices = school.prices.dropDuplicates(["period_id", "class_id"]).select(
         "period_id", "class_id", "monthly_fee", "enrollment_fee"
     )
@@ -160,12 +191,11 @@ def enrollment_dues(school: School, cutoff: Column | None = None, extra: DataFra
         school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
         .join(prices, ["period_id", "class_id"], "left")
         .join(periods, "period_id", "left")
-        .join(entry, "student_id", "left")
+        .join(entry, ["period_id", "student_id"], "left")
     )
     if extra is not None:
         rows = rows.join(extra, "period_id")
-    waived_before = F.when(F.col("entry_period_id") == F.col("period_id"), F.col("entry_month"))
-    months = months_due(F.col("start_date"), cutoff, waived_before)
+    months = months_due(F.col("start_date"), cutoff, F.col("waived_before"))
     return rows.withColumn("due", (F.col("enrollment_fee") + F.col("monthly_fee") * months).cast(BALANCE))
 
 
@@ -190,10 +220,17 @@ def _with_paid(dues: DataFrame, school: School, as_of: Moment) -> DataFrame:
 
 
 def term_balances(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
-    """Per enrollment and term of its year: the balance with the term's end as cutoff, payments up to ``as_of``."""
-    terms = F.broadcast(school.terms.select("period_id", "term_id", F.col("end_date").alias("term_end")))
+    """Per enrollment and term of its year: the balance with the term's end as cutoff, payments up to ``as_of``.
+
+    Carries the enrollment's student, year and class so a report-card grid can be built from it directly.
+    """
+    terms = F.broadcast(school.terms.select(  # 4 per school year
+        "period_id", "term_id", "term_no", F.col("end_date").alias("term_end")
+    ))
     dues = enrollment_dues(school, F.col("term_end"), extra=terms)
-    return _with_paid(dues, school, as_of).select("enrollment_id", "term_id", "balance")
+    return _with_paid(dues, school, as_of).select(
+        "enrollment_id", "student_id", "period_id", "class_id", "term_id", "term_no", "balance"
+    )
 
 
 def current_class(school: School) -> DataFrame:
