@@ -28,20 +28,37 @@ class MergeOutcome:
 
 
 def decide_in_order(changes: DataFrame, present_keys: DataFrame, keys: list[str], order: list[str],
-                    action: str = "action") -> DataFrame:
+                    action: str = "action", bucket: Column | None = None) -> DataFrame:
     """Adds ``present_before``, ``accepted`` and ``reason`` to valid changes, applying them per key in ``order``.
 
-    ``present_keys`` lists the keys present in the table before the batch (one row per key); ``order`` names the
-    columns that sort the changes ascending and must end with a unique one.
+    ``present_keys`` lists the keys present in the table before the batch; ``order`` names the columns that sort
+    the changes ascending and must end with a unique one. ``bucket`` (a column that never decreases along
+    ``order``, such as the hour a request arrived) splits one key's changes into runs processed in parallel: each
+    run starts from the last insert or delete of the earlier runs, found from one summary row per run. Without it
+    all changes of a key go through one window task.
     """
     touched = changes.select(*keys).distinct()
     initially = present_keys.join(touched, keys, "left_semi").distinct().withColumn("__initial", F.lit(True))
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    last_io = F.last(F.when(F.col(action).isin(INSERT, DELETE), F.col(action)), ignorenulls=True).over(w)
+    flips = F.col(action).isin(INSERT, DELETE)
+    part = list(keys)
+    carry = F.lit(None).cast("string")
+    if bucket is not None:
+        changes = changes.withColumn("__b", bucket)
+        part = keys + ["__b"]
+        runs = changes.groupBy(*part).agg(
+            F.max_by(F.col(action), F.when(flips, F.struct(*order))).alias("__run_last")
+        )
+        earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+        runs = runs.select(*part, F.last("__run_last", ignorenulls=True).over(earlier).alias("__carry"))
+        changes = changes.join(runs, part)
+        carry = F.col("__carry")
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    last_io = F.last(F.when(flips, F.col(action)), ignorenulls=True).over(w)
+    state = F.coalesce(last_io, carry)
     flagged = (
         changes.join(initially, keys, "left")
-        .withColumn("present_before", F.coalesce(last_io == F.lit(INSERT), F.col("__initial"), F.lit(False)))
-        .drop("__initial")
+        .withColumn("present_before", F.coalesce(state == F.lit(INSERT), F.col("__initial"), F.lit(False)))
+        .drop("__initial", "__carry", "__b")
     )
     accepted = F.when(F.col(action) == INSERT, ~F.col("present_before")).otherwise(F.col("present_before"))
     reason = (
@@ -52,17 +69,27 @@ def decide_in_order(changes: DataFrame, present_keys: DataFrame, keys: list[str]
     return flagged.withColumn("accepted", accepted).withColumn("reason", reason)
 
 
+def last_accepted(decisions: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The last accepted change of each key, as an aggregate (combined map-side, so a hot key is no one task)."""
+    others = [c for c in decisions.columns if c not in keys]
+    packed = F.struct(*[F.col(c) for c in others])
+    return (
+        decisions.where("accepted")
+        .groupBy(*keys)
+        .agg(F.max_by(packed, F.struct(*[F.col(c) for c in order])).alias("__last"))
+        .select(*keys, "__last.*")
+    )
+
+
 def merge_in_order(table: DataFrame, changes: DataFrame, keys: list[str], order: list[str],
-                   row: list[Column], action: str = "action") -> MergeOutcome:
-    """Applies valid ``changes`` to ``table`` one at a time per key in ``order``.
+                   row: list[Column], action: str = "action", bucket: Column | None = None) -> MergeOutcome:
+    """Applies valid ``changes`` to ``table`` one at a time per key in ``order`` (see ``decide_in_order``).
 
     ``row`` builds a table row (all of the table's columns, by name) from a change row; it is used for the
     accepted ``I`` and ``U`` that end up last for their key.
     """
-    decisions = decide_in_order(changes, table.select(*keys), keys, order, action)
-    # The last accepted change of each key decides its row: number the accepted changes from the end.
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    final = decisions.where("accepted").withColumn("__r", F.row_number().over(newest_first)).where("__r = 1")
+    decisions = decide_in_order(changes, table.select(*keys), keys, order, action, bucket)
+    final = last_accepted(decisions, keys, order)
     survivors = final.where(F.col(action) != DELETE).select(*row)
     kept = table.join(final.select(*keys), keys, "left_anti")
     return MergeOutcome(kept.unionByName(survivors).select(*table.columns), decisions)

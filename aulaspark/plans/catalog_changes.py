@@ -10,15 +10,19 @@ computed without numbering the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulaspark.operators.changes import ACTIONS, DELETE, INSERT, UPDATE, MergeOutcome, decide_in_order
+from aulaspark.operators.changes import (
+    ACTIONS, DELETE, INSERT, UPDATE, MergeOutcome, decide_in_order, last_accepted,
+)
 from aulaspark.sources.tables import School
 
 # Names of the four terms of a school year, in order.
 TERM_NAMES = ["Bloque I", "Bloque II", "Bloque III", "Bloque IV"]
 CODE_LENGTH = 15
+# Changes are decided in runs of this many sequence numbers, in parallel (see ``decide_in_order``).
+SEQ_RUN = 1_000_000
 
 
 def _first_failure(*checks: tuple[Column, str]) -> Column:
@@ -66,12 +70,12 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str],
     judged = changes.withColumn("reason", _first_failure(*gates))
     valid = judged.where(F.col("reason").isNull()).drop("reason")
     invalid = judged.where(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
-    decided = decide_in_order(valid, table.select(*keys), keys, ["seq"])
-    accepted = decided.where("accepted")
-    upto = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    created = F.last(F.when(F.col("action") == INSERT, F.col("seq")), ignorenulls=True).over(upto)
-    newest = Window.partitionBy(*keys).orderBy(F.col("seq").desc())
-    final = accepted.withColumn("__created", created).withColumn("__r", F.row_number().over(newest)).where("__r = 1")
+    decided = decide_in_order(valid, table.select(*keys), keys, ["seq"], bucket=F.floor(F.col("seq") / SEQ_RUN))
+    # The insert that created a key's final row is its last accepted insert (every accepted change precedes the
+    # final one); both are aggregates per key.
+    created = decided.where(F.col("accepted") & (F.col("action") == INSERT)).groupBy(*keys).agg(
+        F.max("seq").alias("__created"))
+    final = last_accepted(decided, keys, ["seq"]).join(created, keys, "left")
     if id_col is not None:
         top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__top"))
         existing = table.select(*keys, F.col(id_col).alias("__old"))

@@ -159,25 +159,46 @@ def _action() -> Column:
     return field("ACCION")
 
 
+def _run() -> Column:
+    """The hour a request arrived: changes are decided in hourly runs, in parallel (see ``decide_in_order``)."""
+    return F.date_trunc("hour", F.col("received_at"))
+
+
 def _assign_receipts(valid: DataFrame, payments: DataFrame) -> DataFrame:
     """Gives new receipts without a number the school year's highest receipt number so far plus one.
 
     "So far" counts the table and every receipt written before it in the feed. With C the number of numberless
     inserts before a change and k an explicit insert's number, the highest number before a change is
     C + max(table max, max over earlier explicit inserts of k - C(k)): two running aggregates per school year.
+    Nearly all new receipts fall in the current year, so the running aggregates are computed per hourly run in
+    parallel and carried across runs from one summary row per run, instead of in one window over the year.
     """
     top = payments.groupBy("period_id").agg(F.max("receipt_no").alias("__top"))
-    before = Window.partitionBy("period_id").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
     numberless = (F.col("action") == INSERT) & F.col("receipt_no").isNull()
     explicit = (F.col("action") == INSERT) & F.col("receipt_no").isNotNull()
-    with_c = valid.join(top, "period_id", "left").withColumn(
-        "__c", F.coalesce(F.sum(numberless.cast("long")).over(before), F.lit(0))
-    ).withColumn("__v", F.when(explicit, F.col("receipt_no") - F.col("__c")))
-    high = F.greatest(F.coalesce(F.col("__top"), F.lit(0)),
-                      F.coalesce(F.max("__v").over(before), F.lit(0)))
-    return with_c.withColumn(
-        "receipt_no", F.when(numberless, F.col("__c") + high + 1).otherwise(F.col("receipt_no"))
-    ).drop("__top", "__c", "__v")
+    run = ["period_id", "__b"]
+    before = Window.partitionBy(*run).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    local = (
+        valid.withColumn("__b", _run())
+        .withColumn("__lc", F.coalesce(F.sum(numberless.cast("long")).over(before), F.lit(0)))
+        .withColumn("__lv", F.when(explicit, F.col("receipt_no") - F.col("__lc")))
+        .withColumn("__lm", F.max("__lv").over(before))
+    )
+    earlier = Window.partitionBy("period_id").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        local.groupBy(*run)
+        .agg(F.sum(numberless.cast("long")).alias("__n"), F.max("__lv").alias("__m"))
+        .withColumn("__cc", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+        .withColumn("__cm", F.max(F.col("__m") - F.col("__cc")).over(earlier))
+        .select(*run, "__cc", "__cm")
+    )
+    counted = F.col("__cc") + F.col("__lc")
+    high = F.greatest(F.coalesce(F.col("__top"), F.lit(0)), F.col("__cm"), F.col("__lm") - F.col("__cc"))
+    return (
+        local.join(runs, run).join(top, "period_id", "left")
+        .withColumn("receipt_no", F.when(numberless, counted + high + 1).otherwise(F.col("receipt_no")))
+        .drop("__top", "__b", "__lc", "__lv", "__lm", "__cc", "__cm")
+    )
 
 
 def merge_payments(school: School) -> WriteOutcome:
@@ -220,7 +241,8 @@ def merge_payments(school: School) -> WriteOutcome:
     # A void or correction without a receipt number names no receipt.
     valid = valid.withColumn("reason", F.when(F.col("receipt_no").isNull(), F.lit("missing receipt number")))
     numbered, unnumbered = _split(valid)
-    outcome = merge_in_order(table, numbered.drop("reason"), ["period_id", "receipt_no"], ORDER, row)
+    outcome = merge_in_order(table, numbered.drop("reason"), ["period_id", "receipt_no"], ORDER, row,
+                             bucket=_run())
     rejects = _rejects(invalid, unnumbered, outcome.decisions)
     return WriteOutcome(outcome.table, rejects)
 
@@ -264,7 +286,8 @@ def merge_enrollments(school: School) -> WriteOutcome:
     valid, invalid = _split(decided)
     table = school.enrollments.select("period_id", "student_id", "class_id", "created_by")
     row = [F.col("period_id"), F.col("student_id"), F.col("class_id"), F.col("created_by")]
-    outcome = merge_in_order(table, valid.drop("reason"), ["period_id", "student_id"], ORDER, row)
+    outcome = merge_in_order(table, valid.drop("reason"), ["period_id", "student_id"], ORDER, row,
+                             bucket=_run())
     return WriteOutcome(outcome.table, _rejects(invalid, outcome.decisions))
 
 
@@ -310,7 +333,8 @@ def merge_timetable(school: School) -> WriteOutcome:
         F.col("__t.start_time").alias("start_time"), F.col("__t.end_time").alias("end_time"),
         F.when(lesson, F.col("subject_id")).alias("subject_id"), F.col("is_break"), F.col("created_by"),
     ]
-    outcome = merge_in_order(table, valid.drop("reason"), ["period_id", "class_id", "weekday", "slot"], ORDER, row)
+    outcome = merge_in_order(table, valid.drop("reason"), ["period_id", "class_id", "weekday", "slot"], ORDER, row,
+                             bucket=_run())
     return WriteOutcome(outcome.table, _rejects(invalid, outcome.decisions))
 
 
@@ -354,7 +378,7 @@ def merge_events(school: School) -> WriteOutcome:
     ))
     valid, invalid = _split(decided)
     outcome = merge_in_order(empty_events(school), valid.drop("reason"), ["name"], ORDER,
-                             [F.col(c) for c in EVENT_COLUMNS])
+                             [F.col(c) for c in EVENT_COLUMNS], bucket=_run())
     return WriteOutcome(outcome.table, _rejects(invalid, outcome.decisions))
 
 

@@ -25,18 +25,20 @@ def serial(initial: dict, changes: list[tuple]) -> tuple[dict, list[bool]]:
     return state, verdicts
 
 
-def run(spark, initial: dict, changes: list[tuple]):
+def run(spark, initial: dict, changes: list[tuple], bucket_width: int | None = None):
     table = spark.createDataFrame([(k, v) for k, v in initial.items()], "k bigint, v string")
     batch = spark.createDataFrame(changes, "seq bigint, k bigint, action string, v string")
     from pyspark.sql import functions as F
 
-    out = merge_in_order(table, batch, ["k"], ["seq"], [F.col("k"), F.col("v")])
+    bucket = None if bucket_width is None else F.floor(F.col("seq") / bucket_width)
+    out = merge_in_order(table, batch, ["k"], ["seq"], [F.col("k"), F.col("v")], bucket=bucket)
     state = {r.k: r.v for r in out.table.collect()}
     verdicts = [r.accepted for r in out.decisions.orderBy("seq").collect()]
     return state, verdicts
 
 
-def test_every_sequence_of_up_to_four_actions(spark):
+@pytest.mark.parametrize("bucket_width", [None, 1, 2, 3])
+def test_every_sequence_of_up_to_four_actions(spark, bucket_width):
     cases = []
     for n in range(1, 5):
         for actions in itertools.product("IUD", repeat=n):
@@ -49,7 +51,7 @@ def test_every_sequence_of_up_to_four_actions(spark):
             initial[key] = "old"
         for i, a in enumerate(actions):
             changes.append((key * 10 + i, key, a, f"{a}{i}"))
-    state, verdicts = run(spark, initial, changes)
+    state, verdicts = run(spark, initial, changes, bucket_width)
     want_state, want_verdicts = serial(initial, changes)
     assert state == want_state
     assert verdicts == want_verdicts
@@ -57,8 +59,8 @@ def test_every_sequence_of_up_to_four_actions(spark):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.sampled_from("IUD")), min_size=1, max_size=12),
-       st.sets(st.integers(0, 3)))
-def test_random_batches(spark, steps, present):
+       st.sets(st.integers(0, 3)), st.sampled_from([None, 1, 2, 5]))
+def test_random_batches(spark, steps, present, bucket_width):
     initial = {k: "old" for k in present}
     changes = [(i, k, a, f"v{i}") for i, (k, a) in enumerate(steps)]
-    assert run(spark, initial, changes) == serial(initial, changes)
+    assert run(spark, initial, changes, bucket_width) == serial(initial, changes)
