@@ -143,17 +143,15 @@ def payment_history(school: School) -> DataFrame:
 def paid_by_student(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
     """Sum of distinct payments per student and school year with paid_on on or before the date of ``as_of``.
 
-    The payments are hash-partitioned once on (period_id, student_id); removing copies on (period_id,
-    student_id, receipt_no) and summing per (period_id, student_id) both reuse that partitioning.
+    Copies are removed on the receipt (unique per year, so no key is hot), and the sum per student is then
+    combined map-side, so a student with a great many receipts never lands in one task.
     """
-    return (
+    receipts = (
         school.payments.where(F.col("paid_on") <= day(as_of))
-        .select("period_id", "student_id", "receipt_no", "amount")
-        .repartition("period_id", "student_id")
-        .dropDuplicates(["period_id", "student_id", "receipt_no"])
-        .groupBy("period_id", "student_id")
-        .agg(F.sum("amount").alias("paid"))
+        .groupBy("period_id", "receipt_no")
+        .agg(F.first("student_id").alias("student_id"), F.first("amount").alias("amount"))
     )
+    return receipts.groupBy("period_id", "student_id").agg(F.sum("amount").alias("paid"))
 
 
 def months_due(start_date: Column, cutoff: Column, waived_before: Column) -> Column:
