@@ -21,130 +21,162 @@ from aulaspark.streaming import feed, logins
 
 
 def started_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """School years whose first day (read as midnight) is not after ``as_of``, newest first."""
     return periods.started_periods(School(spark, folder))
 
 
 def periods_with_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every school year, newest first, with its terms sorted by number (an empty array when it has none)."""
     return periods.periods_with_terms(School(spark, folder))
 
 
 def period_search(spark: SparkSession, folder: str) -> DataFrame:
+    """School years whose description contains ``term`` (literal, case ignored), newest first."""
     return periods.period_search(School(spark, folder))
 
 
 def started_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms of every school year that have begun by ``as_of``, numbered per year from the newest."""
     return periods.started_terms(School(spark, folder))
 
 
 def previous_period(spark: SparkSession, folder: str) -> DataFrame:
+    """For each school year with an earlier one: the year that starts last before it (ties: highest id)."""
     return periods.previous_period(School(spark, folder))
 
 
 def weekly_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school year and class: weekdays 1 to 5 mapped to that day's lessons and breaks in slot order."""
     return timetable.weekly_timetable(School(spark, folder))
 
 
 def timetable_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell (weekday 1 to 7, every slot in use) of every class's week: lesson, break or nothing."""
     return timetable.timetable_slot(School(spark, folder))
 
 
 def class_subject_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subject assignment with class, subject and teacher names, newest record first."""
     return timetable.class_subject_list(School(spark, folder))
 
 
 def teacher_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per teacher and school year: their classes by level and code, each with the subjects they teach there."""
     return timetable.teacher_load(School(spark, folder))
 
 
 def subject_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subject a class has been assigned in any year, with the latest such year."""
     return catalog.subject_options(School(spark, folder))
 
 
 def class_list(spark: SparkSession, folder: str) -> DataFrame:
+    """All classes with their program, numbered by level, then code."""
     return catalog.class_list(School(spark, folder))
 
 
 def class_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes whose name, or program name, contains ``term`` (literal, case ignored)."""
     return catalog.class_search(School(spark, folder))
 
 
 def program_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Study programs found on classes, named as on their lowest-numbered class, with the number of classes."""
     return catalog.program_list(School(spark, folder))
 
 
 def program_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Programs whose name contains ``term`` (literal, case ignored)."""
     return catalog.program_search(School(spark, folder))
 
 
 def subject_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The subject catalogue, newest first."""
     return catalog.subject_list(School(spark, folder))
 
 
 def subject_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects whose name contains ``term`` (literal, case ignored; accents count)."""
     return catalog.subject_search(School(spark, folder))
 
 
 def enrollment_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every enrollment with student, class and school year, newest record first."""
     return enrollment.enrollment_list(School(spark, folder))
 
 
 def enrollment_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Active students to enroll in ``target_period_id``."""
     return enrollment.enrollment_candidates(School(spark, folder))
 
 
 def student_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each student's school years labelled '<year code> <class name>', numbered from the newest."""
     return enrollment.student_history(School(spark, folder))
 
 
 def people_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory of all people with teacher and student fields and entry year, numbered by full name."""
     return directory.people_list(School(spark, folder))
 
 
 def people_page(spark: SparkSession, folder: str) -> DataFrame:
+    """One page of the directory with the total count and number of pages."""
     return directory.people_page(School(spark, folder))
 
 
 def people_search(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose full name contains ``term`` (literal, case ignored)."""
     return directory.people_search(School(spark, folder))
 
 
 def teacher_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Active teachers (roles M and P) by name, with their count."""
     return directory.teacher_list(School(spark, folder))
 
 
 def administrator_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Administrators (roles G and P) by name, with their count."""
     return directory.administrator_list(School(spark, folder))
 
 
 def headcount_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of people per role code."""
     return directory.headcount_by_role(School(spark, folder))
 
 
 def person_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-in context of every person (or of the one whose e-mail or user name is ``lookup``)."""
     return directory.person_context(School(spark, folder))
 
 
 def login_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sign-ins in [start, end] with the person's name, numbered from the newest."""
     return directory.login_history(School(spark, folder))
 
 
 def daily_active_people_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct logins (exact) and an estimate of distinct people (HLL sketch) per calendar day."""
     return directory.daily_active_people_approx(School(spark, folder))
 
 
 def report_card(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per enrollment, subject of its class that year and term of the year, with the term's total."""
     return academics.report_card(School(spark, folder))
 
 
 def score_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Every assessment's roster: the enrollments of its class and year, numbered by name, with score or 0."""
     return academics.score_sheet(School(spark, folder))
 
 
 def assessment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every assessment of every grading plan, with the points its class subject's term adds up to."""
     return academics.assessment_plan(School(spark, folder))
 
 
 def final_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per enrollment and subject of its class: points over the year, terms, final mark and whether failed."""
     return academics.final_marks(School(spark, folder))
 
 
@@ -157,54 +189,69 @@ def compute_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Passed, failed and retake counts per school year and class that has results."""
     return academics.results_summary(School(spark, folder))
 
 
 def results_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every result with its student and class, numbered by level, class name, full name and enrollment."""
     return academics.results_list(School(spark, folder))
 
 
 def price_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every class in every school year with its fees (0.00 when unset) and whether its students paid."""
     return tuition.price_list(School(spark, folder))
 
 
 def fee_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Slots 0 to 10 of every enrollment with a price row, late fee added once a month's due day has passed."""
     return tuition.fee_schedule(School(spark, folder))
 
 
 def unpaid_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Schedule slots that no payment of the same student, year and month has settled (any amount settles)."""
     return tuition.unpaid_fees(School(spark, folder))
 
 
 def payment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment with type and month labels, numbered per student and year by month, then receipt."""
     return tuition.payment_history(School(spark, folder))
 
 
 def student_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per enrollment: what fell due by ``cutoff`` (default the date of ``as_of``), what was paid by ``as_of``, and
+    the balance, paid minus due (negative is debt). Null without a price row.
+    """
     return tuition.student_balance(School(spark, folder))
 
 
 def current_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Per enrolled student: period and class of the enrollment whose school year starts last."""
     return tuition.current_class(School(spark, folder))
 
 
 def solvency_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Students in their current class with a known balance, numbered by level, class code and student."""
     return tuition.solvency_list(School(spark, folder))
 
 
 def solvency_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Net balance, debt, credit and how many students owe or are in credit; all null with no students."""
     return tuition.solvency_summary(School(spark, folder))
 
 
 def receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Printable receipt fields for every distinct payment whose student is enrolled that year."""
     return tuition.receipts(School(spark, folder))
 
 
 def collections_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts, paying students and amount per school year, payment type and month (null month grouped)."""
     return tuition.collections_by_month(School(spark, folder))
 
 
 def report_card_gated(spark: SparkSession, folder: str) -> DataFrame:
+    """Report cards as students see them: a term's total is hidden while the balance at the term's end is negative."""
     return report_cards.report_card_gated(School(spark, folder))
 
 
@@ -225,6 +272,7 @@ def _publish(spark: SparkSession, job: str, name: str, outcome: writes.WriteOutc
 
 
 def upsert_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the score sheets of the write feed; writes the new scores snapshot by school year and the quarantine."""
     school = School(spark, folder)
     outcome = writes.upsert_scores(school)
     # The period of a score is its assessment's; the plans are a dimension, so no scores shuffle is needed.
@@ -235,12 +283,14 @@ def upsert_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the fee lists of the write feed; writes the new prices snapshot and the quarantine."""
     outcome = writes.upsert_prices(School(spark, folder))
     return _publish(spark, "upsert_prices", "prices", outcome,
                     ["period_id", "class_id", "monthly_fee", "enrollment_fee", "late_fee", "saved_by", "saved_at"])
 
 
 def merge_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the cashier's payment changes in order; writes the new payments snapshot by school year."""
     outcome = writes.merge_payments(School(spark, folder))
     return _publish(spark, "merge_payments", "payments", outcome,
                     ["receipt_no", "period_id", "student_id", "kind", "month", "amount", "method", "notes", "paid_on",
@@ -248,12 +298,14 @@ def merge_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies enrollment changes in order (enroll, move, withdraw); writes the new enrollments snapshot."""
     outcome = writes.merge_enrollments(School(spark, folder))
     return _publish(spark, "merge_enrollments", "enrollments", outcome,
                     ["period_id", "student_id", "class_id", "created_by"])
 
 
 def merge_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies timetable cell changes in order; writes the new timetable snapshot and the quarantine."""
     outcome = writes.merge_timetable(School(spark, folder))
     return _publish(spark, "merge_timetable", "timetable", outcome,
                     ["period_id", "class_id", "weekday", "slot", "start_time", "end_time", "subject_id", "is_break",
@@ -261,27 +313,32 @@ def merge_timetable(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds the school event table from the event changes of the write feed and writes it."""
     outcome = writes.merge_events(School(spark, folder))
     return _publish(spark, "merge_events", "events", outcome, writes.EVENT_COLUMNS)
 
 
 def update_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies people's own profile changes (names, e-mail, phone); writes the new people snapshot."""
     outcome = writes.update_profiles(School(spark, folder))
     return _publish(spark, "update_profiles", "people", outcome,
                     ["person_id", "given_names", "surnames", "email", "phone", "updated_at"])
 
 
 def event_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every school event, with date and time as text."""
     school = School(spark, folder)
     return events.event_list(writes.merge_events(school).table)
 
 
 def upcoming_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events in the month after the default moment, for the dashboard."""
     school = School(spark, folder)
     return events.upcoming_events(writes.merge_events(school).table)
 
 
 def dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: headcount per role, the tuition position and the number of upcoming events."""
     school = School(spark, folder)
     upcoming = events.upcoming_events(writes.merge_events(school).table)
     return directory.dashboard(school, upcoming)
