@@ -365,3 +365,13 @@ def login_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return logins.run_login_counts(spark, folder, "logins.parquet", people,
                                    os.path.join(run, "logins.parquet"), os.path.join(run, "counts.parquet"),
                                    os.path.join(run, "progress"))
+
+
+def subject_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school year, class and subject: students, average final mark and failures."""
+    return academics.subject_averages(School(spark, folder))
+
+
+def debt_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current class: students with a known balance, how many owe, total debt and net balance."""
+    return tuition.debt_by_class(School(spark, folder))

@@ -206,3 +206,26 @@ def score_sheet(school: School) -> DataFrame:
         "assessment_id", "class_subject_id", "enrollment_id", "student_id", "full_name", "row_no",
         F.coalesce(F.col("score"), F.lit(0)).cast("decimal(5,2)").alias("score"),
     )
+
+
+def subject_averages(school: School, pass_mark: float = DEFAULT_PASS_MARK) -> DataFrame:
+    """Per school year, class and subject: how many students it has, their average final mark (exact, half up)
+    and how many failed it; for teachers reviewing a class's year."""
+    marks = final_marks(school, pass_mark)
+    classes = school.enrollments.select("enrollment_id", "class_id")
+    return (
+        marks.join(classes, "enrollment_id")
+        .groupBy("period_id", "class_id", "subject_id")
+        .agg(
+            F.count(F.lit(1)).alias("students"),
+            F.sum("points").alias("__points"),
+            F.first("terms").alias("__terms"),
+            F.count(F.when(F.col("failed"), 1)).alias("failed"),
+        )
+        .select(
+            "period_id", "class_id", "subject_id", "students",
+            round_half_up_ratio(F.col("__points"), F.col("students") * F.col("__terms")).cast("decimal(15,2)")
+            .alias("average_mark"),
+            "failed",
+        )
+    )

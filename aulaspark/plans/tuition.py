@@ -327,3 +327,15 @@ def collections_by_month(school: School) -> DataFrame:
             F.sum("amount").cast(BALANCE).alias("total"),
         )
     )
+
+
+def debt_by_class(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+    """Per current class: students with a known balance, how many owe, their total debt and the class's net
+    balance; the drill-down of the school-wide tuition position."""
+    b = F.col("balance")
+    return solvency_rows(school, as_of).groupBy("class_id", "class_code", "class_name", "level").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.count(F.when(b < 0, 1)).alias("students_in_debt"),
+        F.coalesce(F.sum(F.when(b < 0, b)), F.lit(0)).cast(BALANCE).alias("debt"),
+        F.sum(b).cast(BALANCE).alias("net"),
+    )
