@@ -27,7 +27,3 @@ def write_quarantine(rejects: DataFrame, folder: str, name: str) -> str:
     """Keeps rejected input with its reason next to the snapshot, for review."""
     return write_snapshot(rejects, os.path.join(folder, "quarantine"), name)
 
-
-def read_snapshot(df_like: DataFrame, path: str) -> DataFrame:
-    """Reads a written snapshot back with the session of ``df_like``."""
-    return df_like.sparkSession.read.parquet(path)

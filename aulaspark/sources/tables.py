@@ -8,7 +8,6 @@ assessments of each grading plan, de-duplicated payments and logins) are defined
 from __future__ import annotations
 
 import os
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,8 +217,3 @@ class School:
     def distinct_logins(self) -> DataFrame:
         """Logins with redelivered copies removed; copies share login_id and every other field."""
         return self.logins.dropDuplicates(["login_id"])
-
-    @cached_property
-    def partitions(self) -> int:
-        """Shuffle width the session is configured for; explicit widths keep numbered output stable."""
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))

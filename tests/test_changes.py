@@ -12,17 +12,17 @@ from aulaspark.operators.changes import merge_in_order
 
 
 def serial(initial: dict, changes: list[tuple]) -> tuple[dict, list[bool]]:
-    state, verdicts = dict(initial), []
+    state, accepted_flags = dict(initial), []
     for seq, key, action, value in sorted(changes):
         present = key in state
         ok = (not present) if action == "I" else present
-        verdicts.append(ok)
+        accepted_flags.append(ok)
         if ok:
             if action == "D":
                 del state[key]
             else:
                 state[key] = value
-    return state, verdicts
+    return state, accepted_flags
 
 
 def run(spark, initial: dict, changes: list[tuple], bucket_width: int | None = None):
@@ -33,8 +33,8 @@ def run(spark, initial: dict, changes: list[tuple], bucket_width: int | None = N
     bucket = None if bucket_width is None else F.floor(F.col("seq") / bucket_width)
     out = merge_in_order(table, batch, ["k"], ["seq"], [F.col("k"), F.col("v")], bucket=bucket)
     state = {r.k: r.v for r in out.table.collect()}
-    verdicts = [r.accepted for r in out.decisions.orderBy("seq").collect()]
-    return state, verdicts
+    accepted_flags = [r.accepted for r in out.decisions.orderBy("seq").collect()]
+    return state, accepted_flags
 
 
 @pytest.mark.parametrize("bucket_width", [None, 1, 2, 3])
@@ -51,10 +51,10 @@ def test_every_sequence_of_up_to_four_actions(spark, bucket_width):
             initial[key] = "old"
         for i, a in enumerate(actions):
             changes.append((key * 10 + i, key, a, f"{a}{i}"))
-    state, verdicts = run(spark, initial, changes, bucket_width)
-    want_state, want_verdicts = serial(initial, changes)
+    state, accepted_flags = run(spark, initial, changes, bucket_width)
+    want_state, want_accepted = serial(initial, changes)
     assert state == want_state
-    assert verdicts == want_verdicts
+    assert accepted_flags == want_accepted
 
 
 @settings(max_examples=15, deadline=None)
