@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.numbers import round_half_up_ratio
 from aulaspark.functions.text import full_name
+from aulaspark.operators.filters import where_equal, where_text
 from aulaspark.operators.ordering import number_rows
 from aulaspark.sources.tables import School
 
@@ -20,9 +21,12 @@ DEFAULT_MAX_RETAKES = 1
 PASSED, FAILED, RETAKE = "G", "P", "D"
 
 
-def assessment_plan(school: School) -> DataFrame:
-    """Every assessment of every grading plan, with the points its class subject's term adds up to."""
-    a = school.assessments
+def assessment_plan(school: School, period_id: int | None = None, class_id: int | None = None,
+                    subject_id: int | None = None, term_no: int | None = None) -> DataFrame:
+    """Every assessment of every grading plan (or of the given year, class, subject and term), with the points its
+    class subject's term adds up to."""
+    a = where_equal(school.assessments, period_id=period_id, class_id=class_id, subject_id=subject_id,
+                    term_no=term_no)
     term = Window.partitionBy("class_subject_id", "term_no")
     return a.select(
         "assessment_id", "class_subject_id", "period_id", "class_id", "subject_id", "term_no", "order_no",
@@ -70,19 +74,22 @@ def _score_totals(school: School, by_term: bool, period_id: int | None = None,
     )
 
 
-def report_card(school: School, enrollment_terms: DataFrame | None = None) -> DataFrame:
+def report_card(school: School, enrollment_terms: DataFrame | None = None, student_id: int | None = None,
+                period_id: int | None = None) -> DataFrame:
     """One row per enrollment, subject of its class that year and term of the year, with the term's total.
 
     ``enrollment_terms`` (one row per enrollment and term of its year, with enrollment_id, student_id, period_id,
     class_id, term_id, term_no and any extra columns) replaces the enrollments times terms, so per-term facts
-    such as balances ride along into the grid before it is expanded by subject and shuffled.
+    such as balances ride along into the grid before it is expanded by subject and shuffled. ``student_id`` and
+    ``period_id`` limit the cards to one student or school year.
     """
     if enrollment_terms is None:
-        enrollments = school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
+        enrollments = where_equal(school.enrollments, student_id=student_id, period_id=period_id).select(
+            "enrollment_id", "student_id", "period_id", "class_id")
         terms = F.broadcast(school.terms.select("period_id", "term_id", "term_no"))  # 4 per school year
         per_term = enrollments.join(terms, "period_id")
     else:
-        per_term = enrollment_terms
+        per_term = where_equal(enrollment_terms, student_id=student_id, period_id=period_id)
     extra = [c for c in per_term.columns if c not in ("enrollment_id", "student_id", "period_id", "class_id",
                                                        "term_id", "term_no")]
     grid = per_term.join(subject_numbers(school), ["period_id", "class_id"])
@@ -168,14 +175,17 @@ def results_summary(school: School, results: DataFrame | None = None) -> DataFra
     )
 
 
-def results_list(school: School, results: DataFrame | None = None) -> DataFrame:
-    """Every result with its student and class, numbered by level, class name, full name and enrollment."""
+def results_list(school: School, results: DataFrame | None = None, period_id: int | None = None,
+                 class_id: int | None = None, name: str | None = None, result: str | None = None) -> DataFrame:
+    """Every result (or those of a year, class, outcome, or students whose name contains ``name``) with its student
+    and class, numbered by level, class name, full name and enrollment."""
     results = results if results is not None else compute_results(school)
     classes = school.classes.select(
         "class_id", "level", F.col("code").alias("class_code"), F.col("name").alias("class_name")
     )
     students = school.students.select("student_id", "person_id", "username", full_name().alias("full_name"))
     rows = results.join(classes, "class_id", "left").join(students, "student_id", "left")
+    rows = where_text(where_equal(rows, period_id=period_id, class_id=class_id, result=result), name, "full_name")
     numbered = number_rows(
         rows, [F.col("level"), F.col("class_name"), F.col("full_name"), F.col("enrollment_id")]
     )
@@ -185,14 +195,17 @@ def results_list(school: School, results: DataFrame | None = None) -> DataFrame:
     )
 
 
-def score_sheet(school: School) -> DataFrame:
+def score_sheet(school: School, period_id: int | None = None, class_id: int | None = None,
+                subject_id: int | None = None, term_no: int | None = None, order_no: int | None = None) -> DataFrame:
     """Every assessment's roster: the enrollments of its class and year, numbered by name, with score or 0.
 
     A roster's numbering is the same for every assessment of the class, so it is computed once per class and
     year on the enrollments and only then expanded by the assessments; the expanded sheet is shuffled once, to
     meet the scores.
     """
-    plan = school.assessments.select("assessment_id", "class_subject_id", "period_id", "class_id")
+    plan = where_equal(school.assessments, period_id=period_id, class_id=class_id, subject_id=subject_id,
+                       term_no=term_no, order_no=order_no).select("assessment_id", "class_subject_id", "period_id",
+                                                                  "class_id")
     names = school.students.select("student_id", full_name().alias("full_name"))
     w = Window.partitionBy("period_id", "class_id").orderBy("full_name", "enrollment_id")
     roster = (

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulaspark.functions.text import any_contains, contains_text
+from aulaspark.operators.filters import where_equal, where_key
 from aulaspark.operators.ordering import number_rows, number_small
 from aulaspark.sources.tables import School
 
 
-def class_list(school: School) -> DataFrame:
-    """All classes with their program, numbered by level, then code."""
-    rows = number_rows(school.classes, [F.col("level"), F.col("code"), F.col("class_id")])
+def class_list(school: School, key: str | int | None = None, by_id: bool = False) -> DataFrame:
+    """All classes (or the one with code ``key``, or id ``key`` when ``by_id``) with their program, numbered by
+    level, then code."""
+    rows = number_rows(where_key(school.classes, key, "code", "class_id", by_id), [F.col("level"), F.col("code"), F.col("class_id")])
     return rows.select("position", "class_id", "code", "name", "section", "level", "program_id", "program_code",
                        "program_name")
 
@@ -24,9 +26,10 @@ def class_search(school: School, term: str = "bach") -> DataFrame:
     )
 
 
-def program_list(school: School) -> DataFrame:
-    """Study programs found on classes, named as on their lowest-numbered class, with the number of classes."""
-    return (
+def program_list(school: School, code: str | None = None) -> DataFrame:
+    """Study programs found on classes (or the one with ``code``), named as on their lowest-numbered class, with
+    the number of classes."""
+    return where_equal((
         school.classes.where(F.col("program_id").isNotNull())
         .groupBy("program_id")
         .agg(
@@ -34,7 +37,7 @@ def program_list(school: School) -> DataFrame:
             F.count(F.lit(1)).alias("classes"),
         )
         .select("program_id", "p.program_code", "p.program_name", "classes")
-    )
+    ), program_code=code)
 
 
 def program_search(school: School, term: str = "bachillerato") -> DataFrame:
@@ -44,9 +47,9 @@ def program_search(school: School, term: str = "bachillerato") -> DataFrame:
     )
 
 
-def subject_list(school: School) -> DataFrame:
-    """The subject catalogue, newest first."""
-    rows = number_small(school.subjects, [F.col("created_at").desc(), F.col("subject_id").desc()])
+def subject_list(school: School, key: str | int | None = None, by_id: bool = False) -> DataFrame:
+    """The subject catalogue (or the subject with code ``key``, or id ``key`` when ``by_id``), newest first."""
+    rows = number_small(where_key(school.subjects, key, "code", "subject_id", by_id), [F.col("created_at").desc(), F.col("subject_id").desc()])
     return rows.select("position", "subject_id", "code", "name", "color", "white_text", "status")
 
 
@@ -55,13 +58,13 @@ def subject_search(school: School, term: str = "ica") -> DataFrame:
     return school.subjects.where(contains_text("name", term)).select("subject_id", "code", "name", "status")
 
 
-def subject_options(school: School) -> DataFrame:
-    """Every subject a class has been assigned in any year, with the latest such year."""
+def subject_options(school: School, class_id: int | None = None) -> DataFrame:
+    """Every subject a class (or each class) has been assigned in any year, with the latest such year."""
     subjects = F.broadcast(school.subjects.select(  # fixed, small catalogue
         "subject_id", F.col("code").alias("subject_code"), F.col("name").alias("subject_name")
     ))
     return (
-        school.class_subjects.groupBy("class_id", "subject_id")
+        where_equal(school.class_subjects, class_id=class_id).groupBy("class_id", "subject_id")
         .agg(F.max("period_id").alias("latest_period_id"))
         .join(subjects, "subject_id", "left")
         .select("class_id", "subject_id", "subject_code", "subject_name", "latest_period_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.dates import Moment, moment
 from aulaspark.functions.text import contains_text, full_name
+from aulaspark.operators.filters import where_equal
 from aulaspark.operators.ordering import number_rows, page
 from aulaspark.plans.tuition import DEFAULT_AS_OF, current_class, solvency_summary
 from aulaspark.sources.tables import School
@@ -29,12 +30,14 @@ def _by_name():
 HLL_LG_K = 14
 
 
-def people_list(school: School) -> DataFrame:
-    """Directory of all people with teacher and student fields and entry year, numbered by full name."""
+def people_list(school: School, username: str | None = None) -> DataFrame:
+    """Directory of all people (or the one with ``username``) with teacher and student fields and entry year,
+    numbered by full name."""
     periods = F.broadcast(school.periods.select(  # the handful of school years
         F.col("period_id").alias("entry_period_id"), F.col("code").alias("entry_period_code")
     ))
-    rows = school.people.withColumn("full_name", full_name()).join(periods, "entry_period_id", "left")
+    people = where_equal(school.people, username=username)
+    rows = people.withColumn("full_name", full_name()).join(periods, "entry_period_id", "left")
     return number_rows(rows, _by_name()).select(
         "position", "person_id", "username", "full_name", "email", "role", "phone", "teacher_id", "teacher_status",
         "specialty", "student_id", "student_status", "entry_period_code", "entry_month",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.labels import NO_PREVIOUS_CLASS_LABEL
 from aulaspark.functions.text import full_name
+from aulaspark.operators.filters import given, where_equal, where_text
 from aulaspark.operators.ordering import number_rows
 from aulaspark.plans.academics import DEFAULT_MAX_RETAKES, DEFAULT_PASS_MARK, FAILED, PASSED, compute_results
 from aulaspark.plans.periods import previous_period
@@ -16,18 +17,22 @@ NEVER_ENROLLED = "N"
 ACTIVE = "A"
 
 
-def enrollment_list(school: School) -> DataFrame:
-    """Every enrollment with student, class and school year, newest record first."""
+def enrollment_list(school: School, class_id: int | None = None, student_id: int | None = None,
+                    period_id: int | None = None, name: str | None = None) -> DataFrame:
+    """Every enrollment (or those of a class, student, year, or students whose name contains ``name``) with
+    student, class and school year, newest record first."""
     periods = F.broadcast(school.periods.select("period_id", F.col("code").alias("period_code")))
     classes = school.classes.select(
         "class_id", F.col("code").alias("class_code"), F.col("name").alias("class_name"), "level"
     )
     students = school.students.select("student_id", "person_id", "username", full_name().alias("full_name"))
+    enrollments = where_equal(school.enrollments, class_id=class_id, student_id=student_id, period_id=period_id)
     rows = (
-        school.enrollments.join(periods, "period_id", "left")
+        enrollments.join(periods, "period_id", "left")
         .join(classes, "class_id", "left")
         .join(students, "student_id", "left")
     )
+    rows = where_text(rows, name, "full_name")
     numbered = number_rows(rows, [F.col("created_at").desc(), F.col("enrollment_id").desc()])
     return numbered.select(
         "position", "enrollment_id", "period_id", "period_code", "class_id", "class_code", "class_name", "level",
@@ -35,11 +40,12 @@ def enrollment_list(school: School) -> DataFrame:
     )
 
 
-def student_history(school: School) -> DataFrame:
-    """Each student's school years labelled '<year code> <class name>', numbered from the newest."""
+def student_history(school: School, student_id: int | None = None) -> DataFrame:
+    """Each student's (or one student's) school years labelled '<year code> <class name>', numbered from the
+    newest."""
     periods = F.broadcast(school.periods.select("period_id", "code", "start_date"))
     classes = school.classes.select("class_id", F.col("name").alias("class_name"))
-    rows = school.enrollments.join(periods, "period_id", "left").join(classes, "class_id", "left")
+    rows = where_equal(school.enrollments, student_id=student_id).join(periods, "period_id", "left").join(classes, "class_id", "left")
     w = Window.partitionBy("student_id").orderBy(F.col("start_date").desc(), F.col("enrollment_id").desc())
     return rows.select(
         "student_id", F.row_number().over(w).alias("position"), "enrollment_id", "period_id",
@@ -47,13 +53,16 @@ def student_history(school: School) -> DataFrame:
     )
 
 
-def enrollment_candidates(school: School, target_period_id: int = 9, pass_mark: float = DEFAULT_PASS_MARK,
-                          max_retakes: int = DEFAULT_MAX_RETAKES) -> DataFrame:
+def enrollment_candidates(school: School, target_period_id: int = 9, level: int | None = None,
+                          program_id: int | None = None, name: str | None = None,
+                          pass_mark: float = DEFAULT_PASS_MARK, max_retakes: int = DEFAULT_MAX_RETAKES) -> DataFrame:
     """Active students to enroll in ``target_period_id``.
 
     Promoted (passed last year: one level up), repeating (failed last year: same level) and never enrolled
     (no level, class 'Sin grado anterior', result 'N'). Students who must retake are not candidates, and
-    students already enrolled in the target year are left out.
+    students already enrolled in the target year are left out. ``level`` and ``program_id`` keep promoted and
+    repeating students going to that level and program (the program compared null-safely); never-enrolled
+    students match any level and program. ``name`` keeps full names containing it.
     """
     prev = previous_period(school).where(F.col("period_id") == target_period_id).select(
         F.col("previous_period_id").alias("period_id")
@@ -83,4 +92,8 @@ def enrollment_candidates(school: School, target_period_id: int = 9, pass_mark:
         F.lit(None).cast("int").alias("target_level"),
         F.lit(None).cast("bigint").alias("program_id"),
     )
-    return moving.unionByName(new)
+    if given(level):
+        moving = moving.where(F.col("target_level") == F.lit(level))
+    if level is not None or program_id is not None:
+        moving = moving.where(F.col("program_id").eqNullSafe(F.lit(program_id).cast("bigint")))
+    return where_text(moving.unionByName(new), name, "full_name")

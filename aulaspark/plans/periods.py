@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.dates import Moment, day
 from aulaspark.functions.text import contains_text
+from aulaspark.operators.filters import where_equal
 from aulaspark.operators.ordering import number_small
 from aulaspark.sources.tables import School
 
@@ -25,12 +26,13 @@ def started_periods(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def periods_with_terms(school: School) -> DataFrame:
-    """Every school year, newest first, with its terms sorted by number (an empty array when it has none)."""
+def periods_with_terms(school: School, code: str | None = None) -> DataFrame:
+    """Every school year (or the one with ``code``), newest first, with its terms sorted by number (an empty
+    array when it has none)."""
     terms = F.array_sort(
         F.transform(F.coalesce(F.col("terms"), F.array()), lambda t: F.struct(t["term_no"].alias("k"), t.alias("t")))
     )
-    rows = school.periods.withColumn("terms", F.transform(terms, lambda e: e["t"]))
+    rows = where_equal(school.periods, code=code).withColumn("terms", F.transform(terms, lambda e: e["t"]))
     return number_small(rows, _newest_first()).select(
         "position", "period_id", "code", "description", "start_date", "end_date", "terms"
     )

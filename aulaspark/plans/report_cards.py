@@ -11,7 +11,8 @@ from aulaspark.plans.tuition import DEFAULT_AS_OF, term_balances
 from aulaspark.sources.tables import School
 
 
-def report_card_gated(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+def report_card_gated(school: School, as_of: Moment = DEFAULT_AS_OF, student_id: int | None = None,
+                      period_id: int | None = None) -> DataFrame:
     """Report cards as students see them: a term's total is hidden while the balance at the term's end is negative.
 
     ``balance`` uses the term's end as cutoff and payments up to ``as_of``; a null balance (no price row) shows
@@ -19,7 +20,7 @@ def report_card_gated(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFram
     """
     balances = term_balances(school, as_of)
     solvent = F.coalesce(F.col("balance") >= 0, F.lit(True))
-    return report_card(school, balances).select(
+    return report_card(school, balances, student_id, period_id).select(
         "enrollment_id", "subject_id", "term_id", "term_no", "subject_no", "balance",
         solvent.alias("solvent"),
         F.when(solvent, F.col("total")).alias("total"),

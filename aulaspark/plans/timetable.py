@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.text import full_name
 from aulaspark.operators.nesting import nest_sorted
+from aulaspark.operators.filters import where_equal
 from aulaspark.operators.ordering import number_rows
 from aulaspark.sources.tables import School
 
@@ -29,9 +30,13 @@ def _cells(school: School) -> DataFrame:
     )
 
 
-def weekly_timetable(school: School) -> DataFrame:
-    """Per school year and class: weekdays 1 to 5 mapped to that day's lessons and breaks in slot order."""
-    cells = _cells(school)
+def weekly_timetable(school: School, class_id: int | None = None, subject_id: int | None = None,
+                     period_id: int | None = None) -> DataFrame:
+    """Per school year and class: weekdays 1 to 5 mapped to that day's lessons and breaks in slot order.
+
+    Optional filters keep one class, one year, or only the lessons of one subject.
+    """
+    cells = where_equal(_cells(school), class_id=class_id, subject_id=subject_id, period_id=period_id)
     lesson = F.struct(
         F.col("weekday"), F.col("slot"),
         F.concat(F.col("start_time"), F.lit(" - "), F.col("end_time")).alias("slot_label"),
@@ -52,8 +57,10 @@ def weekly_timetable(school: School) -> DataFrame:
     return week.select("period_id", "class_id", F.map_from_entries(days).alias("lessons"))
 
 
-def timetable_slot(school: School) -> DataFrame:
-    """Every cell (weekday 1 to 7, every slot in use) of every class's week: lesson, break or nothing."""
+def timetable_slot(school: School, class_id: int | None = None, period_id: int | None = None,
+                   weekday: int | None = None, slot: int | None = None) -> DataFrame:
+    """Every cell (weekday 1 to 7, every slot in use) of every class's week (or the cells asked for): lesson,
+    break or nothing."""
     cells = _cells(school)
     owners = cells.select("period_id", "class_id").distinct()
     # The slots of a school day: a handful of values, so the grid is built with a broadcast product.
@@ -61,13 +68,16 @@ def timetable_slot(school: School) -> DataFrame:
     grid = owners.crossJoin(F.broadcast(slots)).select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(WEEK_DAYS))).alias("weekday")
     )
+    grid = where_equal(grid, class_id=class_id, period_id=period_id, weekday=weekday, slot=slot)
     return grid.join(cells, ["period_id", "class_id", "weekday", "slot"], "left").select(
         "period_id", "class_id", "weekday", "slot", "subject_id", "subject_name", "is_break"
     )
 
 
-def class_subject_list(school: School) -> DataFrame:
-    """Every subject assignment with class, subject and teacher names, newest record first."""
+def class_subject_list(school: School, class_id: int | None = None, subject_id: int | None = None,
+                       period_id: int | None = None) -> DataFrame:
+    """Every subject assignment (or those of a class, subject or year) with class, subject and teacher names,
+    newest record first."""
     classes = school.classes.select(
         "class_id", F.col("code").alias("class_code"), F.col("name").alias("class_name"), "section", "level"
     )
@@ -79,8 +89,9 @@ def class_subject_list(school: School) -> DataFrame:
         .select("teacher_id", full_name().alias("teacher_name"))
         .dropDuplicates(["teacher_id"])
     )
+    assignments = where_equal(school.class_subjects, class_id=class_id, subject_id=subject_id, period_id=period_id)
     rows = (
-        school.class_subjects.join(classes, "class_id", "left")
+        assignments.join(classes, "class_id", "left")
         .join(subjects, "subject_id", "left")
         .join(teachers, "teacher_id", "left")
     )
@@ -91,14 +102,19 @@ def class_subject_list(school: School) -> DataFrame:
     )
 
 
-def teacher_load(school: School) -> DataFrame:
-    """Per teacher and school year: their classes by level and code, each with the subjects they teach there."""
+def teacher_load(school: School, teacher_id: int | None = None, period_id: int | None = None,
+                 class_id: int | None = None, subject_id: int | None = None) -> DataFrame:
+    """Per teacher and school year: their classes by level and code, each with the subjects they teach there.
+
+    Optional filters keep one teacher, year, class or subject.
+    """
     classes = school.classes.select(
         "class_id", F.col("code").alias("class_code"), F.col("name").alias("class_name"), "level"
     )
     subjects = F.broadcast(school.subjects.select("subject_id", F.col("name").alias("subject_name")))
     per_class = (
-        school.class_subjects.where(F.col("teacher_id").isNotNull())
+        where_equal(school.class_subjects, teacher_id=teacher_id, period_id=period_id, class_id=class_id,
+                    subject_id=subject_id).where(F.col("teacher_id").isNotNull())
         .join(subjects, "subject_id", "left")
         .groupBy("teacher_id", "period_id", "class_id")
         .agg(F.array_sort(F.collect_list("subject_name")).alias("subjects"))

@@ -15,6 +15,7 @@ from aulaspark.functions.labels import (
     ENROLLMENT_FEE_LABEL, MONTHLY_FEE_LABEL, NO_NOTES_LABEL, fee_slot_label, month_name,
 )
 from aulaspark.functions.text import full_name
+from aulaspark.operators.filters import where_equal, where_sign, where_text
 from aulaspark.operators.ordering import number_rows, number_within
 from aulaspark.sources.tables import School
 
@@ -30,9 +31,10 @@ def due_date(start_date: Column, month: int | Column) -> Column:
     return F.make_date(F.year(start_date), m, F.lit(DUE_DAY))
 
 
-def price_list(school: School) -> DataFrame:
-    """Every class in every school year with its fees (0.00 when unset) and whether its students paid."""
-    periods = F.broadcast(school.periods.select("period_id"))  # a handful of school years
+def price_list(school: School, period_id: int | None = None) -> DataFrame:
+    """Every class in every school year (or one year) with its fees (0.00 when unset) and whether its students
+    paid."""
+    periods = F.broadcast(where_equal(school.periods, period_id=period_id).select("period_id"))  # a handful
     classes = school.classes.select("class_id", "code", "name", "section", "level")
     prices = school.prices.dropDuplicates(["period_id", "class_id"]).select(
         "period_id", "class_id", "monthly_fee", "enrollment_fee", "late_fee"
@@ -60,7 +62,8 @@ def price_list(school: School) -> DataFrame:
     )
 
 
-def fee_schedule(school: School, as_of: Moment = DEFAULT_AS_OF, per_student: DataFrame | None = None) -> DataFrame:
+def fee_schedule(school: School, as_of: Moment = DEFAULT_AS_OF, per_student: DataFrame | None = None,
+                 student_id: int | None = None, period_id: int | None = None, slot: int | None = None) -> DataFrame:
     """Slots 0 to 10 of every enrollment with a price row, late fee added once a month's due day has passed.
 
     ``per_student`` (keyed by period_id and student_id) is joined to the enrollments before the slots are expanded.
@@ -68,7 +71,8 @@ def fee_schedule(school: School, as_of: Moment = DEFAULT_AS_OF, per_student: Dat
     periods = F.broadcast(school.periods.select("period_id", "code", "start_date"))  # the handful of school years
     prices = school.prices.dropDuplicates(["period_id", "class_id"])
     slots = F.explode(F.sequence(F.lit(0), F.lit(10))).alias("slot")
-    enrollments = school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
+    enrollments = where_equal(school.enrollments, student_id=student_id, period_id=period_id).select(
+        "enrollment_id", "student_id", "period_id", "class_id")
     if per_student is not None:
         enrollments = enrollments.join(per_student, ["period_id", "student_id"], "left")
     rows = (
@@ -93,7 +97,7 @@ def fee_schedule(school: School, as_of: Moment = DEFAULT_AS_OF, per_student: Dat
         F.concat(fee_slot_label(slot), F.lit(" "), F.col("code")).alias("label"),
         amount.cast("decimal(16,2)").alias("amount"),
         *extra,
-    )
+    ).transform(lambda df: where_equal(df, slot=slot))
 
 
 def _bit(position: Column) -> Column:
@@ -111,23 +115,26 @@ def settled_slots(school: School) -> DataFrame:
     )
 
 
-def unpaid_fees(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+def unpaid_fees(school: School, as_of: Moment = DEFAULT_AS_OF, student_id: int | None = None,
+                period_id: int | None = None) -> DataFrame:
     """Schedule slots that no payment of the same student, year and month has settled (any amount settles).
 
     Payments are folded into one small bit mask per student and year before meeting the enrollments, and the
     eleven slots are expanded only after that join, so the schedule itself is never shuffled.
     """
-    schedule = fee_schedule(school, as_of, settled_slots(school))
+    schedule = fee_schedule(school, as_of, settled_slots(school), student_id, period_id)
     paid = F.coalesce(F.col("settled"), F.lit(0)).bitwiseAND(_bit(F.col("slot"))) != 0
     return schedule.where(~paid).select(
         "enrollment_id", "student_id", "period_id", "slot", "kind", "label", "amount"
     )
 
 
-def payment_history(school: School) -> DataFrame:
-    """Every payment with type and month labels, numbered per student and year by month, then receipt."""
+def payment_history(school: School, student_id: int | None = None, period_id: int | None = None) -> DataFrame:
+    """Every payment (or a student's, or a year's) with type and month labels, numbered per student and year by
+    month, then receipt."""
     periods = F.broadcast(school.periods.select("period_id", F.col("description").alias("period_description")))
-    rows = school.distinct_payments.join(periods, "period_id", "left")
+    payments = where_equal(school.distinct_payments, student_id=student_id, period_id=period_id)
+    rows = payments.join(periods, "period_id", "left")
     rows = number_within(
         rows, ["student_id", "period_id"], [F.col("month").asc_nulls_first(), F.col("receipt_no")], "position"
     )
@@ -266,9 +273,16 @@ def solvency_rows(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
     return rows
 
 
-def solvency_list(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
-    """Students in their current class with a known balance, numbered by level, class code and student."""
-    rows = solvency_rows(school, as_of)
+def solvency_list(school: School, as_of: Moment = DEFAULT_AS_OF, class_id: int | None = None,
+                  student_id: int | None = None, name: str | None = None, email: str | None = None,
+                  solvent: str | None = None) -> DataFrame:
+    """Students in their current class with a known balance, numbered by level, class code and student.
+
+    Optional filters: class, student, a text in the full name, the e-mail, and ``solvent`` 'Y' (balance at least
+    0) or 'N' (in debt).
+    """
+    rows = where_equal(solvency_rows(school, as_of), class_id=class_id, student_id=student_id, email=email)
+    rows = where_sign(where_text(rows, name, "full_name"), "balance", solvent)
     numbered = number_rows(rows, [F.col("level"), F.col("class_code"), F.col("student_id")])
     return numbered.select(
         "position", "student_id", "person_id", "username", "full_name", "email", "class_id", "class_code",
@@ -291,13 +305,14 @@ def solvency_summary(school: School, as_of: Moment = DEFAULT_AS_OF, rows: DataFr
     )
 
 
-def receipts(school: School) -> DataFrame:
-    """Printable receipt fields for every distinct payment whose student is enrolled that year."""
+def receipts(school: School, receipt_no: int | None = None, period_id: int | None = None) -> DataFrame:
+    """Printable receipt fields for every distinct payment (or one receipt) whose student is enrolled that year."""
     enrolled = school.enrollments.select("period_id", "student_id", "class_id")
     classes = school.classes.select("class_id", F.col("name").alias("class_name"))
     names = school.students.select("student_id", full_name().alias("full_name"))
     rows = (
-        school.distinct_payments.join(enrolled, ["period_id", "student_id"])
+        where_equal(school.distinct_payments, receipt_no=receipt_no, period_id=period_id)
+        .join(enrolled, ["period_id", "student_id"])
         .join(classes, "class_id", "left")
         .join(names, "student_id", "left")
     )
