@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aulaspark.plans import (
     academics, catalog, directory, enrollment, events, periods, report_cards, timetable, tuition, writes,

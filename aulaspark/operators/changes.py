@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulaspark.operators.ordering import latest_per_key
+
 INSERT, UPDATE, DELETE = "I", "U", "D"
 ACTIONS = (INSERT, UPDATE, DELETE)
 
@@ -71,14 +73,7 @@ def decide_in_order(changes: DataFrame, present_keys: DataFrame, keys: list[str]
 
 def last_accepted(decisions: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The last accepted change of each key, as an aggregate (combined map-side, so a hot key is no one task)."""
-    others = [c for c in decisions.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (
-        decisions.where("accepted")
-        .groupBy(*keys)
-        .agg(F.max_by(packed, F.struct(*[F.col(c) for c in order])).alias("__last"))
-        .select(*keys, "__last.*")
-    )
+    return latest_per_key(decisions.where("accepted"), keys, order)
 
 
 def merge_in_order(table: DataFrame, changes: DataFrame, keys: list[str], order: list[str],

@@ -75,3 +75,16 @@ def page(df: DataFrame, order: list[Column], page_no: int = 1, limit: int = 10,
         "pages", F.ceil(F.col("total") / F.lit(limit)).cast("long")
     )
     return rows.crossJoin(total)
+
+
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row with the greatest ``order`` for each key, as an aggregate (``max_by``), not a window.
+
+    The aggregate combines map-side, so a key holding a large share of the rows costs one small partial result
+    per task instead of one task sorting all of that key's rows.
+    """
+    others = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[F.col(c) for c in others])
+    return df.groupBy(*keys).agg(F.max_by(packed, F.struct(*[F.col(c) for c in order])).alias("__latest")).select(
+        *keys, "__latest.*"
+    )

@@ -11,6 +11,7 @@ from aulaspark.operators.filters import given, where_equal, where_text
 from aulaspark.operators.ordering import number_rows
 from aulaspark.plans.academics import DEFAULT_MAX_RETAKES, DEFAULT_PASS_MARK, FAILED, PASSED, compute_results
 from aulaspark.plans.periods import previous_period
+from aulaspark.plans.views import enrollments_view
 from aulaspark.sources.tables import School
 
 NEVER_ENROLLED = "N"
@@ -21,17 +22,7 @@ def enrollment_list(school: School, class_id: int | None = None, student_id: int
                     period_id: int | None = None, name: str | None = None) -> DataFrame:
     """Every enrollment (or those of a class, student, year, or students whose name contains ``name``) with
     student, class and school year, newest record first."""
-    periods = F.broadcast(school.periods.select("period_id", F.col("code").alias("period_code")))
-    classes = school.classes.select(
-        "class_id", F.col("code").alias("class_code"), F.col("name").alias("class_name"), "level"
-    )
-    students = school.students.select("student_id", "person_id", "username", full_name().alias("full_name"))
-    enrollments = where_equal(school.enrollments, class_id=class_id, student_id=student_id, period_id=period_id)
-    rows = (
-        enrollments.join(periods, "period_id", "left")
-        .join(classes, "class_id", "left")
-        .join(students, "student_id", "left")
-    )
+    rows = where_equal(enrollments_view(school), class_id=class_id, student_id=student_id, period_id=period_id)
     rows = where_text(rows, name, "full_name")
     numbered = number_rows(rows, [F.col("created_at").desc(), F.col("enrollment_id").desc()])
     return numbered.select(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulaspark.functions.text import full_name
 from aulaspark.operators.nesting import nest_sorted
 from aulaspark.operators.filters import where_equal
 from aulaspark.operators.ordering import number_rows
+from aulaspark.plans.views import teacher_subjects_view, timetable_view
 from aulaspark.sources.tables import School
 
 SCHOOL_DAYS = 5
@@ -16,27 +16,13 @@ WEEK_DAYS = 7
 LESSON = "struct<slot:int,slot_label:string,subject_id:bigint,subject_name:string,is_break:string>"
 
 
-def _cells(school: School) -> DataFrame:
-    """Timetable rows with the subject's name; a break never shows a subject, even when the row carries one."""
-    subjects = F.broadcast(school.subjects.select(  # fixed, small catalogue
-        "subject_id", F.col("name").alias("subject_name")
-    ))
-    rows = school.timetable.dropDuplicates(["period_id", "class_id", "weekday", "slot"])
-    is_break = F.col("is_break") == "Y"
-    return rows.join(subjects, "subject_id", "left").select(
-        "period_id", "class_id", "weekday", "slot", "start_time", "end_time", "is_break",
-        F.when(is_break, F.lit(None)).otherwise(F.col("subject_id")).cast("bigint").alias("subject_id"),
-        F.when(is_break, F.lit(None)).otherwise(F.col("subject_name")).cast("string").alias("subject_name"),
-    )
-
-
 def weekly_timetable(school: School, class_id: int | None = None, subject_id: int | None = None,
                      period_id: int | None = None) -> DataFrame:
     """Per school year and class: weekdays 1 to 5 mapped to that day's lessons and breaks in slot order.
 
     Optional filters keep one class, one year, or only the lessons of one subject.
     """
-    cells = where_equal(_cells(school), class_id=class_id, subject_id=subject_id, period_id=period_id)
+    cells = where_equal(timetable_view(school), class_id=class_id, subject_id=subject_id, period_id=period_id)
     lesson = F.struct(
         F.col("weekday"), F.col("slot"),
         F.concat(F.col("start_time"), F.lit(" - "), F.col("end_time")).alias("slot_label"),
@@ -61,7 +47,7 @@ def timetable_slot(school: School, class_id: int | None = None, period_id: int |
                    weekday: int | None = None, slot: int | None = None) -> DataFrame:
     """Every cell (weekday 1 to 7, every slot in use) of every class's week (or the cells asked for): lesson,
     break or nothing."""
-    cells = _cells(school)
+    cells = timetable_view(school)
     owners = cells.select("period_id", "class_id").distinct()
     # The slots of a school day: a handful of values, so the grid is built with a broadcast product.
     slots = cells.select("slot").distinct()
@@ -78,23 +64,7 @@ def class_subject_list(school: School, class_id: int | None = None, subject_id:
                        period_id: int | None = None) -> DataFrame:
     """Every subject assignment (or those of a class, subject or year) with class, subject and teacher names,
     newest record first."""
-    classes = school.classes.select(
-        "class_id", F.col("code").alias("class_code"), F.col("name").alias("class_name"), "section", "level"
-    )
-    subjects = F.broadcast(school.subjects.select(  # fixed, small catalogue
-        "subject_id", F.col("code").alias("subject_code"), F.col("name").alias("subject_name")
-    ))
-    teachers = (
-        school.people.where(F.col("teacher_id").isNotNull())
-        .select("teacher_id", full_name().alias("teacher_name"))
-        .dropDuplicates(["teacher_id"])
-    )
-    assignments = where_equal(school.class_subjects, class_id=class_id, subject_id=subject_id, period_id=period_id)
-    rows = (
-        assignments.join(classes, "class_id", "left")
-        .join(subjects, "subject_id", "left")
-        .join(teachers, "teacher_id", "left")
-    )
+    rows = where_equal(teacher_subjects_view(school), class_id=class_id, subject_id=subject_id, period_id=period_id)
     numbered = number_rows(rows, [F.col("created_at").desc(), F.col("class_subject_id").desc()])
     return numbered.select(
         "position", "class_subject_id", "period_id", "class_id", "class_code", "class_name", "section", "level",

@@ -16,7 +16,7 @@ from aulaspark.functions.labels import (
 )
 from aulaspark.functions.text import full_name
 from aulaspark.operators.filters import where_equal, where_sign, where_text
-from aulaspark.operators.ordering import number_rows, number_within
+from aulaspark.operators.ordering import latest_per_key, number_rows, number_within
 from aulaspark.sources.tables import School
 
 DEFAULT_AS_OF = "2026-06-15 10:00:00"
@@ -243,15 +243,10 @@ def current_class(school: School) -> DataFrame:
 
     An aggregate (``max_by``) rather than a window, so a student with many enrollments is combined map-side.
     """
-    periods = F.broadcast(school.periods.select("period_id", "start_date"))
-    latest = F.max_by(F.struct("period_id", "class_id"), F.struct("start_date", "period_id"))
-    return (
-        school.enrollments.select("student_id", "period_id", "class_id")
-        .join(periods, "period_id")
-        .groupBy("student_id")
-        .agg(latest.alias("c"))
-        .select("student_id", "c.period_id", "c.class_id")
-    )
+    periods = F.broadcast(school.periods.select("period_id", "start_date"))  # the handful of school years
+    rows = school.enrollments.select("student_id", "period_id", "class_id").join(periods, "period_id")
+    return latest_per_key(rows, ["student_id"], ["start_date", "period_id"]).select(
+        "student_id", "period_id", "class_id")
 
 
 def solvency_rows(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:

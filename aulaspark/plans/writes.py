@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.numbers import checked_amount, parse_decimal_text
 from aulaspark.functions.text import empty_to_null
-from aulaspark.operators.changes import ACTIONS, DELETE, INSERT, UPDATE, merge_in_order
+from aulaspark.operators.changes import ACTIONS, INSERT, UPDATE, merge_in_order
+from aulaspark.operators.ordering import latest_per_key
 from aulaspark.sources.requests import as_long, distinct_requests, field, long_field, parse_body, request_items
 from aulaspark.sources.tables import School
 
@@ -53,13 +54,6 @@ def _split(decided: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decided.where(F.col("reason").isNull()), decided.where(F.col("reason").isNotNull())
 
 
-def _winner(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The newest row per key by ``order`` (an aggregate: combined map-side, safe for hot keys)."""
-    packed = F.struct(*[F.col(c) for c in df.columns])
-    rank = F.struct(*[F.col(c) for c in order])
-    return df.groupBy(*keys).agg(F.max_by(packed, rank).alias("__w")).select("__w.*")
-
-
 # Scores ------------------------------------------------------------------------------------------------------
 
 def upsert_scores(school: School) -> WriteOutcome:
@@ -97,7 +91,7 @@ def upsert_scores(school: School) -> WriteOutcome:
         (checked_amount(F.col("value"), 0, 999.99), "score is not a number from 0 to 999.99"),
     ))
     valid, rejects = _split(decided)
-    winners = _winner(
+    winners = latest_per_key(
         valid.select("enrollment_id", "assessment_id", "period_id", "value", "user_id", "received_at", "request_id",
                      "pos"),
         ["enrollment_id", "assessment_id"], ["received_at", "request_id", "pos"],
@@ -136,7 +130,7 @@ def upsert_prices(school: School) -> WriteOutcome:
         (fee_ok, "a fee is not a number of at least 0 with two decimals"),
     ))
     valid, rejects = _split(decided)
-    winners = _winner(
+    winners = latest_per_key(
         valid.select("period_id", "class_id", "monthly", "enrollment", "late", "user_id", "received_at",
                      "request_id", "pos"),
         ["period_id", "class_id"], ["received_at", "request_id", "pos"],
@@ -408,7 +402,7 @@ def update_profiles(school: School) -> WriteOutcome:
         (F.col("__person"), "unknown person"),
     ))
     valid, rejects = _split(decided)
-    latest = _winner(
+    latest = latest_per_key(
         valid.select("person_id", "given_names", "surnames", "email", "phone", "received_at", "request_id"),
         ["person_id"], ["received_at", "request_id"],
     ).select("person_id", F.struct("given_names", "surnames", "email", "phone", "received_at").alias("__new"))

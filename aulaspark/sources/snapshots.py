@@ -27,3 +27,9 @@ def write_quarantine(rejects: DataFrame, folder: str, name: str) -> str:
     """Keeps rejected input with its reason next to the snapshot, for review."""
     return write_snapshot(rejects, os.path.join(folder, "quarantine"), name)
 
+
+
+def write_json(df: DataFrame, path: str) -> str:
+    """Writes ``df`` as JSON lines with null fields kept (written as null, never dropped)."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return path
