@@ -47,11 +47,18 @@ def append_new_logins(batch: DataFrame, table_path: str) -> DataFrame:
     rows = clean_logins(batch)
     days = rows.select("day").distinct()
     held = spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(table_path).join(F.broadcast(days), "day", "left_semi").select("login_id")
-    fresh = rows.join(held, "login_id", "left_anti").repartition("day")  # one file per day and batch
+    # Range partitions on (day, login_id): a day gets one file, or several when it is large, so no single task
+    # writes a day that holds a large share of the batch.
+    fresh = rows.join(held, "login_id", "left_anti")
+    fresh = fresh.repartitionByRange(_write_width(batch), "day", "login_id")
     fresh.write.mode("append").partitionBy("day").parquet(table_path)
     return days
 
 
+def _write_width(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def login_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The login feed: Parquet files matching ``pattern`` arriving in the ``landing`` folder, declared schema."""
