@@ -21,6 +21,12 @@ INSERT, UPDATE, DELETE = "I", "U", "D"
 ACTIONS = (INSERT, UPDATE, DELETE)
 
 
+def named_by(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``table`` whose ``keys`` appear in ``batch``: a semi join against the batch's distinct keys, so
+    a large table is scanned and filtered (the small key set is broadcast) rather than shuffled."""
+    return table.join(batch.select(*keys).where(F.col(keys[0]).isNotNull()).distinct(), keys, "left_semi")
+
+
 @dataclass
 class MergeOutcome:
     """The table after the batch, and every input change with ``accepted`` and a ``reason`` when not."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulaspark.operators.changes import (
-    ACTIONS, DELETE, INSERT, UPDATE, MergeOutcome, decide_in_order, last_accepted,
+    ACTIONS, DELETE, INSERT, UPDATE, MergeOutcome, decide_in_order, last_accepted, named_by,
 )
 from aulaspark.sources.tables import School
 
@@ -39,7 +39,8 @@ def _text_ok(column: str, max_length: int, required: bool = True) -> Column:
 
 
 def _referenced(df: DataFrame, key: str, used: DataFrame, used_key: str, flag: str) -> DataFrame:
-    ids = used.select(F.col(used_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    """Adds ``flag``: whether another table (``used``) still refers to the row; only the batch's ids are looked up."""
+    ids = named_by(used.select(F.col(used_key).alias(key)), df, [key]).distinct()
     return df.join(ids.withColumn(flag, F.lit(True)), key, "left").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.numbers import checked_amount, parse_decimal_text
 from aulaspark.functions.text import empty_to_null
-from aulaspark.operators.changes import ACTIONS, INSERT, UPDATE, merge_in_order
+from aulaspark.operators.changes import ACTIONS, INSERT, UPDATE, merge_in_order, named_by
 from aulaspark.operators.ordering import latest_per_key
 from aulaspark.sources.requests import as_long, distinct_requests, field, long_field, parse_body, request_items
 from aulaspark.sources.tables import School
@@ -42,9 +42,10 @@ def _reason(*checks: tuple[Column, str]) -> Column:
 
 
 def _known(df: DataFrame, column: str, table: DataFrame, key: str, flag: str) -> DataFrame:
-    """Adds boolean ``flag``: whether ``column`` names a row of ``table`` by ``key`` (looked up, not shuffled
-    with the table when the batch is small)."""
-    ids = table.select(F.col(key).alias("__k")).distinct().withColumn(flag, F.lit(True))
+    """Adds boolean ``flag``: whether ``column`` names a row of ``table`` by ``key``; only the ids the batch names
+    are looked up in ``table``."""
+    ids = named_by(table.select(F.col(key).alias("__k")), df.select(F.col(column).alias("__k")), ["__k"])
+    ids = ids.distinct().withColumn(flag, F.lit(True))
     return df.join(ids, df[column] == ids["__k"], "left").drop("__k").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
     )
@@ -71,7 +72,8 @@ def upsert_scores(school: School) -> WriteOutcome:
     )
     terms = school.terms.select("period_id", "term_id", "term_no")
     plan = school.assessments.select("period_id", "class_id", "subject_id", "term_no", "order_no", "assessment_id")
-    enrolled = school.enrollments.select("period_id", "class_id", "student_id", "enrollment_id")
+    keys = ["period_id", "class_id", "student_id"]
+    enrolled = named_by(school.enrollments, cand, keys).select(*keys, "enrollment_id")
     cs = school.class_subjects.select("period_id", "class_id", "subject_id").distinct().withColumn("__cs", F.lit(True))
     joined = (
         cand.join(cs, ["period_id", "class_id", "subject_id"], "left")
@@ -210,7 +212,8 @@ def merge_payments(school: School) -> WriteOutcome:
         field("METODO_DE_PAGO").alias("method"),
         empty_to_null(field("OBSERVACIONES")).alias("notes"),
     )
-    enrolled = school.enrollments.select("period_id", "student_id").distinct().withColumn("__enrolled", F.lit(True))
+    enrolled = named_by(school.enrollments, cand, ["period_id", "student_id"]).select(
+        "period_id", "student_id").distinct().withColumn("__enrolled", F.lit(True))
     cand = cand.join(enrolled, ["period_id", "student_id"], "left")
     writes = F.col("action").isin(INSERT, UPDATE)
     decided = cand.withColumn("reason", _reason(
