@@ -112,7 +112,7 @@ def final_marks(school: School, pass_mark: float = DEFAULT_PASS_MARK, period_id:
     grid = enrollments.select("enrollment_id", "period_id", "class_id").join(
         school.class_subjects.select("class_subject_id", "period_id", "class_id", "subject_id"),
         ["period_id", "class_id"],
-    ).join(F.broadcast(school.term_counts), "period_id")
+    ).join(F.broadcast(school.term_counts), "period_id")  # one row per school year
     totals = _score_totals(school, False, period_id, periods)
     points = F.coalesce(F.col("points"), F.lit(0)).cast("decimal(15,2)")
     return grid.join(totals, ["enrollment_id", "class_subject_id"], "left").select(

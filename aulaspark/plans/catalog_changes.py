@@ -80,7 +80,7 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str],
     if id_col is not None:
         top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__top"))
         existing = table.select(*keys, F.col(id_col).alias("__old"))
-        final = final.crossJoin(F.broadcast(top)).join(existing, keys, "left").withColumn(
+        final = final.crossJoin(F.broadcast(top)).join(  # top: one rowexisting, keys, "left").withColumn(
             "__id", F.when(F.col("__created").isNotNull(), F.col("__top") + F.col("__created"))
             .otherwise(F.col("__old"))
         )
@@ -266,7 +266,7 @@ def merge_people(school: School, changes: DataFrame) -> MergeOutcome:
                       F.coalesce(F.max("student_id"), F.lit(0)).alias("__ts"))
     old = people.select("username", F.col("teacher_id").alias("__old_t"), F.col("student_id").alias("__old_s"),
                         F.col("must_change_password").alias("__mcp"), F.col("has_password").alias("__hp"))
-    changes = changes.crossJoin(F.broadcast(tops)).join(old, "username", "left")
+    changes = changes.crossJoin(F.broadcast(tops)).join(old, "username", "left")  # tops: one row
     teacher = F.col("role").isin("M", "P")
     student = F.col("role") == "A"
     row = [

@@ -107,7 +107,7 @@ def person_context(school: School, lookup: str | None = None) -> DataFrame:
         .withColumn("period_id", F.when(is_student, F.col("student_period_id")).otherwise(F.col("staff_period_id")))
         .withColumn("current_class_id", F.when(is_student, F.col("current_class_id")))
     )
-    names = F.broadcast(periods.select("period_id", F.col("code").alias("period_code"),
+    names = F.broadcast(periods.select("period_id", F.col("code").alias("period_code"),  # school years
                                        F.col("description").alias("period_description")))
     return rows.join(names, "period_id", "left").select(
         "person_id", "username", "email", "role", "student_id", F.col("latest_year").cast("int"), "period_id",

@@ -81,7 +81,8 @@ def teacher_load(school: School, teacher_id: int | None = None, period_id: int |
     classes = school.classes.select(
         "class_id", F.col("code").alias("class_code"), F.col("name").alias("class_name"), "level"
     )
-    subjects = F.broadcast(school.subjects.select("subject_id", F.col("name").alias("subject_name")))
+    subjects = F.broadcast(school.subjects.select(  # fixed, small catalogue
+        "subject_id", F.col("name").alias("subject_name")))
     per_class = (
         where_equal(school.class_subjects, teacher_id=teacher_id, period_id=period_id, class_id=class_id,
                     subject_id=subject_id).where(F.col("teacher_id").isNotNull())

@@ -132,7 +132,8 @@ def unpaid_fees(school: School, as_of: Moment = DEFAULT_AS_OF, student_id: int |
 def payment_history(school: School, student_id: int | None = None, period_id: int | None = None) -> DataFrame:
     """Every payment (or a student's, or a year's) with type and month labels, numbered per student and year by
     month, then receipt."""
-    periods = F.broadcast(school.periods.select("period_id", F.col("description").alias("period_description")))
+    periods = F.broadcast(school.periods.select(  # the handful of school years
+        "period_id", F.col("description").alias("period_description")))
     payments = where_equal(school.distinct_payments, student_id=student_id, period_id=period_id)
     rows = payments.join(periods, "period_id", "left")
     rows = number_within(

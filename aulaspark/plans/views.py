@@ -28,7 +28,7 @@ def _label(column: str, labels: dict[str, str]):
 
 def people_view(school: School) -> DataFrame:
     """People with their full name and the code of their entry school year."""
-    periods = F.broadcast(school.periods.select(
+    periods = F.broadcast(school.periods.select(  # the handful of school years
         F.col("period_id").alias("entry_period_id"), F.col("code").alias("entry_period_code")
     ))
     return school.people.withColumn("full_name", full_name()).join(periods, "entry_period_id", "left")
@@ -56,7 +56,8 @@ def subjects_view(school: School) -> DataFrame:
 
 def enrollments_view(school: School) -> DataFrame:
     """Enrollments with the school year's code, the class and the student's person and full name."""
-    periods = F.broadcast(school.periods.select("period_id", F.col("code").alias("period_code")))
+    periods = F.broadcast(school.periods.select(  # the handful of school years
+        "period_id", F.col("code").alias("period_code")))
     classes = school.classes.select(
         "class_id", F.col("code").alias("class_code"), F.col("name").alias("class_name"), "level", "section"
     )

@@ -45,8 +45,9 @@ def append_new_logins(batch: DataFrame, table_path: str) -> DataFrame:
     """Appends the batch's logins that the table does not hold yet; returns the batch's distinct days."""
     spark = batch.sparkSession
     rows = clean_logins(batch)
-    days = rows.select("day").distinct()
-    held = spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(table_path).join(F.broadcast(days), "day", "left_semi").select("login_id")
+    days = rows.select("day").distinct()  # calendar days present in the batch
+    table = spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(table_path)
+    held = table.join(F.broadcast(days), "day", "left_semi").select("login_id")
     # Range partitions on (day, login_id): a day gets one file, or several when it is large, so no single task
     # writes a day that holds a large share of the batch.
     fresh = rows.join(held, "login_id", "left_anti")
@@ -111,7 +112,8 @@ def run_login_counts(spark: SparkSession, landing: str, pattern: str, people: Da
 
     def each(batch: DataFrame, _epoch: int) -> None:
         days = append_new_logins(batch, table_path)
-        touched = spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(table_path).join(F.broadcast(days), "day", "left_semi")
+        table = spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(table_path)
+        touched = table.join(F.broadcast(days), "day", "left_semi")  # days: calendar days of the batch
         counts = day_counts(touched, people).repartition("day")
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
             counts_path
