@@ -21,20 +21,17 @@ from aulaspark.session import checkpoint_root
 _PART, _IDX = "__part", "__idx"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(df: DataFrame, order: list[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Adds ``name``: 1, 2, ... over all rows in ``order``, which must be a total order (end with a key).
 
-    The range exchange is given an explicit width so adaptive execution keeps it as planned. This runs one job
-    (the checkpoint) when called; the numbered DataFrame itself stays lazy.
+    Without ``partitions`` the range exchange is sized by adaptive execution, which only merges adjacent ranges,
+    so partition ids stay in sort order; the ids are read after that, inside the checkpointed stage. This runs
+    one job (the checkpoint) when called; the numbered DataFrame itself stays lazy.
     """
-    n = partitions or _partitions(df)
     checkpoint_root(df.sparkSession)
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
         _IDX, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     ).checkpoint(eager=True)

@@ -18,21 +18,35 @@ DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Scan splits and post-shuffle partitions of about 256 MB: large enough to keep task counts sane at 100 TB,
+    # small enough to sort and aggregate in executor memory without heavy spilling.
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.ui.enabled": "false",
     # Checkpoints taken for numbering are removed once the DataFrames that use them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
+# Shuffle width on a cluster when none is given: wide enough for the largest shuffles at full scale (logins,
+# scores); adaptive execution coalesces it down to the advisory partition size for smaller stages.
+CLUSTER_SHUFFLE_PARTITIONS = 8192
+
+
 def build_session(master: str | None = None, app_name: str = "aulaspark", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with ``DEFAULTS``; ``master`` and the shuffle width are for local runs and tests."""
+    """A session with ``DEFAULTS``; ``master`` and the shuffle width are for local runs and tests.
+
+    Without ``master`` (a cluster submit) and without a width, shuffles start ``CLUSTER_SHUFFLE_PARTITIONS`` wide.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULTS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    elif not master:
+        conf["spark.sql.shuffle.partitions"] = str(CLUSTER_SHUFFLE_PARTITIONS)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
