@@ -78,9 +78,9 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str],
         F.max("seq").alias("__created"))
     final = last_accepted(decided, keys, ["seq"]).join(created, keys, "left")
     if id_col is not None:
-        top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__top"))
+        top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__top"))  # one row
         existing = table.select(*keys, F.col(id_col).alias("__old"))
-        final = final.crossJoin(F.broadcast(top)).join(  # top: one rowexisting, keys, "left").withColumn(
+        final = final.crossJoin(F.broadcast(top)).join(existing, keys, "left").withColumn(
             "__id", F.when(F.col("__created").isNotNull(), F.col("__top") + F.col("__created"))
             .otherwise(F.col("__old"))
         )
