@@ -184,7 +184,7 @@ def compute_results(spark: SparkSession, folder: str) -> DataFrame:
     results = academics.compute_results(School(spark, folder))
     path = os.path.join(run_folder(spark, "compute_results"), "results.parquet")
     academics.write_results(results, path)
-    return spark.read.parquet(path).select(*results.columns)
+    return spark.read.schema(results.schema).parquet(path).select(*results.columns)
 
 
 def results_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,8 +266,10 @@ def _publish(spark: SparkSession, job: str, name: str, outcome: writes.WriteOutc
     """Writes the job's new snapshot and quarantine into a new run folder; returns the snapshot."""
     run = run_folder(spark, job)
     write_quarantine(outcome.rejects, run, name)
-    path = write_snapshot(table if table is not None else outcome.table, run, name, partition_by)
-    return spark.read.parquet(path).select(*columns)
+    snapshot = table if table is not None else outcome.table
+    path = write_snapshot(snapshot, run, name, partition_by)
+    # Read back with the written schema: partition columns keep their declared types instead of inferred ones.
+    return spark.read.schema(snapshot.schema).parquet(path).select(*columns)
 
 
 def upsert_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,11 +16,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulaspark.operators.ordering import latest_per_key
+from aulaspark.session import checkpoint_root
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 ACTIONS = (INSERT, UPDATE, DELETE)
 
 
+def materialize(batch: DataFrame) -> DataFrame:
+    """Fixes a change batch (or its decisions) in the checkpoint folder and cuts its lineage.
+
+    A batch is read several times while it is decided (keys touched, runs, decisions, rejects); without this each
+    read would plan and run the parsing, validation and lookups again. Runs one job; the batch, not the table.
+    """
+    checkpoint_root(batch.sparkSession)
+    return batch.checkpoint(eager=True)
+
+
 def named_by(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of ``table`` whose ``keys`` appear in ``batch``: a semi join against the batch's distinct keys, so
     a large table is scanned and filtered (the small key set is broadcast) rather than shuffled."""
@@ -89,7 +100,7 @@ def merge_in_order(table: DataFrame, changes: DataFrame, keys: list[str], order:
     ``row`` builds a table row (all of the table's columns, by name) from a change row; it is used for the
     accepted ``I`` and ``U`` that end up last for their key.
     """
-    decisions = decide_in_order(changes, table.select(*keys), keys, order, action, bucket)
+    decisions = materialize(decide_in_order(materialize(changes), table.select(*keys), keys, order, action, bucket))
     final = last_accepted(decisions, keys, order)
     survivors = final.where(F.col(action) != DELETE).select(*row)
     kept = table.join(final.select(*keys), keys, "left_anti")

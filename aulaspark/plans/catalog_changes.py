@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulaspark.operators.changes import (
-    ACTIONS, DELETE, INSERT, UPDATE, MergeOutcome, decide_in_order, last_accepted, named_by,
+    ACTIONS, DELETE, INSERT, UPDATE, MergeOutcome, decide_in_order, last_accepted, materialize, named_by,
 )
 from aulaspark.sources.tables import School
 
@@ -68,10 +68,11 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str],
     if "__referenced" in changes.columns:
         in_use = F.coalesce(F.col("__referenced"), F.lit(False))
         gates.append(((F.col("action") != DELETE) | ~in_use, "row is still referenced"))
-    judged = changes.withColumn("reason", _first_failure(*gates))
+    judged = materialize(changes.withColumn("reason", _first_failure(*gates)))
     valid = judged.where(F.col("reason").isNull()).drop("reason")
     invalid = judged.where(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
-    decided = decide_in_order(valid, table.select(*keys), keys, ["seq"], bucket=F.floor(F.col("seq") / SEQ_RUN))
+    decided = materialize(
+        decide_in_order(valid, table.select(*keys), keys, ["seq"], bucket=F.floor(F.col("seq") / SEQ_RUN)))
     # The insert that created a key's final row is its last accepted insert (every accepted change precedes the
     # final one); both are aggregates per key.
     created = decided.where(F.col("accepted") & (F.col("action") == INSERT)).groupBy(*keys).agg(

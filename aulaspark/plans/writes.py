@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.numbers import checked_amount, parse_decimal_text
 from aulaspark.functions.text import empty_to_null
-from aulaspark.operators.changes import ACTIONS, INSERT, UPDATE, merge_in_order, named_by
+from aulaspark.operators.changes import ACTIONS, INSERT, UPDATE, materialize, merge_in_order, named_by
 from aulaspark.operators.ordering import latest_per_key
 from aulaspark.sources.requests import as_long, distinct_requests, field, long_field, parse_body, request_items
 from aulaspark.sources.tables import School
@@ -52,6 +52,8 @@ def _known(df: DataFrame, column: str, table: DataFrame, key: str, flag: str) ->
 
 
 def _split(decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid and rejected changes, from one materialized copy of the judged batch."""
+    decided = materialize(decided)
     return decided.where(F.col("reason").isNull()), decided.where(F.col("reason").isNotNull())
 
 
