@@ -2,6 +2,8 @@
 
     python -m aulaspark <job> <tables_folder> <output_path> [--master local[8]]
 
+The output path must not exist yet; nothing is ever overwritten.
+
 ``python -m aulaspark --list`` prints the jobs with one line each.
 """
 
@@ -37,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     from aulaspark.session import build_session
 
     spark = build_session(args.master, f"aulaspark-{args.job}")
-    names[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    names[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
     spark.stop()
     return 0
 

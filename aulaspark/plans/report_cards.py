@@ -74,5 +74,5 @@ def report_card_documents(school: School, as_of: Moment = DEFAULT_AS_OF) -> Data
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
-    """Writes one JSON document per line, the enrollment's document only."""
-    documents.select("document").write.mode("overwrite").text(path)
+    """Writes one JSON document per line, the enrollment's document only; fails if ``path`` exists."""
+    documents.select("document").write.mode("errorifexists").text(path)

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 
 
 def write_snapshot(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Writes ``df`` as table ``name`` under ``folder`` (replacing an earlier attempt of this run) and returns the
-    path."""
+    """Writes ``df`` as table ``name`` under ``folder`` and returns the path.
+
+    Each run writes into a new folder, so the write never replaces anything: it fails if the table exists.
+    """
     path = os.path.join(folder, f"{name}.parquet")
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -30,6 +32,7 @@ def write_quarantine(rejects: DataFrame, folder: str, name: str) -> str:
 
 
 def write_json(df: DataFrame, path: str) -> str:
-    """Writes ``df`` as JSON lines with null fields kept (written as null, never dropped)."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Writes ``df`` as JSON lines with null fields kept (written as null, never dropped); fails if ``path``
+    exists."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
