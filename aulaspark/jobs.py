@@ -1,7 +1,9 @@
 """Every report and job as a function of (spark, folder of tables), for schedulers and command lines.
 
 Each function reads the school's tables from ``folder`` (one ``<table>.parquet`` per table) with default
-parameters and returns the result as a DataFrame; nothing is computed until the caller acts on it.
+parameters and returns the result as a DataFrame. Reports stay lazy, except that numbered lists run one checkpoint
+job when called; jobs that write (results, snapshots, documents, streams) write into a new run folder under
+``spark.checkpoint.dir`` when called and return the written table.
 """
 
 from __future__ import annotations
