@@ -68,9 +68,9 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str],
     if "__referenced" in changes.columns:
         in_use = F.coalesce(F.col("__referenced"), F.lit(False))
         gates.append(((F.col("action") != DELETE) | ~in_use, "row is still referenced"))
-    judged = materialize(changes.withColumn("reason", _first_failure(*gates)))
-    valid = judged.where(F.col("reason").isNull()).drop("reason")
-    invalid = judged.where(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
+    checked = materialize(changes.withColumn("reason", _first_failure(*gates)))
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    invalid = checked.where(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
     decided = materialize(
         decide_in_order(valid, table.select(*keys), keys, ["seq"], bucket=F.floor(F.col("seq") / SEQ_RUN)))
     # The insert that created a key's final row is its last accepted insert (every accepted change precedes the

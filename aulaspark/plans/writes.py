@@ -52,7 +52,7 @@ def _known(df: DataFrame, column: str, table: DataFrame, key: str, flag: str) ->
 
 
 def _split(decided: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid and rejected changes, from one materialized copy of the judged batch."""
+    """Valid and rejected changes, from one materialized copy of the checked batch."""
     decided = materialize(decided)
     return decided.where(F.col("reason").isNull()), decided.where(F.col("reason").isNotNull())
 
