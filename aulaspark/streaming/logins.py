@@ -86,7 +86,7 @@ def run_append_logins(spark: SparkSession, landing: str, pattern: str, table_pat
     return spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(table_path).select(*LOGIN_COLUMNS)
 
 
-COUNT_TABLE_SCHEMA = "role string, logins bigint, people bigint, day date"
+COUNT_TABLE_SCHEMA = "day date, role string, logins bigint, people bigint, month date"
 
 
 def day_counts(logins: DataFrame, people: DataFrame) -> DataFrame:
@@ -103,19 +103,23 @@ def run_login_counts(spark: SparkSession, landing: str, pattern: str, people: Da
                      counts_path: str, checkpoint: str) -> DataFrame:
     """Keeps per-day, per-role sign-in counts up to date as sign-ins arrive; returns the counts table.
 
-    Each batch appends its new logins (exactly once, as ``run_append_logins``) and then recounts only the days
-    the batch touched from the login table, replacing those day partitions of the counts. A late row recounts its
-    own day; a replayed batch recounts the same days to the same values.
+    Each batch appends its new logins (exactly once, as ``run_append_logins``) and then recounts, from the login
+    table, the whole months the batch touched, replacing those month partitions of the counts. A late row recounts
+    its own month; a replayed batch recounts the same months to the same values. The counts are small, so they
+    are kept per month: a stream over years rewrites tens of partitions, not a thousand.
     """
     _ensure_table(spark, table_path, LOGIN_TABLE_SCHEMA, "day")
-    _ensure_table(spark, counts_path, COUNT_TABLE_SCHEMA, "day")
+    _ensure_table(spark, counts_path, COUNT_TABLE_SCHEMA, "month")
 
     def each(batch: DataFrame, _epoch: int) -> None:
         days = append_new_logins(batch, table_path)
+        # Every day of each month the batch touched (at most 31 per month), to read those day partitions.
+        months = days.select(F.trunc("day", "month").alias("month")).distinct()
+        month_days = months.select(F.explode(F.sequence("month", F.last_day("month"))).alias("day"))
         table = spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(table_path)
-        touched = table.join(F.broadcast(days), "day", "left_semi")  # days: calendar days of the batch
-        counts = day_counts(touched, people).repartition("day")
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
+        touched = table.join(F.broadcast(month_days), "day", "left_semi")
+        counts = day_counts(touched, people).withColumn("month", F.trunc("day", "month")).repartition("month")
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
             counts_path
         )
 
