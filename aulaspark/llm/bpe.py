@@ -4,7 +4,7 @@ The merges of a vocabulary are compiled, as texts need them, into a finite-state
 state is what the rest of the text can still change: the last token that is certain and the bytes after it. Reading a
 byte leads to another state and emits the tokens that every continuation shares. No token is longer than the longest
 one in the vocabulary, so a state holds a few bytes however long a word is, and encoding takes time in proportion to
-the text. States and their transitions are kept once found, up to a limit, and found again after that.
+the text. States and transitions are kept once found, up to a limit; what comes first is what comes often.
 
 Texts are first cut by the vocabulary's split pattern; merges never cross a cut.
 """
@@ -21,13 +21,14 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-MAX_STATES = 200_000
+MAX_STATES = 150_000
 MAX_PIECES = 300_000
+ROWS = 256
 NEVER = 1 << 62
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -69,10 +70,7 @@ class Transducer:
         self.lengths = {i: len(t) for t, i in ranks.items()}
         self.beginnings = {t[:n] for t in ranks for n in range(1, len(t))}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
-        self.forget_states()
         self.pieces: dict[str, tuple[int, ...]] = {}
-
-    def forget_states(self) -> None:
         self.start = State(b"", [-1], [0])
         self.states: dict[tuple[int, bytes], State] = {(-1, b""): self.start}
         self.adjacent: dict[tuple[int, int], bool] = {}
@@ -110,13 +108,15 @@ class Transducer:
         if before < 0:
             return True
         key = (before, token)
-        if key not in self.adjacent:
-            self.adjacent[key] = not any(
+        if (fit := self.adjacent.get(key)) is None:
+            fit = not any(
                 (rank := self.ranks.get(left + right)) is not None
                 and rank < until and rank <= ends and max(born, appears) < min(until, ends)
                 for left, born, until in self.edge(before, 1) for right, appears, ends in self.edge(token, 0)
             )
-        return self.adjacent[key]
+            if len(self.adjacent) < MAX_STATES:
+                self.adjacent[key] = fit
+        return fit
 
     def tokens_between(self, last: list[int], begin: int, end: int) -> tuple[int, ...]:
         """The tokens of the encoding that ends at ``end``, from ``begin`` on."""
@@ -148,9 +148,12 @@ class Transducer:
                 else:
                     certain -= self.lengths[last[certain]]
         key = (last[certain], data[certain:])
-        if (then := self.states.get(key)) is None:
-            then = self.states[key] = State(key[1], last[certain:], [i - certain for i in starts])
         emitted = self.tokens_between(last, 0, certain) if certain else ()
+        if (then := self.states.get(key)) is None:
+            then = State(key[1], last[certain:], [i - certain for i in starts])
+            if len(self.states) >= MAX_STATES:
+                return then, emitted
+            self.states[key] = then
         state.following[byte] = out = (then, emitted)
         return out
 
@@ -170,15 +173,15 @@ class Transducer:
 
     def encode(self, text: str) -> array:
         """Token ids of a whole text."""
-        if len(self.states) > MAX_STATES:
-            self.forget_states()
-        if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
-        known = self.pieces
         cut = (SPLIT_ASCII if text.isascii() else SPLIT).findall(text)
-        for piece in set(cut).difference(known):
-            known[piece] = self.encode_piece(piece)
-        return array("I", chain.from_iterable(map(known.__getitem__, cut)))
+        known, own = self.pieces, {}
+        for piece in set(cut):
+            if (ids := known.get(piece)) is None:
+                ids = self.encode_piece(piece)
+                if len(known) < MAX_PIECES:
+                    known[piece] = ids
+            own[piece] = ids
+        return array("I", chain.from_iterable(map(own.__getitem__, cut)))
 
     def decode(self, ids: Iterable[int], chunk: int = 4096) -> Iterator[str]:
         """The text of ``ids`` in parts. Characters that tokens cut are joined by an incremental UTF-8 decoder."""
@@ -202,23 +205,27 @@ def encode_documents(documents: DataFrame, ranks_file: str, keep_ids: bool = Tru
     """
     with open(ranks_file, "rb") as f:
         shared = documents.sparkSession.sparkContext.broadcast(f.read())
-    names = ["token_ids"] * keep_ids + ["n_tokens", "ids_sha256", "decoded_sha256"]
     kinds = {"token_ids": "array<int>", "n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
+    added = [n for n in kinds if keep_ids or n != "token_ids"]
+    kept = documents.select(*[c for c in documents.columns if c not in kinds])
+    schema = T.StructType([*kept.schema.fields, *(T.StructField(n, T.DataType.fromDDL(kinds[n])) for n in added)])
 
-    @F.pandas_udf(", ".join(f"{n} {kinds[n]}" for n in names))
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = Transducer(read_ranks(shared.value))
         gc.set_threshold(1_000_000)  # the states stay: looking through them again and again finds nothing to free
-        for batch in texts:
-            rows = []
-            for text in batch:
-                ids = transducer.encode(text or "")
-                decoded = hashlib.sha256()
-                for part in transducer.decode(ids):
-                    decoded.update(part.encode())
-                row = (len(ids), hashlib.sha256(little_endian(ids)).hexdigest(), decoded.hexdigest())
-                rows.append((np.array(ids, np.int32), *row) if keep_ids else row)
-            yield pd.DataFrame(rows, columns=names)
-
-    kept = [c for c in documents.columns if c not in kinds]
-    return documents.select(*kept, encode("text").alias("__tokens")).select(*kept, "__tokens.*")
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):  # few rows at a time: their ids take as much memory as their texts
+                part = batch.slice(at, ROWS)
+                ids, digests = [], []
+                for text in part.column("text"):
+                    own = transducer.encode(text.as_py() or "")
+                    decoded = hashlib.sha256()
+                    for piece in transducer.decode(own):
+                        decoded.update(piece.encode())
+                    ids.append(np.array(own, np.int32) if keep_ids else None)
+                    digests.append((len(own), hashlib.sha256(little_endian(own)).hexdigest(), decoded.hexdigest()))
+                columns = [pa.array(ids, pa.list_(pa.int32()))] * keep_ids + [
+                    pa.array(c, kind) for c, kind in zip(zip(*digests), (pa.int64(), pa.string(), pa.string()))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
+
+    return kept.mapInArrow(encode, schema)
