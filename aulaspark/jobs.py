@@ -17,7 +17,7 @@ from aulaspark.plans import (
 )
 from aulaspark.session import run_folder
 from aulaspark.sources.snapshots import write_quarantine, write_snapshot
-from aulaspark.sources.tables import School
+from aulaspark.sources.tables import School, table_path
 from aulaspark.streaming import feed, logins
 
 
@@ -347,27 +347,36 @@ def dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return directory.dashboard(school, upcoming)
 
 
-def ingest_api_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the write feed into per-route request tables and a quarantine, in a new run folder."""
-    run = run_folder(spark, "ingest_api_requests")
-    return feed.run_ingest(spark, folder, "api_requests.parquet", os.path.join(run, "out"),
-                           os.path.join(run, "progress"))
+def ingest_api_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Streams the write feed into request tables per endpoint and a quarantine.
 
+    They stand in ``out`` with the stream's progress: a later run with the same ``out`` goes on where this one ended.
+    Without it they go to a new run folder.
+    """
+    out = out or run_folder(spark, "ingest_api_requests")
+    return feed.run_ingest(spark, table_path(folder, "api_requests"), os.path.join(out, "out"),
+                           os.path.join(out, "progress"))
+
+
+def append_logins(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Streams the sign-ins into a login table partitioned by day, exactly once.
+
+    ``out`` holds the table and the stream's progress, as for ``ingest_api_requests``.
+    """
+    out = out or run_folder(spark, "append_logins")
+    return logins.run_append_logins(spark, table_path(folder, "logins"), os.path.join(out, "logins.parquet"),
+                                    os.path.join(out, "progress"))
 
-def append_logins(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the sign-ins into a login table partitioned by day, exactly once, in a new run folder."""
-    run = run_folder(spark, "append_logins")
-    return logins.run_append_logins(spark, folder, "logins.parquet", os.path.join(run, "logins.parquet"),
-                                    os.path.join(run, "progress"))
 
+def login_counts_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Streams the sign-ins and keeps per-day, per-role counts up to date.
 
-def login_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the sign-ins and keeps per-day, per-role counts up to date, in a new run folder."""
-    run = run_folder(spark, "login_counts_stream")
-    people = School(spark, folder).people
-    return logins.run_login_counts(spark, folder, "logins.parquet", people,
-                                   os.path.join(run, "logins.parquet"), os.path.join(run, "counts.parquet"),
-                                   os.path.join(run, "progress"))
+    ``out`` holds the tables and the stream's progress, as for ``ingest_api_requests``.
+    """
+    out = out or run_folder(spark, "login_counts_stream")
+    return logins.run_login_counts(spark, table_path(folder, "logins"), School(spark, folder).people,
+                                   os.path.join(out, "logins.parquet"), os.path.join(out, "counts.parquet"),
+                                   os.path.join(out, "progress"))
 
 
 def subject_averages(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ from aulaspark.sources.tables import School
 # Names of the four terms of a school year, in order.
 TERM_NAMES = ["Bloque I", "Bloque II", "Bloque III", "Bloque IV"]
 CODE_LENGTH = 15
+# Columns that a change of a row leaves as they are.
+LASTING = ("created_by", "created_at", "hired_at")
 # Changes are decided in runs of this many sequence numbers, in parallel (see ``decide_in_order``).
 SEQ_RUN = 1_000_000
 
@@ -64,6 +66,7 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str],
     """
     writes = F.col("action").isin(INSERT, UPDATE)
     gates = [(F.col("action").isin(*ACTIONS), "unknown action")]
+    gates += [(F.col(k).isNotNull(), f"{k} is missing") for k in keys]
     gates += [(~writes | ok, message) for ok, message in checks]
     if "__referenced" in changes.columns:
         in_use = F.coalesce(F.col("__referenced"), F.lit(False))
@@ -85,7 +88,16 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str],
             "__id", F.when(F.col("__created").isNotNull(), F.col("__top") + F.col("__created"))
             .otherwise(F.col("__old"))
         )
-    survivors = final.where(F.col("action") != DELETE).select(*row)
+    # A changed row keeps who created it and when, and a teacher the date of hiring.
+    lasting = [c for c in LASTING if c in table.columns]
+    stored = table.select(*keys, F.struct(F.lit(True).alias("found"), *lasting).alias("__stored"))
+    final = final.join(stored, keys, "left")
+    survivors = final.where(F.col("action") != DELETE).select(
+        *row, F.when(F.col("__created").isNull(), F.col("__stored")).alias("__stored"))
+    for c in lasting:
+        holds = F.col("__stored.found") & (F.col(c).isNotNull() if c == "hired_at" else F.lit(True))
+        survivors = survivors.withColumn(c, F.when(holds, F.coalesce(F.col(f"__stored.{c}"), c)).otherwise(F.col(c)))
+    survivors = survivors.drop("__stored")
     kept = table.join(final.select(*keys), keys, "left_anti")
     decisions = decided.unionByName(invalid, allowMissingColumns=True)
     return MergeOutcome(kept.unionByName(survivors).select(*table.columns), decisions)
@@ -252,7 +264,7 @@ def merge_people(school: School, changes: DataFrame) -> MergeOutcome:
     changes = _referenced(changes, "student_id", school.enrollments, "student_id", "__enrolled")
     changes = _referenced(changes, "teacher_id", school.class_subjects, "teacher_id", "__teaching")
     changes = changes.withColumn("__referenced", F.col("__enrolled") | F.col("__teaching")).drop(
-        "student_id", "teacher_id", "__enrolled", "__teaching")
+        "student_id", "teacher_id", "__enrolled")
     changes = _known(changes, "entry_period_id", school.periods.select("period_id"), "__entry")
     checks = [
         (_text_ok("username", 20), "user name is empty or longer than 20"),
@@ -260,6 +272,7 @@ def merge_people(school: School, changes: DataFrame) -> MergeOutcome:
         (_text_ok("surnames", 50), "surnames are empty or longer than 50"),
         (_text_ok("email", 50) & F.col("email").contains("@"), "e-mail is not valid"),
         (F.col("role").isin(*PEOPLE_ROLES), "unknown role"),
+        (~F.col("__teaching") | F.col("role").isin("M", "P"), "teacher still has classes"),
         (_text_ok("phone", 15, required=False), "phone longer than 15"),
         (F.col("__entry"), "unknown entry year"),
     ]

@@ -37,11 +37,10 @@ def people_list(school: School, username: str | None = None) -> DataFrame:
         F.col("period_id").alias("entry_period_id"), F.col("code").alias("entry_period_code")
     ))
     people = where_equal(school.people, username=username)
-    rows = people.withColumn("full_name", full_name()).join(periods, "entry_period_id", "left")
-    return number_rows(rows, _by_name()).select(
-        "position", "person_id", "username", "full_name", "email", "role", "phone", "teacher_id", "teacher_status",
-        "specialty", "student_id", "student_status", "entry_period_code", "entry_month",
-    )
+    columns = ["person_id", "username", "full_name", "email", "role", "phone", "teacher_id", "teacher_status",
+               "specialty", "student_id", "student_status", "entry_period_code", "entry_month"]
+    rows = people.withColumn("full_name", full_name()).join(periods, "entry_period_id", "left").select(*columns)
+    return number_rows(rows, _by_name()).select("position", *columns)
 
 
 def people_page(school: School, page_no: int = 1, limit: int = 10) -> DataFrame:

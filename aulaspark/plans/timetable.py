@@ -65,11 +65,11 @@ def class_subject_list(school: School, class_id: int | None = None, subject_id:
     """Every subject assignment (or those of a class, subject or year) with class, subject and teacher names,
     newest record first."""
     rows = where_equal(teacher_subjects_view(school), class_id=class_id, subject_id=subject_id, period_id=period_id)
-    numbered = number_rows(rows, [F.col("created_at").desc(), F.col("class_subject_id").desc()])
-    return numbered.select(
-        "position", "class_subject_id", "period_id", "class_id", "class_code", "class_name", "section", "level",
-        "subject_id", "subject_code", "subject_name", "teacher_id", "teacher_name",
-    )
+    columns = ["class_subject_id", "period_id", "class_id", "class_code", "class_name", "section", "level",
+               "subject_id", "subject_code", "subject_name", "teacher_id", "teacher_name"]
+    numbered = number_rows(rows.select(*columns, "created_at"),
+                           [F.col("created_at").desc(), F.col("class_subject_id").desc()])
+    return numbered.select("position", *columns)
 
 
 def teacher_load(school: School, teacher_id: int | None = None, period_id: int | None = None,

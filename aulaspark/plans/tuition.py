@@ -81,20 +81,20 @@ def fee_schedule(school: School, as_of: Moment = DEFAULT_AS_OF, per_student: Dat
         .join(periods, "period_id")
         .select("*", slots)
     )
-    slot = F.col("slot")
+    month = F.col("slot")
     # Month 0 never reaches make_date: the enrollment slot is settled by the first branch.
-    late = day(as_of) > due_date(F.col("start_date"), F.greatest(slot, F.lit(1)))
+    late = day(as_of) > due_date(F.col("start_date"), F.greatest(month, F.lit(1)))
     amount = (
-        F.when(slot == 0, F.col("enrollment_fee"))
-        .when((slot >= 2) & late, F.col("monthly_fee") + F.col("late_fee"))
+        F.when(month == 0, F.col("enrollment_fee"))
+        .when((month >= 2) & late, F.col("monthly_fee") + F.col("late_fee"))
         .otherwise(F.col("monthly_fee"))
     )
     extra = [c for c in (per_student.columns if per_student is not None else [])
              if c not in ("period_id", "student_id")]
     return rows.select(
-        "enrollment_id", "student_id", "period_id", slot.cast("int").alias("slot"),
-        F.when(slot == 0, F.lit("I")).otherwise(F.lit("M")).alias("kind"),
-        F.concat(fee_slot_label(slot), F.lit(" "), F.col("code")).alias("label"),
+        "enrollment_id", "student_id", "period_id", month.cast("int").alias("slot"),
+        F.when(month == 0, F.lit("I")).otherwise(F.lit("M")).alias("kind"),
+        F.concat(fee_slot_label(month), F.lit(" "), F.col("code")).alias("label"),
         amount.cast("decimal(16,2)").alias("amount"),
         *extra,
     ).transform(lambda df: where_equal(df, slot=slot))

@@ -206,6 +206,7 @@ def merge_payments(school: School) -> WriteOutcome:
         "request_id", "received_at", "user_id", "parsed",
         _action().alias("action"),
         long_field("CORRELATIVO_DE_PAGO").alias("receipt_no"),
+        (field("CORRELATIVO_DE_PAGO").isNotNull() & long_field("CORRELATIVO_DE_PAGO").isNull()).alias("__misnumbered"),
         long_field("ID_PERIODO_ESCOLAR").alias("period_id"),
         long_field("ID_ALUMNO").alias("student_id"),
         field("TIPO_PAGO").alias("kind"),
@@ -222,6 +223,7 @@ def merge_payments(school: School) -> WriteOutcome:
         (F.col("parsed"), "body does not parse"),
         (F.col("action").isin(*ACTIONS), "unknown action"),
         (F.col("period_id").isNotNull(), "missing school year"),
+        (~F.col("__misnumbered"), "receipt number is not a whole number"),
         (~writes | F.coalesce(F.col("__enrolled"), F.lit(False)), "student not enrolled that year"),
         (~writes | F.col("kind").isin(*FEE_KINDS), "payment type is not I or M"),
         (~writes | F.col("month").between(0, 10), "month is not 0 to 10"),
@@ -283,10 +285,17 @@ def merge_enrollments(school: School) -> WriteOutcome:
         (~writes | F.col("__class"), "unknown class"),
     ))
     valid, invalid = _split(decided)
-    table = school.enrollments.select("period_id", "student_id", "class_id", "created_by")
-    row = [F.col("period_id"), F.col("student_id"), F.col("class_id"), F.col("created_by")]
-    outcome = merge_in_order(table, valid.drop("reason"), ["period_id", "student_id"], ORDER, row,
-                             bucket=_run())
+    table = school.enrollments
+    keys = ["period_id", "student_id"]
+    # An enrollment keeps its id and its date through changes. A new one gets an id above all others.
+    stored = named_by(table, valid, keys).groupBy(*keys).agg(
+        F.min("enrollment_id").alias("__id"), F.min("created_at").alias("__created"))
+    top = table.agg(F.coalesce(F.max("enrollment_id"), F.lit(0)).alias("__top"))  # one row
+    valid = valid.join(stored, keys, "left").crossJoin(F.broadcast(top))
+    row = [F.coalesce("__id", F.col("__top") + F.col("request_id")).alias("enrollment_id"), F.col("period_id"),
+           F.col("class_id"), F.col("student_id"), F.col("created_by"),
+           F.coalesce("__created", "received_at").alias("created_at")]
+    outcome = merge_in_order(table, valid.drop("reason"), keys, ORDER, row, bucket=_run())
     return WriteOutcome(outcome.table, _rejects(invalid, outcome.decisions))
 
 
@@ -301,8 +310,8 @@ def merge_timetable(school: School) -> WriteOutcome:
         long_field("ID_PERIODO_ESCOLAR").alias("period_id"),
         long_field("ID_GRADO").alias("class_id"),
         long_field("ID_MATERIA").alias("subject_id"),
-        long_field("DIA_DE_LA_SEMANA").cast("int").alias("weekday"),
-        long_field("CODIGO_HORARIO").cast("int").alias("slot"),
+        long_field("DIA_DE_LA_SEMANA").try_cast("int").alias("weekday"),
+        long_field("CODIGO_HORARIO").try_cast("int").alias("slot"),
         field("ES_RECREO").alias("is_break"),
         long_field("ID_PERSONA_INGRESO").alias("created_by"),
     )
@@ -325,15 +334,16 @@ def merge_timetable(school: School) -> WriteOutcome:
         (~lesson | F.col("__subject"), "unknown subject"),
     ))
     valid, invalid = _split(decided)
-    table = timetable.select("period_id", "class_id", "weekday", "slot", "start_time", "end_time", "subject_id",
-                             "is_break", "created_by")
+    keys = ["period_id", "class_id", "weekday", "slot"]
+    valid = valid.join(named_by(timetable, valid, keys).select(*keys, F.col("created_at").alias("__created")),
+                       keys, "left")
     row = [
         F.col("period_id"), F.col("class_id"), F.col("weekday"), F.col("slot"),
         F.col("__t.start_time").alias("start_time"), F.col("__t.end_time").alias("end_time"),
         F.when(lesson, F.col("subject_id")).alias("subject_id"), F.col("is_break"), F.col("created_by"),
+        F.coalesce("__created", "received_at").alias("created_at"),
     ]
-    outcome = merge_in_order(table, valid.drop("reason"), ["period_id", "class_id", "weekday", "slot"], ORDER, row,
-                             bucket=_run())
+    outcome = merge_in_order(timetable, valid.drop("reason"), keys, ORDER, row, bucket=_run())
     return WriteOutcome(outcome.table, _rejects(invalid, outcome.decisions))
 
 
@@ -368,6 +378,7 @@ def merge_events(school: School) -> WriteOutcome:
     decided = cand.withColumn("reason", _reason(
         (F.col("parsed"), "body does not parse"),
         (F.col("action").isin(*ACTIONS), "unknown action"),
+        (F.col("name").isNotNull(), "missing name"),
         (~writes | F.col("event_date").isNotNull(), "date is not yyyy-MM-dd"),
         (~writes | F.col("event_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"), "time is not HH:mm:ss"),
         (~writes | F.col("classes_suspended").isin("Y", "N"), "classes-suspended flag is not Y or N"),
@@ -411,12 +422,10 @@ def update_profiles(school: School) -> WriteOutcome:
         valid.select("person_id", "given_names", "surnames", "email", "phone", "received_at", "request_id"),
         ["person_id"], ["received_at", "request_id"],
     ).select("person_id", F.struct("given_names", "surnames", "email", "phone", "received_at").alias("__new"))
-    people = school.people.select("person_id", "given_names", "surnames", "email", "phone", "updated_at")
+    people = school.people
     changed = F.col("__new").isNotNull()
+    new = {c: F.col(f"__new.{c}") for c in ("given_names", "surnames", "email", "phone")}
+    new["updated_at"] = F.col("__new.received_at")
     table = people.join(latest, "person_id", "left").select(
-        "person_id",
-        *[F.when(changed, F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c)
-          for c in ("given_names", "surnames", "email", "phone")],
-        F.when(changed, F.col("__new.received_at")).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
+        *[F.when(changed, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in people.columns])
     return WriteOutcome(table, rejects.select("request_id", "reason"))

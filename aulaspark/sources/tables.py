@@ -217,3 +217,13 @@ class School:
     def distinct_logins(self) -> DataFrame:
         """Logins with redelivered copies removed; copies share login_id and every other field."""
         return self.logins.dropDuplicates(["login_id"])
+
+
+def stream_path(source: str) -> str:
+    """The path to stream a Parquet table from, whether ``source`` is one file or a folder that files arrive in.
+
+    Spark takes a plain path for a folder of partitions, which a single file is not, but reads whatever a pattern
+    matches. This pattern matches ``source`` alone.
+    """
+    source = source.rstrip("/")
+    return f"{source[:-1]}[{source[-1]}]"

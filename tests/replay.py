@@ -185,7 +185,7 @@ def merge_payments(folder: str) -> dict:
         a = b["ACCION"]
         p, key_no = as_int(b.get("ID_PERIODO_ESCOLAR")), as_int(b.get("CORRELATIVO_DE_PAGO"))
         s, month, amount = as_int(b.get("ID_ALUMNO")), as_int(b.get("MES_DE_PAGO")), as_dec(b.get("MONTO_PAGADO"))
-        if p is None:
+        if p is None or key_no is None and b.get("CORRELATIVO_DE_PAGO") is not None:
             continue
         if a in ("I", "U") and not ((p, s) in enrolled and b.get("TIPO_PAGO") in ("I", "M") and month is not None
                                     and 0 <= month <= 10 and amount_ok(amount, Decimal(0), Decimal("99999999.99"), False)):

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
+from datetime import date
 
 import pandas as pd
 import pytest
 
+from aulaspark import jobs
 from aulaspark.plans import directory
 from aulaspark.sources.tables import School
 from aulaspark.streaming import feed, logins
@@ -33,15 +36,15 @@ def _rows(df: pd.DataFrame) -> set:
 def test_append_logins_exactly_once(spark, folder):
     run = tempfile.mkdtemp(prefix="append-logins-")
     table = os.path.join(run, "logins.parquet")
-    first = logins.run_append_logins(spark, folder, "logins.parquet", table, os.path.join(run, "progress"))
+    first = logins.run_append_logins(spark, os.path.join(folder, "logins.parquet"), table, os.path.join(run, "progress"))
     want = _expected_logins(folder)
     got = first.toPandas()
     assert len(got) == len(want) == got.login_id.nunique()
     assert _rows(got[logins.LOGIN_COLUMNS]) == _rows(want[logins.LOGIN_COLUMNS])
     # A rerun with the same progress, and a restart that lost its progress, add nothing.
-    again = logins.run_append_logins(spark, folder, "logins.parquet", table, os.path.join(run, "progress"))
+    again = logins.run_append_logins(spark, os.path.join(folder, "logins.parquet"), table, os.path.join(run, "progress"))
     assert again.count() == len(want)
-    lost = logins.run_append_logins(spark, folder, "logins.parquet", table, os.path.join(run, "progress-2"))
+    lost = logins.run_append_logins(spark, os.path.join(folder, "logins.parquet"), table, os.path.join(run, "progress-2"))
     assert lost.count() == len(want)
 
 
@@ -49,7 +52,7 @@ def test_login_counts_stream(spark, folder):
     run = tempfile.mkdtemp(prefix="login-counts-")
     people = School(spark, folder).people
     got = logins.run_login_counts(
-        spark, folder, "logins.parquet", people, os.path.join(run, "logins.parquet"), os.path.join(run, "counts"),
+        spark, os.path.join(folder, "logins.parquet"), people, os.path.join(run, "logins.parquet"), os.path.join(run, "counts"),
         os.path.join(run, "progress"),
     ).toPandas()
     lg = pd.read_parquet(os.path.join(folder, "logins.parquet")).drop_duplicates("login_id")
@@ -116,7 +119,7 @@ def _classify(route, body):
 
 def test_ingest_api_requests(spark, folder):
     run = tempfile.mkdtemp(prefix="ingest-")
-    args = (spark, folder, "api_requests.parquet", os.path.join(run, "out"), os.path.join(run, "progress"))
+    args = (spark, os.path.join(folder, "api_requests.parquet"), os.path.join(run, "out"), os.path.join(run, "progress"))
     got = feed.run_ingest(*args).toPandas()
     raw = pd.read_parquet(os.path.join(folder, "api_requests.parquet")).drop_duplicates("request_id")
     want = {int(r.request_id): _classify(r.route, r.body) for r in raw.itertuples(index=False)}
@@ -124,3 +127,23 @@ def test_ingest_api_requests(spark, folder):
                                 None if pd.isna(r.items) else int(r.items)) for r in got.itertuples(index=False)}
     assert have == want
     assert feed.run_ingest(*args).count() == len(want)
+
+
+@pytest.mark.parametrize("job", [jobs.append_logins, jobs.login_counts_stream, jobs.ingest_api_requests])
+def test_table_stored_as_folder_and_restart(spark, data_root, job):
+    """A table of several part files gives the same rows as one file, and a second run with the same output adds none."""
+    whole, parts = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="parts-")
+    for name in ("logins", "api_requests", "people"):
+        table = spark.read.parquet(os.path.join(whole, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(parts, f"{name}.parquet"))
+    out = tempfile.mkdtemp(prefix="stream-")
+    want = sorted(map(str, job(spark, whole).collect()))
+    assert want and sorted(map(str, job(spark, parts, out).collect())) == want
+    assert sorted(map(str, job(spark, parts, out).collect())) == want
+
+
+def test_lookup_reads_only_the_days_of_the_batch(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="days-"), "logins.parquet")
+    spark.createDataFrame([], logins.LOGIN_TABLE_SCHEMA).write.partitionBy("day").parquet(path)
+    table = logins.of_days(spark.read.schema(logins.LOGIN_TABLE_SCHEMA).parquet(path), [date(2026, 5, 4)])
+    assert re.search(r"PartitionFilters: \[[^\]]*day", table._jdf.queryExecution().toString())
