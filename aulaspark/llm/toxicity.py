@@ -29,7 +29,7 @@ NEIGHBOURS = 15
 BLOCK = 512
 STEMS = range(4, 9)
 LEAST_ODDS = 1.5
-LEAST_SURPRISE = 3.0
+LEAST_SURPRISE = 2.75
 _WORD = re.compile(r"\w+")
 
 
