@@ -144,6 +144,9 @@ def test_table_stored_as_folder_and_restart(spark, data_root, job):
 
 def test_lookup_reads_only_the_days_of_the_batch(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="days-"), "logins.parquet")
-    spark.createDataFrame([], logins.LOGIN_TABLE_SCHEMA).write.partitionBy("day").parquet(path)
+    days = spark.createDataFrame([(date(2026, 5, d),) for d in (3, 4)], "day date")
+    empty = spark.createDataFrame([], logins.LOGIN_TABLE_SCHEMA)
+    empty.unionByName(days, allowMissingColumns=True).write.partitionBy("day").parquet(path)
     table = logins.of_days(spark.read.schema(logins.LOGIN_TABLE_SCHEMA).parquet(path), [date(2026, 5, 4)])
+    assert table.count() == 1
     assert re.search(r"PartitionFilters: \[[^\]]*day", table._jdf.queryExecution().toString())
