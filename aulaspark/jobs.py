@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aulaspark.plans import (
-    academics, catalog, directory, enrollment, events, periods, report_cards, timetable, tuition, writes,
+    academics, catalog, catalog_changes, directory, enrollment, events, periods, report_cards, timetable, tuition, writes,
 )
 from aulaspark.session import run_folder
 from aulaspark.sources.snapshots import write_quarantine, write_snapshot
@@ -328,6 +329,16 @@ def update_profiles(spark: SparkSession, folder: str) -> DataFrame:
                     ["person_id", "given_names", "surnames", "email", "phone", "updated_at"])
 
 
+def merge_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the received subject changes in order; writes the new subject catalogue and the quarantine."""
+    school = School(spark, folder)
+    changes = school.table("subject_changes").dropDuplicates(["seq"])
+    outcome = catalog_changes.merge_subjects(school, changes)
+    rejects = outcome.decisions.where(~F.col("accepted")).select("seq", "code", "reason")
+    return _publish(spark, "merge_subjects", "subjects", writes.WriteOutcome(outcome.table, rejects),
+                    outcome.table.columns)
+
+
 def event_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every school event, with date and time as text."""
     school = School(spark, folder)

@@ -99,6 +99,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("login_id", LONG), ("person_id", LONG), ("device", STR), ("ip", STR), ("place", STR),
         ("latitude", T.DecimalType(9, 6)), ("longitude", T.DecimalType(9, 6)), ("logged_at", TS),
     ),
+    "subject_changes": _struct(
+        ("seq", LONG), ("action", STR), ("code", STR), ("name", STR), ("color", STR), ("white_text", STR),
+        ("status", STR), ("changed_by", LONG), ("changed_at", TS),
+    ),
     "api_requests": _struct(
         ("request_id", LONG), ("received_at", TS), ("route", STR), ("user_id", LONG), ("body", STR),
     ),

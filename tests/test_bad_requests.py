@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 
 from aulaspark import jobs
-from aulaspark.plans import academics, directory, tuition, writes
+from aulaspark.plans import academics, catalog_changes, directory, tuition, writes
 from aulaspark.sources.requests import is_json_object
 from aulaspark.sources.tables import SCHEMAS, School
 
@@ -67,3 +67,17 @@ def test_fee_schedule_of_one_slot(spark, sf0001):
 def test_jobs_return_their_contracted_columns(spark, sf0001):
     assert jobs.merge_enrollments(spark, os.path.join(sf0001)).columns == [
         "period_id", "student_id", "class_id", "created_by"]
+
+
+def test_subject_changes_end_in_the_catalogue_or_the_quarantine(spark, sf0001):
+    school = School(spark, sf0001)
+    changes = school.table("subject_changes").dropDuplicates(["seq"])
+    outcome = catalog_changes.merge_subjects(school, changes)
+    decisions = outcome.decisions.select("seq", "accepted", "reason").collect()
+    assert sorted(r["seq"] for r in decisions) == sorted(r["seq"] for r in changes.select("seq").collect())
+    assert all(r["accepted"] == (r["reason"] is None) for r in decisions)
+    merged = jobs.merge_subjects(spark, sf0001)
+    assert merged.select("subject_id").distinct().count() == merged.count() > school.subjects.count()
+    before = {r["code"]: (r["created_by"], r["created_at"]) for r in school.subjects.collect()}
+    kept = [r for r in merged.where("subject_id <= 16").collect() if r["code"] in before]
+    assert kept and all((r["created_by"], r["created_at"]) == before[r["code"]] for r in kept)
