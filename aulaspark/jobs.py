@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulaspark.plans import (
-    academics, catalog, catalog_changes, directory, enrollment, events, periods, report_cards, timetable, tuition, writes,
+    academics, audits, catalog, catalog_changes, directory, enrollment, events, periods, progress, report_cards, timetable,
+    tuition, writes,
 )
 from aulaspark.session import run_folder
 from aulaspark.sources.snapshots import write_quarantine, write_snapshot
@@ -398,3 +399,48 @@ def subject_averages(spark: SparkSession, folder: str) -> DataFrame:
 def debt_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per current class: students with a known balance, how many owe, total debt and net balance."""
     return tuition.debt_by_class(School(spark, folder))
+
+
+def account_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Fees as they fall due and payments as they come in, per enrollment, with the running balance."""
+    return tuition.account_statement(School(spark, folder))
+
+
+def account_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, when and from how many devices each person signed in, and who never did."""
+    return audits.account_usage(School(spark, folder))
+
+
+def final_mark_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Final marks of the latest school year expected from its first two terms, and who is at risk."""
+    return progress.final_mark_forecast(School(spark, folder))
+
+
+def grading_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores still missing per class subject and term, with the teacher to remind."""
+    return progress.grading_progress(School(spark, folder))
+
+
+def receipt_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps and repeats in receipt numbers and receipts of students not enrolled, per school year."""
+    return audits.receipt_audit(School(spark, folder))
+
+
+def record_creators(spark: SparkSession, folder: str) -> DataFrame:
+    """Who entered each school year, subject, class and person, and when."""
+    return audits.record_creators(School(spark, folder))
+
+
+def teacher_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    """Each teacher's week: the class and subject of every weekday and slot."""
+    return timetable.teacher_timetable(School(spark, folder))
+
+
+def term_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Each student's total and place in class per term; equal totals share a place."""
+    return progress.term_ranking(School(spark, folder))
+
+
+def timetable_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Double-booked teachers, lessons nobody is assigned to and subjects without lessons."""
+    return timetable.timetable_check(School(spark, folder))

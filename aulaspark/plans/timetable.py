@@ -95,3 +95,58 @@ def teacher_load(school: School, teacher_id: int | None = None, period_id: int |
         per_class, ["teacher_id", "period_id"], ["level", "class_code", "class_id"],
         ["class_id", "class_code", "class_name", "level", "subjects"], "classes",
     )
+
+
+def lessons(school: School) -> DataFrame:
+    """Timetable cells that hold a lesson; a break is none, even when its row carries a subject."""
+    return school.timetable.where(F.col("is_break") == "N").dropDuplicates(
+        ["period_id", "class_id", "weekday", "slot"])
+
+
+def teacher_timetable(school: School, teacher_id: int | None = None, period_id: int | None = None) -> DataFrame:
+    """Each teacher's week (or that of one teacher or year): the class and subject of every weekday and slot.
+
+    A teacher with several classes at the same time has a row for each. Lessons without a teacher are left out.
+    """
+    assigned = where_equal(school.class_subjects, teacher_id=teacher_id, period_id=period_id).where(
+        F.col("teacher_id").isNotNull()).select("period_id", "class_id", "subject_id", "teacher_id").distinct()
+    classes = school.classes.select("class_id", F.col("code").alias("class_code"), F.col("name").alias("class_name"))
+    subjects = F.broadcast(school.subjects.select(  # fixed, small catalogue
+        "subject_id", F.col("name").alias("subject_name")))
+    return (
+        lessons(school).join(assigned, ["period_id", "class_id", "subject_id"])
+        .join(classes, "class_id", "left")
+        .join(subjects, "subject_id", "left")
+        .select("teacher_id", "period_id", "weekday", "slot", "start_time", "end_time", "class_id", "class_code",
+                "class_name", "subject_id", "subject_name")
+    )
+
+
+def timetable_check(school: School) -> DataFrame:
+    """Problems to solve before timetables are published, one per row.
+
+    ``double_booked``: a lesson whose teacher has another class at the same time. ``not_assigned``: a lesson without a
+    subject, or whose subject the class does not have that year. ``no_teacher``: a lesson whose subject has no teacher
+    yet. ``no_lesson``: a subject of a class that has a timetable, but no lesson in it.
+    """
+    subject, cell = ["period_id", "class_id", "subject_id"], ["teacher_id", "period_id", "weekday", "slot"]
+    assigned = school.class_subjects.select(*subject, "teacher_id").distinct().withColumn("assigned", F.lit(True))
+    taught = lessons(school).select(*subject, "weekday", "slot").join(assigned, subject, "left")
+    clashes = taught.where(F.col("teacher_id").isNotNull()).groupBy(*cell).agg(
+        (F.min("class_id") < F.max("class_id")).alias("clash")).where("clash")
+    problem = (
+        F.when(F.col("assigned").isNull(), F.lit("not_assigned"))
+        .when(F.col("teacher_id").isNull(), F.lit("no_teacher"))
+        .when(F.col("clash"), F.lit("double_booked"))
+    )
+    columns = ["problem", *subject, "teacher_id", "weekday", "slot"]
+    in_lessons = taught.join(clashes, cell, "left").withColumn("problem", problem).where(
+        F.col("problem").isNotNull()).select(*columns)
+    idle = (
+        school.class_subjects.select(*subject, "teacher_id")
+        .join(school.timetable.select("period_id", "class_id").distinct(), ["period_id", "class_id"], "left_semi")
+        .join(lessons(school).select(*subject), subject, "left_anti")
+    )
+    nowhere = F.lit(None).cast("int")
+    return in_lessons.unionByName(idle.select(
+        F.lit("no_lesson").alias("problem"), *subject, "teacher_id", nowhere.alias("weekday"), nowhere.alias("slot")))

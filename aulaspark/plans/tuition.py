@@ -7,7 +7,7 @@ redelivered copies; every job here reads them de-duplicated on (period_id, recei
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulaspark.functions.dates import Moment, day
@@ -176,12 +176,9 @@ def months_due(start_date: Column, cutoff: Column, waived_before: Column) -> Col
     return total
 
 
-def enrollment_dues(school: School, cutoff: Column | None = None, extra: DataFrame | None = None) -> DataFrame:
-    """Enrollments with ``due``: the enrollment fee plus each monthly fee due before the cutoff date.
-
-    ``cutoff`` is a date column evaluated per row; ``extra`` is joined on period_id first (the terms, when one
-    cutoff per term is wanted). In the student's entry year, months before the entry month are not due. Late fees
-    never count. Enrollments without a price row keep a null ``due``.
+def _enrollment_fees(school: School) -> DataFrame:
+    """Enrollments with their class's fees (null without a price row), the start of the year and, in the student's
+    entry year, the month before which no monthly fee is due (``waived_before``).
 
     The entry month is looked up by (entry year, student), the same key the payments are summed on, so the
     enrollments are shuffled once for both lookups.
@@ -193,12 +190,22 @@ def enrollment_dues(school: School, cutoff: Column | None = None, extra: DataFra
     prices = school.prices.dropDuplicates(["period_id", "class_id"]).select(
         "period_id", "class_id", "monthly_fee", "enrollment_fee"
     )
-    rows = (
+    return (
         school.enrollments.select("enrollment_id", "student_id", "period_id", "class_id")
         .join(prices, ["period_id", "class_id"], "left")
         .join(periods, "period_id", "left")
         .join(entry, ["period_id", "student_id"], "left")
     )
+
+
+def enrollment_dues(school: School, cutoff: Column | None = None, extra: DataFrame | None = None) -> DataFrame:
+    """Enrollments with ``due``: the enrollment fee plus each monthly fee due before the cutoff date.
+
+    ``cutoff`` is a date column evaluated per row; ``extra`` is joined on period_id first (the terms, when one
+    cutoff per term is wanted). In the student's entry year, months before the entry month are not due. Late fees
+    never count. Enrollments without a price row keep a null ``due``.
+    """
+    rows = _enrollment_fees(school)
     if extra is not None:
         rows = rows.join(extra, "period_id")
     months = months_due(F.col("start_date"), cutoff, F.col("waived_before"))
@@ -350,3 +357,32 @@ def debt_by_class(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
         F.coalesce(F.sum(F.when(b < 0, b)), F.lit(0)).cast(BALANCE).alias("debt"),
         F.sum(b).cast(BALANCE).alias("net"),
     )
+
+
+def account_statement(school: School, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+    """Every enrollment's fees as they fall due and payments as they come in, numbered by date, with the running
+    balance (negative is debt).
+
+    On one day fees come before payments. Late fees never count, so the last balance is that of ``student_balance``.
+    Enrollments without a price row have no statement. The window runs over one student's year: eleven fees at most
+    and that student's receipts.
+    """
+    enrollments = _enrollment_fees(school).where(F.col("enrollment_fee").isNotNull())
+    slot, start = F.col("slot"), F.col("start_date")
+    due = due_date(start, F.greatest(slot, F.lit(1)))
+    counts = (slot == 0) | ((due < day(as_of)) & F.coalesce(slot >= F.col("waived_before"), F.lit(True)))
+    fees = enrollments.select("*", F.explode(F.sequence(F.lit(0), F.lit(MONTHLY_SLOTS[-1]))).alias("slot")).where(
+        counts).select(
+        "enrollment_id", F.when(slot == 0, start).otherwise(due).alias("entry_date"), "slot",
+        F.lit(None).cast("bigint").alias("receipt_no"),
+        (-F.when(slot == 0, F.col("enrollment_fee")).otherwise(F.col("monthly_fee"))).cast(BALANCE).alias("amount"))
+    payments = school.distinct_payments.where(F.col("paid_on") <= day(as_of)).select(
+        "period_id", "student_id", "receipt_no", "paid_on", "amount")
+    paid = enrollments.select("enrollment_id", "period_id", "student_id").join(
+        payments, ["period_id", "student_id"]).select(
+        "enrollment_id", F.col("paid_on").alias("entry_date"), F.lit(None).cast("int").alias("slot"), "receipt_no",
+        F.col("amount").cast(BALANCE).alias("amount"))
+    in_order = Window.partitionBy("enrollment_id").orderBy("entry_date", F.col("slot").asc_nulls_last(), "receipt_no")
+    return fees.unionByName(paid).select(
+        "enrollment_id", F.row_number().over(in_order).alias("entry_no"), "entry_date", "slot", "receipt_no", "amount",
+        F.sum("amount").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast(BALANCE).alias("balance"))

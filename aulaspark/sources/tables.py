@@ -103,6 +103,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", LONG), ("action", STR), ("code", STR), ("name", STR), ("color", STR), ("white_text", STR),
         ("status", STR), ("changed_by", LONG), ("changed_at", TS),
     ),
+    "cash_receipts": _struct(
+        ("line_id", LONG), ("period_id", LONG), ("receipt_no", LONG), ("student_id", LONG),
+        ("amount", T.DecimalType(10, 2)), ("paid_on", DATE),
+    ),
     "api_requests": _struct(
         ("request_id", LONG), ("received_at", TS), ("route", STR), ("user_id", LONG), ("body", STR),
     ),
@@ -185,6 +189,10 @@ class School:
     def logins(self) -> DataFrame:
         return self.table("logins")
 
+    @property
+    def cash_receipts(self) -> DataFrame:
+        return self.table("cash_receipts")
+
     @property
     def api_requests(self) -> DataFrame:
         return self.table("api_requests")
