@@ -18,7 +18,8 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-MAX_STATES = 150_000
+MAX_STATES = 50_000
+MAX_PAIRS = 500_000
 MAX_PIECES = 300_000
 ROWS = 256
 NEVER = 1 << 62
@@ -114,7 +116,7 @@ class Transducer:
                 and rank < until and rank <= ends and max(born, appears) < min(until, ends)
                 for left, born, until in self.edge(before, 1) for right, appears, ends in self.edge(token, 0)
             )
-            if len(self.adjacent) < MAX_STATES:
+            if len(self.adjacent) < MAX_PAIRS:
                 self.adjacent[key] = fit
         return fit
 
@@ -150,21 +152,45 @@ class Transducer:
         key = (last[certain], data[certain:])
         emitted = self.tokens_between(last, 0, certain) if certain else ()
         if (then := self.states.get(key)) is None:
-            then = State(key[1], last[certain:], [i - certain for i in starts])
-            if len(self.states) >= MAX_STATES:
-                return then, emitted
-            self.states[key] = then
+            then = self.states[key] = State(key[1], last[certain:], [i - certain for i in starts])
         state.following[byte] = out = (then, emitted)
         return out
 
+    def follow(self, state: State, more: bytes) -> tuple[int, ...]:
+        """The tokens from ``state`` to the end of a piece, without new states.
+
+        Rare pieces go this way once the limit of states is reached. It follows the open starts as ``step`` does, but
+        leaves the choice of certain tokens to the end.
+        """
+        data, last, starts = state.open + more, [*state.last], state.starts
+        ranks, beginnings, fits = self.ranks, self.beginnings, self.fits
+        for end in range(len(state.open) + 1, len(data) + 1):
+            token, still = None, []
+            for start in starts:
+                part = data[start:end]
+                if token is None and (rank := ranks.get(part)) is not None and fits(last[start], rank):
+                    token = rank
+                if part in beginnings:
+                    still.append(start)
+            if token is None:
+                raise ValueError(f"the vocabulary cannot encode the bytes {data!r}")
+            last.append(token)
+            still.append(end)
+            starts = still
+        return self.tokens_between(last, 0, len(data))
+
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """Token ids of one piece. A piece that is a token itself stays whole."""
         data = piece.encode()
         if (whole := self.ranks.get(data)) is not None:
             return (whole,)
         state, out = self.start, []
-        for byte in data:
-            state, emitted = state.following.get(byte) or self.step(state, byte)
+        for at, byte in enumerate(data):
+            if (known := state.following.get(byte)) is None:
+                if len(self.states) >= MAX_STATES:
+                    return (*out, *self.follow(state, data[at:]))
+                known = self.step(state, byte)
+            state, emitted = known
             if emitted:
                 out.extend(emitted)
         if state.rest is None:
@@ -174,14 +200,12 @@ class Transducer:
     def encode(self, text: str) -> array:
         """Token ids of a whole text."""
         cut = (SPLIT_ASCII if text.isascii() else SPLIT).findall(text)
-        known, own = self.pieces, {}
-        for piece in set(cut):
-            if (ids := known.get(piece)) is None:
-                ids = self.encode_piece(piece)
-                if len(known) < MAX_PIECES:
-                    known[piece] = ids
-            own[piece] = ids
-        return array("I", chain.from_iterable(map(own.__getitem__, cut)))
+        ids = list(map(self.pieces.get, cut))
+        if None in ids:
+            own = {piece: self.encode_piece(piece) for piece, found in zip(cut, ids) if found is None}
+            self.pieces.update(islice(own.items(), MAX_PIECES - len(self.pieces)))
+            ids = [own[piece] if found is None else found for piece, found in zip(cut, ids)]
+        return array("I", chain.from_iterable(ids))
 
     def decode(self, ids: Iterable[int], chunk: int = 4096) -> Iterator[str]:
         """The text of ``ids`` in parts. Characters that tokens cut are joined by an incremental UTF-8 decoder."""
@@ -191,6 +215,12 @@ class Transducer:
         yield decoder.decode(b"", final=True)
 
 
+@lru_cache(maxsize=1)
+def worker_transducer(ranks_file: bytes) -> Transducer:
+    """The transducer of this Python worker. Spark gives a worker many tasks; what one finds serves the next."""
+    return Transducer(read_ranks(ranks_file))
+
+
 def little_endian(ids: array) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -211,7 +241,7 @@ def encode_documents(documents: DataFrame, ranks_file: str, keep_ids: bool = Tru
     schema = T.StructType([*kept.schema.fields, *(T.StructField(n, T.DataType.fromDDL(kinds[n])) for n in added)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(read_ranks(shared.value))
+        transducer = worker_transducer(shared.value)
         gc.set_threshold(1_000_000)  # the states stay: looking through them again and again finds nothing to free
         for batch in batches:
             for at in range(0, len(batch), ROWS):  # few rows at a time: their ids take as much memory as their texts

@@ -179,6 +179,24 @@ def ranks() -> str:
     return os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
 
 
+@pytest.mark.parametrize("limit", [0, 300])
+def test_tokens_beyond_the_limits(ranks, monkeypatch, limit):
+    """Pieces that come after the kept states, pairs and pieces are full get the same tokens."""
+    tiktoken = pytest.importorskip("tiktoken")
+    for name in ("MAX_STATES", "MAX_PAIRS", "MAX_PIECES"):
+        monkeypatch.setattr(bpe, name, limit)
+    with open(ranks, "rb") as f:
+        known = bpe.read_ranks(f.read())
+    encoding = tiktoken.Encoding("own", pat_str=r"\s+|\S+", mergeable_ranks=known, special_tokens={})
+    rnd, own = random.Random(3), bpe.Transducer(known)
+    for _ in range(3000):
+        piece = "".join(rnd.choice("aeinorstuhl.é中1") for _ in range(rnd.randint(1, 60)))
+        assert list(own.encode_piece(piece)) == encoding.encode_ordinary(piece)
+        text = f"{piece} {piece}"
+        assert "".join(own.decode(own.encode(text))) == text
+    assert len(own.states) <= limit + 1 and len(own.pieces) <= limit
+
+
 def test_tokens(spark, texts, ranks):
     tiktoken = pytest.importorskip("tiktoken")
     with open(ranks, "rb") as f:
