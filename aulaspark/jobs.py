@@ -1,7 +1,8 @@
 """Every report and job as a function of (spark, folder of tables), for schedulers and command lines.
 
-Each function reads the school's tables from ``folder`` (one ``<table>.parquet`` per table) with default
-parameters and returns the result as a DataFrame. Reports stay lazy, except that numbered lists run one checkpoint
+Each function reads the school's tables from ``folder`` (one ``<table>.parquet`` per table) and returns the result as
+a DataFrame. ``options`` are the report's own parameters, such as ``period_id``, ``as_of`` or ``term``, described in
+``aulaspark.plans``; without them it covers everything. Reports stay lazy, except that numbered lists run one checkpoint
 job when called; jobs that write (results, snapshots, documents, streams) write into a new run folder under
 ``spark.checkpoint.dir`` when called and return the written table.
 """
@@ -23,239 +24,249 @@ from aulaspark.sources.tables import School, table_path
 from aulaspark.streaming import feed, logins
 
 
-def started_periods(spark: SparkSession, folder: str) -> DataFrame:
+def started_periods(spark: SparkSession, folder: str, **options) -> DataFrame:
     """School years whose first day (read as midnight) is not after ``as_of``, newest first."""
-    return periods.started_periods(School(spark, folder))
+    return periods.started_periods(School(spark, folder), **options)
 
 
-def periods_with_terms(spark: SparkSession, folder: str) -> DataFrame:
+def periods_with_terms(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every school year, newest first, with its terms sorted by number (an empty array when it has none)."""
-    return periods.periods_with_terms(School(spark, folder))
+    return periods.periods_with_terms(School(spark, folder), **options)
 
 
-def period_search(spark: SparkSession, folder: str) -> DataFrame:
+def period_search(spark: SparkSession, folder: str, **options) -> DataFrame:
     """School years whose description contains ``term`` (literal, case ignored), newest first."""
-    return periods.period_search(School(spark, folder))
+    return periods.period_search(School(spark, folder), **options)
 
 
-def started_terms(spark: SparkSession, folder: str) -> DataFrame:
+def started_terms(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Terms of every school year that have begun by ``as_of``, numbered per year from the newest."""
-    return periods.started_terms(School(spark, folder))
+    return periods.started_terms(School(spark, folder), **options)
 
 
-def previous_period(spark: SparkSession, folder: str) -> DataFrame:
+def previous_period(spark: SparkSession, folder: str, **options) -> DataFrame:
     """For each school year with an earlier one: the year that starts last before it (ties: highest id)."""
-    return periods.previous_period(School(spark, folder))
+    return periods.previous_period(School(spark, folder), **options)
 
 
-def weekly_timetable(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_timetable(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Per school year and class: weekdays 1 to 5 mapped to that day's lessons and breaks in slot order."""
-    return timetable.weekly_timetable(School(spark, folder))
+    return timetable.weekly_timetable(School(spark, folder), **options)
 
 
-def timetable_slot(spark: SparkSession, folder: str) -> DataFrame:
+def timetable_slot(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every cell (weekday 1 to 7, every slot in use) of every class's week: lesson, break or nothing."""
-    return timetable.timetable_slot(School(spark, folder))
+    return timetable.timetable_slot(School(spark, folder), **options)
 
 
-def class_subject_list(spark: SparkSession, folder: str) -> DataFrame:
+def class_subject_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every subject assignment with class, subject and teacher names, newest record first."""
-    return timetable.class_subject_list(School(spark, folder))
+    return timetable.class_subject_list(School(spark, folder), **options)
 
 
-def teacher_load(spark: SparkSession, folder: str) -> DataFrame:
+def teacher_load(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Per teacher and school year: their classes by level and code, each with the subjects they teach there."""
-    return timetable.teacher_load(School(spark, folder))
+    return timetable.teacher_load(School(spark, folder), **options)
 
 
-def subject_options(spark: SparkSession, folder: str) -> DataFrame:
+def subject_options(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every subject a class has been assigned in any year, with the latest such year."""
-    return catalog.subject_options(School(spark, folder))
+    return catalog.subject_options(School(spark, folder), **options)
 
 
-def class_list(spark: SparkSession, folder: str) -> DataFrame:
+def class_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """All classes with their program, numbered by level, then code."""
-    return catalog.class_list(School(spark, folder))
+    return catalog.class_list(School(spark, folder), **options)
 
 
-def class_search(spark: SparkSession, folder: str) -> DataFrame:
+def class_search(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Classes whose name, or program name, contains ``term`` (literal, case ignored)."""
-    return catalog.class_search(School(spark, folder))
+    return catalog.class_search(School(spark, folder), **options)
 
 
-def program_list(spark: SparkSession, folder: str) -> DataFrame:
+def program_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Study programs found on classes, named as on their lowest-numbered class, with the number of classes."""
-    return catalog.program_list(School(spark, folder))
+    return catalog.program_list(School(spark, folder), **options)
 
 
-def program_search(spark: SparkSession, folder: str) -> DataFrame:
+def program_search(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Programs whose name contains ``term`` (literal, case ignored)."""
-    return catalog.program_search(School(spark, folder))
+    return catalog.program_search(School(spark, folder), **options)
 
 
-def subject_list(spark: SparkSession, folder: str) -> DataFrame:
+def subject_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The subject catalogue, newest first."""
-    return catalog.subject_list(School(spark, folder))
+    return catalog.subject_list(School(spark, folder), **options)
 
 
-def subject_search(spark: SparkSession, folder: str) -> DataFrame:
+def subject_search(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Subjects whose name contains ``term`` (literal, case ignored; accents count)."""
-    return catalog.subject_search(School(spark, folder))
+    return catalog.subject_search(School(spark, folder), **options)
 
 
-def enrollment_list(spark: SparkSession, folder: str) -> DataFrame:
+def enrollment_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every enrollment with student, class and school year, newest record first."""
-    return enrollment.enrollment_list(School(spark, folder))
+    return enrollment.enrollment_list(School(spark, folder), **options)
 
 
-def enrollment_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def enrollment_candidates(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Active students to enroll in ``target_period_id``."""
-    return enrollment.enrollment_candidates(School(spark, folder))
+    return enrollment.enrollment_candidates(School(spark, folder), **options)
 
 
-def student_history(spark: SparkSession, folder: str) -> DataFrame:
+def student_history(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each student's school years labelled '<year code> <class name>', numbered from the newest."""
-    return enrollment.student_history(School(spark, folder))
+    return enrollment.student_history(School(spark, folder), **options)
 
 
-def people_list(spark: SparkSession, folder: str) -> DataFrame:
+def people_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Directory of all people with teacher and student fields and entry year, numbered by full name."""
-    return directory.people_list(School(spark, folder))
+    return directory.people_list(School(spark, folder), **options)
 
 
-def people_page(spark: SparkSession, folder: str) -> DataFrame:
+def people_page(spark: SparkSession, folder: str, **options) -> DataFrame:
     """One page of the directory with the total count and number of pages."""
-    return directory.people_page(School(spark, folder))
+    return directory.people_page(School(spark, folder), **options)
 
 
-def people_search(spark: SparkSession, folder: str) -> DataFrame:
+def people_search(spark: SparkSession, folder: str, **options) -> DataFrame:
     """People whose full name contains ``term`` (literal, case ignored)."""
-    return directory.people_search(School(spark, folder))
+    return directory.people_search(School(spark, folder), **options)
 
 
-def teacher_list(spark: SparkSession, folder: str) -> DataFrame:
+def teacher_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Active teachers (roles M and P) by name, with their count."""
-    return directory.teacher_list(School(spark, folder))
+    return directory.teacher_list(School(spark, folder), **options)
 
 
-def administrator_list(spark: SparkSession, folder: str) -> DataFrame:
+def administrator_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Administrators (roles G and P) by name, with their count."""
-    return directory.administrator_list(School(spark, folder))
+    return directory.administrator_list(School(spark, folder), **options)
 
 
-def headcount_by_role(spark: SparkSession, folder: str) -> DataFrame:
+def headcount_by_role(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Number of people per role code."""
-    return directory.headcount_by_role(School(spark, folder))
+    return directory.headcount_by_role(School(spark, folder), **options)
 
 
-def person_context(spark: SparkSession, folder: str) -> DataFrame:
+def person_context(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Sign-in context of every person (or of the one whose e-mail or user name is ``lookup``)."""
-    return directory.person_context(School(spark, folder))
+    return directory.person_context(School(spark, folder), **options)
 
 
-def login_history(spark: SparkSession, folder: str) -> DataFrame:
+def login_history(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Distinct sign-ins in [start, end] with the person's name, numbered from the newest."""
-    return directory.login_history(School(spark, folder))
+    return directory.login_history(School(spark, folder), **options)
 
 
-def daily_active_people_approx(spark: SparkSession, folder: str) -> DataFrame:
+def daily_active_people_approx(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Distinct logins (exact) and an estimate of distinct people (HLL sketch) per calendar day."""
-    return directory.daily_active_people_approx(School(spark, folder))
+    return directory.daily_active_people_approx(School(spark, folder), **options)
 
 
-def report_card(spark: SparkSession, folder: str) -> DataFrame:
+def report_card(spark: SparkSession, folder: str, **options) -> DataFrame:
     """One row per enrollment, subject of its class that year and term of the year, with the term's total."""
-    return academics.report_card(School(spark, folder))
+    return academics.report_card(School(spark, folder), **options)
 
 
-def score_sheet(spark: SparkSession, folder: str) -> DataFrame:
+def score_sheet(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every assessment's roster: the enrollments of its class and year, numbered by name, with score or 0."""
-    return academics.score_sheet(School(spark, folder))
+    return academics.score_sheet(School(spark, folder), **options)
 
 
-def assessment_plan(spark: SparkSession, folder: str) -> DataFrame:
+def assessment_plan(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every assessment of every grading plan, with the points its class subject's term adds up to."""
-    return academics.assessment_plan(School(spark, folder))
+    return academics.assessment_plan(School(spark, folder), **options)
 
 
-def final_marks(spark: SparkSession, folder: str) -> DataFrame:
+def final_marks(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Per enrollment and subject of its class: points over the year, terms, final mark and whether failed."""
-    return academics.final_marks(School(spark, folder))
+    return academics.final_marks(School(spark, folder), **options)
 
 
-def compute_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Computes every year's results and stores them partitioned by school year; returns the stored table."""
-    results = academics.compute_results(School(spark, folder))
+def compute_results(spark: SparkSession, folder: str, period_id: int | None = None, stored: str | None = None,
+                    **options) -> DataFrame:
+    """Computes the results of every year, or of ``period_id``, and stores them partitioned by school year; returns the
+    stored table.
+
+    With ``period_id``, the other years are taken over unchanged from ``stored``, the path of an earlier results table,
+    which itself stays as it is.
+    """
+    results = academics.compute_results(School(spark, folder), period_id=period_id, **options)
+    everything = results
+    if stored and period_id is not None:
+        earlier = spark.read.schema(results.schema).parquet(stored).where(F.col("period_id") != period_id)
+        everything = earlier.select(*results.columns).unionByName(results)
     path = os.path.join(run_folder(spark, "compute_results"), "results.parquet")
-    academics.write_results(results, path)
+    academics.write_results(everything, path)
     return spark.read.schema(results.schema).parquet(path).select(*results.columns)
 
 
-def results_summary(spark: SparkSession, folder: str) -> DataFrame:
+def results_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Passed, failed and retake counts per school year and class that has results."""
-    return academics.results_summary(School(spark, folder))
+    return academics.results_summary(School(spark, folder), **options)
 
 
-def results_list(spark: SparkSession, folder: str) -> DataFrame:
+def results_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every result with its student and class, numbered by level, class name, full name and enrollment."""
-    return academics.results_list(School(spark, folder))
+    return academics.results_list(School(spark, folder), **options)
 
 
-def price_list(spark: SparkSession, folder: str) -> DataFrame:
+def price_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every class in every school year with its fees (0.00 when unset) and whether its students paid."""
-    return tuition.price_list(School(spark, folder))
+    return tuition.price_list(School(spark, folder), **options)
 
 
-def fee_schedule(spark: SparkSession, folder: str) -> DataFrame:
+def fee_schedule(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Slots 0 to 10 of every enrollment with a price row, late fee added once a month's due day has passed."""
-    return tuition.fee_schedule(School(spark, folder))
+    return tuition.fee_schedule(School(spark, folder), **options)
 
 
-def unpaid_fees(spark: SparkSession, folder: str) -> DataFrame:
+def unpaid_fees(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Schedule slots that no payment of the same student, year and month has settled (any amount settles)."""
-    return tuition.unpaid_fees(School(spark, folder))
+    return tuition.unpaid_fees(School(spark, folder), **options)
 
 
-def payment_history(spark: SparkSession, folder: str) -> DataFrame:
+def payment_history(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every payment with type and month labels, numbered per student and year by month, then receipt."""
-    return tuition.payment_history(School(spark, folder))
+    return tuition.payment_history(School(spark, folder), **options)
 
 
-def student_balance(spark: SparkSession, folder: str) -> DataFrame:
+def student_balance(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Per enrollment: what fell due by ``cutoff`` (default the date of ``as_of``), what was paid by ``as_of``, and
     the balance, paid minus due (negative is debt). Null without a price row.
     """
-    return tuition.student_balance(School(spark, folder))
+    return tuition.student_balance(School(spark, folder), **options)
 
 
-def current_class(spark: SparkSession, folder: str) -> DataFrame:
+def current_class(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Per enrolled student: period and class of the enrollment whose school year starts last."""
-    return tuition.current_class(School(spark, folder))
+    return tuition.current_class(School(spark, folder), **options)
 
 
-def solvency_list(spark: SparkSession, folder: str) -> DataFrame:
+def solvency_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Students in their current class with a known balance, numbered by level, class code and student."""
-    return tuition.solvency_list(School(spark, folder))
+    return tuition.solvency_list(School(spark, folder), **options)
 
 
-def solvency_summary(spark: SparkSession, folder: str) -> DataFrame:
+def solvency_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Net balance, debt, credit and how many students owe or are in credit; all null with no students."""
-    return tuition.solvency_summary(School(spark, folder))
+    return tuition.solvency_summary(School(spark, folder), **options)
 
 
-def receipts(spark: SparkSession, folder: str) -> DataFrame:
+def receipts(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Printable receipt fields for every distinct payment whose student is enrolled that year."""
-    return tuition.receipts(School(spark, folder))
+    return tuition.receipts(School(spark, folder), **options)
 
 
-def collections_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def collections_by_month(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Receipts, paying students and amount per school year, payment type and month (null month grouped)."""
-    return tuition.collections_by_month(School(spark, folder))
+    return tuition.collections_by_month(School(spark, folder), **options)
 
 
-def report_card_gated(spark: SparkSession, folder: str) -> DataFrame:
+def report_card_gated(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Report cards as students see them: a term's total is hidden while the balance at the term's end is negative."""
-    return report_cards.report_card_gated(School(spark, folder))
+    return report_cards.report_card_gated(School(spark, folder), **options)
 
 
 def export_report_cards_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,56 +402,56 @@ def login_counts_stream(spark: SparkSession, folder: str, out: str | None = None
                                    os.path.join(out, "progress"))
 
 
-def subject_averages(spark: SparkSession, folder: str) -> DataFrame:
+def subject_averages(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Per school year, class and subject: students, average final mark and failures."""
-    return academics.subject_averages(School(spark, folder))
+    return academics.subject_averages(School(spark, folder), **options)
 
 
-def debt_by_class(spark: SparkSession, folder: str) -> DataFrame:
+def debt_by_class(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Per current class: students with a known balance, how many owe, total debt and net balance."""
-    return tuition.debt_by_class(School(spark, folder))
+    return tuition.debt_by_class(School(spark, folder), **options)
 
 
-def account_statement(spark: SparkSession, folder: str) -> DataFrame:
+def account_statement(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Fees as they fall due and payments as they come in, per enrollment, with the running balance."""
-    return tuition.account_statement(School(spark, folder))
+    return tuition.account_statement(School(spark, folder), **options)
 
 
-def account_usage(spark: SparkSession, folder: str) -> DataFrame:
+def account_usage(spark: SparkSession, folder: str, **options) -> DataFrame:
     """How often, when and from how many devices each person signed in, and who never did."""
-    return audits.account_usage(School(spark, folder))
+    return audits.account_usage(School(spark, folder), **options)
 
 
-def final_mark_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def final_mark_forecast(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Final marks of the latest school year expected from its first two terms, and who is at risk."""
-    return progress.final_mark_forecast(School(spark, folder))
+    return progress.final_mark_forecast(School(spark, folder), **options)
 
 
-def grading_progress(spark: SparkSession, folder: str) -> DataFrame:
+def grading_progress(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Scores still missing per class subject and term, with the teacher to remind."""
-    return progress.grading_progress(School(spark, folder))
+    return progress.grading_progress(School(spark, folder), **options)
 
 
-def receipt_audit(spark: SparkSession, folder: str) -> DataFrame:
+def receipt_audit(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Gaps and repeats in receipt numbers and receipts of students not enrolled, per school year."""
-    return audits.receipt_audit(School(spark, folder))
+    return audits.receipt_audit(School(spark, folder), **options)
 
 
-def record_creators(spark: SparkSession, folder: str) -> DataFrame:
+def record_creators(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Who entered each school year, subject, class and person, and when."""
-    return audits.record_creators(School(spark, folder))
+    return audits.record_creators(School(spark, folder), **options)
 
 
-def teacher_timetable(spark: SparkSession, folder: str) -> DataFrame:
+def teacher_timetable(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each teacher's week: the class and subject of every weekday and slot."""
-    return timetable.teacher_timetable(School(spark, folder))
+    return timetable.teacher_timetable(School(spark, folder), **options)
 
 
-def term_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def term_ranking(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each student's total and place in class per term; equal totals share a place."""
-    return progress.term_ranking(School(spark, folder))
+    return progress.term_ranking(School(spark, folder), **options)
 
 
-def timetable_check(spark: SparkSession, folder: str) -> DataFrame:
+def timetable_check(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Double-booked teachers, lessons nobody is assigned to and subjects without lessons."""
-    return timetable.timetable_check(School(spark, folder))
+    return timetable.timetable_check(School(spark, folder), **options)
