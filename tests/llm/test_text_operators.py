@@ -71,7 +71,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_repeated_lines(spark, texts):
     seen, want = [], {}
-    shingled = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    shingled = lambda w: {tuple(w[i : i + 5]) for i in range(max(len(w) - 4, min(len(w), 1)))}
     for key, text, _ in sorted({t for t in texts if t[1]}):
         for at, line in enumerate(text.split("\n")):
             own = shingled(re.findall(r"[^\x20\x09-\x0D]+", line))
@@ -88,6 +88,14 @@ def test_repeated_lines(spark, texts):
             x for i, x in enumerate(text.split("\n")) if i not in gone))
 
 
+def test_short_lines_that_repeat(spark):
+    rows = [(1, "All rights reserved.\n\nOne two three four five six\nEnd", "a"),
+            (2, "Other words\n\n All  rights reserved.\nEnd\nEnd of it", "a"),
+            (3, "All rights reserved.\n\nOne two three four five six\nEnd", "b")]
+    out = lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["text"] for r in out} == {1: rows[0][1], 2: "Other words\n\nEnd of it", 3: ""}
+
+
 def test_fingerprints_and_edits(spark):
     rows = [("a b\nc d\n\ne f\ng", "a b\nc d\n\ne f\nh"), ("same\n", "same\n"), (None, ""), ("a", "a\nb")]
     df = spark.createDataFrame(rows, "x string, y string")
