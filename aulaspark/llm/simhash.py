@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulaspark.llm.components import components
@@ -124,6 +124,32 @@ def link_fingerprints(prints: DataFrame, radius: int, max_bucket: int = MAX_BUCK
     return found
 
 
+def _hashed(text: Column, words_per_shingle: int) -> Column:
+    """The fingerprint of a text column, as a signed number."""
+    @F.pandas_udf("bigint")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series([_signed(fingerprint(t, words_per_shingle)) for t in texts], dtype="int64")
+
+    return hashed(text)
+
+
+def _grouped(documents: DataFrame, words_per_shingle: int, radius: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """(doc_id, fingerprint, first) for every row: ``first`` is the least (id, fingerprint) that the row is linked to.
+
+    Fingerprints are linked, not ids, so different texts that share an id do not bring their groups together.
+    """
+    checkpoint_root(documents.sparkSession)
+    prints = documents.select("doc_id", _hashed(F.col("text"), words_per_shingle).alias("fingerprint")).checkpoint()
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint()
+    nodes = firsts.where("id is not null").select(F.col("fingerprint").alias("id"), "fingerprint")
+    groups = components(link_fingerprints(nodes, radius, max_bucket)).withColumnRenamed("id", "fingerprint")
+    linked = firsts.join(groups, "fingerprint").select("component", F.struct("id", "fingerprint").alias("own"))
+    least = linked.groupBy("component").agg(F.min("own").alias("first"))
+    roots = firsts.join(groups, "fingerprint", "left").join(least, "component", "left").select(
+        "fingerprint", F.coalesce("first", F.struct("id", "fingerprint")).alias("first"))
+    return prints.join(roots, "fingerprint").select("doc_id", "fingerprint", "first")
+
+
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, radius: int = 3,
                     max_bucket: int = MAX_BUCKET) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``documents``: the smallest id it is linked to.
@@ -131,26 +157,29 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, radius: in
     Texts link when their fingerprints differ in at most ``radius`` bits. ``fingerprint`` is 16 hex digits. A row with
     a null id has no component unless its fingerprint links it to others; repeated rows are all returned.
     """
-    checkpoint_root(documents.sparkSession)
-
-    @F.pandas_udf("bigint")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([_signed(fingerprint(t, words_per_shingle)) for t in texts], dtype="int64")
-
-    prints = documents.select("doc_id", hashed("text").alias("fingerprint")).checkpoint()
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint()
-    groups = components(link_fingerprints(firsts.where("id is not null"), radius, max_bucket))
-    roots = firsts.join(groups, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(roots, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(documents, words_per_shingle, radius, max_bucket).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, words_per_shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``documents`` that stand for their group of near duplicates: those of the smallest id.
+    """One row of ``documents`` for each group of near duplicates: that of the smallest id, then fingerprint.
 
-    Of rows that share that id one stays. Rows with a null id stay.
+    Of rows that share both one stays, and different texts that share an id are told apart. Rows with a null id stay.
     """
-    groups = near_duplicates(documents.where("doc_id is not null"), words_per_shingle, radius)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(later, "doc_id", "left_anti").select(*documents.columns)
-    return kept
+    groups = _grouped(documents.where("doc_id is not null"), words_per_shingle, radius)
+    stands = (F.col("doc_id") == F.col("first.id")) & (F.col("fingerprint") == F.col("first.fingerprint"))
+    ids = groups.groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.collect_set(F.when(stands, F.col("fingerprint"))).alias("kept")).checkpoint()
+    single = documents.join(ids.where((F.col("n") > 1) | (F.size("kept") == 0)).select("doc_id"), "doc_id", "left_anti")
+    single = single.select(*documents.columns)
+    repeated = ids.where((F.col("n") > 1) & (F.size("kept") > 0)).select(
+        F.col("doc_id").alias("__id"), F.explode("kept").alias("__kept"))
+    if repeated.isEmpty():
+        return single
+    # Only rows of repeated ids need their fingerprint again, to tell which of them stands for its group.
+    again = documents.join(repeated.select("__id").distinct(), F.col("doc_id") == F.col("__id"), "left_semi")
+    again = again.withColumn("__print", _hashed(F.col("text"), words_per_shingle))
+    kept = (F.col("doc_id") == F.col("__id")) & (F.col("__print") == F.col("__kept"))
+    again = again.join(repeated, kept, "left_semi")
+    return single.unionByName(again.dropDuplicates(["doc_id", "__print"]).select(*documents.columns))

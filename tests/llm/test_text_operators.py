@@ -60,7 +60,17 @@ def test_near_duplicates(spark, texts, max_bucket):
     least = {g: min(i for i, h in zip(ids, groups) if h == g) for g in groups}
     assert sorted(map(tuple, found)) == sorted((i, f"{v:016x}", least[g]) for i, v, g in zip(ids, values, groups))
     kept = simhash.drop_near_duplicates(spark.createDataFrame(texts, DOCS))
-    assert {r["doc_id"] for r in kept.collect()} == set(least.values())
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(least.values())
+
+
+def test_near_duplicates_that_share_an_id(spark):
+    rnd = random.Random(8)
+    one, two, three = (" ".join(rnd.choice(WORDS) for _ in range(40)) for _ in range(3))
+    rows = [(1, one, "a"), (2, one, "b"), (2, two, "b"), (2, two, "b"), (3, two, "c"), (3, three, "c"), (None, one, "d")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[5], rows[6]], key=str)
+    found = simhash.near_duplicates(spark.createDataFrame(rows[:6], DOCS)).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (2, 1), (2, 2), (2, 2), (3, 2), (3, 3)]
 
 
 def test_components_of_a_long_chain(spark):
