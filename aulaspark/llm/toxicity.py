@@ -6,8 +6,8 @@ postings are cut into blocks of examples; each term keeps its largest weight per
 highest possible cosine down and stops when no unseen block can beat its k-th neighbour, so the neighbours are exact.
 Their similarity-weighted votes are calibrated on the examples themselves, each scored without itself.
 
-Only the model is bounded: at most ``max_examples`` labelled rows and ``max_terms`` terms are used, in the order of a
-hash of the id, so that index has a fixed size and can go to every task. Scoring reads every whole text.
+Only the model is bounded: at most ``max_examples`` labelled rows are used, in the order of a hash of the id, so that the
+index stays small and can go to every task. Every term that marks them counts, and scoring reads every whole text.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_EXAMPLES = 8000
-MAX_TERMS = 2000
 NEIGHBOURS = 15
 BLOCK = 512
 STEMS = range(4, 9)
@@ -156,8 +155,7 @@ def build_model(terms: dict[str, float], examples: Sequence[tuple[int, int, dict
     return model
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
-                 max_terms: int = MAX_TERMS) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learns from ``documents`` (doc_id, text) whose id ``labels`` (doc_id, toxic 0 or 1) marks.
 
     Terms are kept when they are clearly commoner in toxic examples. Labels other than 0 and 1 and unlabelled rows
@@ -185,7 +183,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
         texts.mapInPandas(count_terms, "term string, clean long, toxic long")
         .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((odds > LEAST_ODDS) & (surprise > LEAST_SURPRISE))
-        .orderBy(F.desc(surprise), "term").limit(max_terms)
+        .orderBy(F.desc(surprise), "term")
         .select("term", F.log((toxic + clean + 1.0) / (F.col("clean") + F.col("toxic"))).alias("idf")).collect()
     )
     terms = {r["term"]: r["idf"] for r in chosen}

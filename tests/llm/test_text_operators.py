@@ -275,6 +275,14 @@ def test_held_out_accuracy(spark, data_root, kind):
     assert _auc([r["score"] for r in rows], [r[kind] for r in rows]) > 0.85
 
 
+def test_every_marking_term_counts(spark):
+    marking = [f"{a}{b}" for a in WORDS for b in range(25)]
+    rows = [(i, " ".join(marking) if i < 20 else "plain words", "a") for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(80)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, DOCS), labels)
+    assert set(marking) <= set(model.terms) and len(marking) == 2500
+
+
 def test_nearest_examples_are_exact():
     rnd = random.Random(4)
     terms = {f"t{i}": 1 + rnd.random() for i in range(12)}
