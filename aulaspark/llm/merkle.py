@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from aulaspark.operators.ordering import number_rows
 
 PIECE = 24
-MARK = 5
+#: Hex digits of a mark: 48 bits, so that different pieces of long texts do not match by chance.
+MARK = 12
 #: Ids that share all but this many last bits are handled together.
 BLOCK_BITS = 9
 BROADCAST_ROWS = 1_000_000

@@ -54,6 +54,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose last third comes from the next document.
 
+    ``sections`` and ``edited_sections`` are the branches of their Merkle trees: where they differ, the text was edited.
     ``near_edited`` and ``near_next`` tell how alike the document is to its edited copy and to the next document.
     """
     text = F.coalesce("text", F.lit(""))
@@ -68,7 +69,9 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     own = F.col("fingerprint")
     return both.select(
         "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-        "edited_fingerprint", merkle.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+        "edited_fingerprint", merkle.merkle_tree(F.col("text"))["sections"].alias("sections"),
+        merkle.merkle_tree(F.col("edited"))["sections"].alias("edited_sections"),
+        merkle.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
         merkle.likeness(own, F.col("next_fingerprint")).alias("near_next"))
 
 

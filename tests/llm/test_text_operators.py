@@ -13,7 +13,8 @@ import re
 import numpy as np
 import pytest
 
-from aulaspark.llm import bpe, components, extraction, lines, merkle, mixing, quality, simhash, toxicity, urls, vectors
+from aulaspark.llm import (
+    bpe, components, extraction, lines, merkle, mixing, quality, queries, simhash, toxicity, urls, vectors)
 
 DOCS = "doc_id bigint, text string, source string"
 WORDS = [a + b for a in "ba do ki lu me no pa ri su ta".split() for b in "ba do ki lu me no pa ri su ta".split()]
@@ -116,6 +117,22 @@ def test_fingerprints_and_edits(spark):
     assert [[tuple(e) for e in r["edits"]] for r in out] == [[(1, 2)], [], [], [(0, 1)]]
 
 
+def test_branches_of_documents_and_edited_copies(spark, sf0001):
+    sha = lambda parts: hashlib.sha256("".join(parts).encode()).hexdigest()
+    rows = queries.text_fingerprints(spark, sf0001).collect()
+    assert rows
+    for r in rows:
+        for print_, sections in ((r["fingerprint"], r["sections"]), (r["edited_fingerprint"], r["edited_sections"])):
+            assert all(s["digest"] == sha(s["paragraphs"]) for s in sections)
+            assert print_[:64] == sha(s["digest"] for s in sections)
+
+
+def test_different_long_texts_share_no_marks(spark):
+    rows = [tuple("\n".join(f"{side} {i}" for i in range(5000)) for side in "ab")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    assert df.select(merkle.likeness(merkle.fingerprint(df["x"]), merkle.fingerprint(df["y"]))).first()[0] == 0
+
+
 def test_next_document(spark):
     ids = [5, -3, 700, 90_000, 90_001, 512, 511, None]
     df = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
