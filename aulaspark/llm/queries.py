@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulaspark.llm import bpe, extraction, lines, merkle, mixing, quality, simhash, toxicity, urls, vectors
+from aulaspark.llm import bpe, extraction, lines, merkle, mixing, quality, search, simhash, toxicity, urls, vectors
 
 #: Listed hosts and path beginnings with what becomes of their pages.
 URL_RULES = [
@@ -105,3 +105,8 @@ def text_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return bpe.encode_documents(table(spark, folder, "documents").select("doc_id", "text"), ranks, keep_ids=False
                                 ).drop("text")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match every benchmark item best by their words."""
+    return search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
