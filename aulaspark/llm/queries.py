@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulaspark.llm import bpe, extraction, lines, merkle, mixing, quality, search, simhash, toxicity, urls, vectors
+from aulaspark.llm import (
+    bpe, extraction, lines, merkle, mixing, quality, search, simhash, tokenfiles, toxicity, urls, vectors)
+from aulaspark.session import run_folder
 
 #: Listed hosts and path beginnings with what becomes of their pages.
 URL_RULES = [
@@ -110,3 +112,11 @@ def text_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match every benchmark item best by their words."""
     return search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the compressed files written for them."""
+    files = tokenfiles.write_token_files(
+        table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+        f"{run_folder(spark, 'token_files')}/ids")
+    return tokenfiles.read_documents(files)
