@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aulaspark.llm.bpe import SPLIT
+from aulaspark.llm.bpe import SPLIT, SPLIT_ASCII
 
 END = 0
 #: A file is closed once it holds so many ids, 8 to 10 MB.
 FILE_IDS = 1 << 22
 BLOCK_BITS = 512
 ROWS = 256
-KEPT_PIECES = 500_000
+KEPT_PIECES = 1_000_000
 #: Signs that the vocabulary's library and ``SPLIT`` may class differently, being of different Unicode versions.
 _UNSURE = re.compile("[^\x00-\u0557]")
 
@@ -74,20 +76,25 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes = []
-        for digit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            ones = (ids >> digit & 1).astype(bool)
+        planes, digits = [], max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(cls._kind(digits))
+        for digit in reversed(range(digits)):
+            ones = (ids & ids.dtype.type(1 << digit)) != 0
             planes.append(Plane.of(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(len(ids), planes)
 
+    @staticmethod
+    def _kind(digits: int) -> type:
+        return np.uint16 if digits <= 16 else np.uint32
+
     def ids(self) -> np.ndarray:
         """The whole sequence, put back in order from the last plane to the first."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, self._kind(len(self.planes)))
         for digit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane.packed, count=self.length).astype(bool)
             earlier = np.empty_like(ids)
-            earlier[~ones], earlier[ones] = ids[: plane.zeros], ids[plane.zeros :] | np.uint32(1 << digit)
+            earlier[~ones], earlier[ones] = ids[: plane.zeros], ids[plane.zeros :] | ids.dtype.type(1 << digit)
             ids = earlier
         return ids
 
@@ -131,16 +138,24 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [[t] if _UNSURE.search(t) else SPLIT.findall(t) for t in texts]
-        fresh = list(set().union(*pieces) - self.known.keys())
-        found = self.tokenizer.encode_batch(fresh, add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(fresh, found))
-        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in pieces]
-        room = KEPT_PIECES - len(self.known) + len(fresh)
-        for n, piece in enumerate(fresh):
-            if n >= room or len(piece) > 50:
-                del self.known[piece]
-        return ids
+        pieces = [self._split(t) for t in texts]
+        ids = [list(map(self.known.get, own)) for own in pieces]
+        open_ = [n for n, own in enumerate(ids) if None in own]
+        fresh = list({p for n in open_ for p, i in zip(pieces[n], ids[n]) if i is None})
+        found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        new = {p: array("I", e.ids).tobytes() for p, e in zip(fresh, found)}
+        for n in open_:
+            ids[n] = [new[p] if i is None else i for p, i in zip(pieces[n], ids[n])]
+        short = (p for p in fresh if len(p) <= 50)
+        self.known.update((p, new[p]) for p in islice(short, max(0, KEPT_PIECES - len(self.known))))
+        return [np.frombuffer(b"".join(own), np.uint32) for own in ids]
+
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        """Pieces that are encoded one by one; a text whose cuts are unsure is one piece."""
+        if text.isascii():
+            return SPLIT_ASCII.findall(text)
+        return [text] if _UNSURE.search(text) else SPLIT.findall(text)
 
 
 @lru_cache(maxsize=1)
@@ -155,13 +170,13 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str) -> D
 
     One row is one file: ``part`` and ``start``, its run of files and its first place there; ``doc_ids`` and ``lengths``
     of its documents; ``zeros``, ``planes`` and ``before`` of the wavelet matrix. A null text counts as empty. Documents
-    without an id come last, and those that share one go by their text. ``tokenizer_file`` is a few MB, read where this is
+    without an id come last, and those that share one go by a digest of their text. ``tokenizer_file`` is a few MB, read where this is
     called and sent to the tasks.
     """
     spark = documents.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = spark.sparkContext.broadcast(f.read())
-    ordered = [F.asc_nulls_last("doc_id"), F.asc("text")]
+    ordered = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]  # a digest, since the driver gets samples of these
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(
         *ordered).sortWithinPartitions(*ordered)
 

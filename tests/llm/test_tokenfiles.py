@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 
 from aulaspark.llm import tokenfiles
 
@@ -26,6 +27,10 @@ def test_wavelet_matrix(length, largest):
         assert matrix.places(token).tolist() == np.flatnonzero(ids == token).tolist()
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(xxhash.xxh64(text.encode(), seed=42).digest(), "big", signed=True)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file() -> str:
     folder = os.environ.get("TOKENIZER_DIR")
@@ -66,7 +71,7 @@ def test_documents_in_files(spark, tmp_path, tokenizer_file, tokenizer, monkeypa
     files = tokenfiles.write_token_files(spark.createDataFrame([(*d, "x") for d in docs], DOCS), tokenizer_file,
                                          f"{tmp_path}/files")
     want, start = [], 0
-    for key, text in sorted(docs, key=lambda d: (d[0] is None, d[0], d[1] or "")):
+    for key, text in sorted(docs, key=lambda d: (d[0] is None, d[0], _digest(d[1] or ""))):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, tokenfiles.END]
         want.append((key, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
