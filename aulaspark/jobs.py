@@ -13,13 +13,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from aulaspark.operators.changes import materialize
 from aulaspark.plans import (
-    academics, audits, catalog, catalog_changes, directory, enrollment, events, periods, progress, report_cards, timetable,
-    tuition, writes,
+    academics, audits, catalog, catalog_changes, directory, enrollment, events, periods, progress, report_cards,
+    school_year, timetable, tuition, writes,
 )
 from aulaspark.session import run_folder
-from aulaspark.sources.snapshots import write_quarantine, write_snapshot
+from aulaspark.sources.snapshots import read_versions, write_quarantine, write_snapshot, write_versions
 from aulaspark.sources.tables import School, table_path
 from aulaspark.streaming import feed, logins
 
@@ -184,22 +186,37 @@ def final_marks(spark: SparkSession, folder: str, **options) -> DataFrame:
     return academics.final_marks(School(spark, folder), **options)
 
 
-def compute_results(spark: SparkSession, folder: str, period_id: int | None = None, stored: str | None = None,
+def compute_results(spark: SparkSession, folder: str, period_id: int | None = None, out: str | None = None,
                     **options) -> DataFrame:
-    """Computes the results of every year, or of ``period_id``, and stores them partitioned by school year; returns the
-    stored table.
+    """Computes the results of every year, or of ``period_id``, and stores them by school year; returns the stored table.
 
-    With ``period_id``, the other years are taken over unchanged from ``stored``, the path of an earlier results table,
-    which itself stays as it is.
+    The table stands in ``out``, by default in a new run folder. Later runs with the same ``out`` renew the years they
+    compute and leave the files of the others untouched.
     """
     results = academics.compute_results(School(spark, folder), period_id=period_id, **options)
-    everything = results
-    if stored and period_id is not None:
-        earlier = spark.read.schema(results.schema).parquet(stored).where(F.col("period_id") != period_id)
-        everything = earlier.select(*results.columns).unionByName(results)
-    path = os.path.join(run_folder(spark, "compute_results"), "results.parquet")
-    academics.write_results(everything, path)
-    return spark.read.schema(results.schema).parquet(path).select(*results.columns)
+    path = os.path.join(out or run_folder(spark, "compute_results"), "results.parquet")
+    write_versions(results, path, "period_id")
+    return _stored_results(spark, path)
+
+
+def _stored_results(spark: SparkSession, path: str) -> DataFrame:
+    return read_versions(spark, path, T.StructType.fromDDL(academics.RESULTS_SCHEMA), "period_id")
+
+
+def refresh_results(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Renews the year-end results that newly received score sheets touch; returns old and new result of each.
+
+    ``out`` holds the results that ``compute_results`` stored there. Only the enrollments with new scores are computed, and
+    only their school years are written. Without ``out``, all results are computed first, in a new run folder.
+    """
+    school = School(spark, folder)
+    if out is None:
+        out = run_folder(spark, "refresh_results")
+        compute_results(spark, folder, out=out)
+    path = os.path.join(out, "results.parquet")
+    renewed = materialize(academics.renewed_results(school, materialize(writes.received_scores(school).table)))
+    write_versions(academics.with_renewed(_stored_results(spark, path), renewed), path, "period_id")
+    return renewed.drop("failed_subjects")
 
 
 def results_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -455,3 +472,34 @@ def term_ranking(spark: SparkSession, folder: str, **options) -> DataFrame:
 def timetable_check(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Double-booked teachers, lessons nobody is assigned to and subjects without lessons."""
     return timetable.timetable_check(School(spark, folder), **options)
+
+
+def reconcile_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts missing from the cash desks' lists or from the payments, or not in agreement."""
+    return audits.reconcile_receipts(School(spark, folder))
+
+
+def sign_in_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ins from a device that the person had never used before."""
+    return audits.sign_in_alerts(School(spark, folder))
+
+
+def student_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """New, promoted, repeating and returning students per school year and level, and who left afterwards."""
+    return school_year.student_flow(School(spark, folder))
+
+
+def open_school_year(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Carries class subjects, timetable and fees over into the planned year; writes all three tables.
+
+    Returns the new class subjects: class, subject, teacher and grading plan.
+    """
+    school = School(spark, folder)
+    opened = school_year.open_school_year(school, **options)
+    run = run_folder(spark, "open_school_year")
+    new = materialize(opened.class_subjects)
+    write_snapshot(school.class_subjects.unionByName(new), run, "class_subjects")
+    write_snapshot(school.timetable.unionByName(opened.timetable), run, "timetable")
+    write_snapshot(school.prices.unionByName(opened.prices), run, "prices")
+    plan = F.transform("assessments", lambda a: a.dropFields("assessment_id"))
+    return new.select("class_id", "subject_id", "teacher_id", plan.alias("assessments"))

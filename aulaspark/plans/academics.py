@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.numbers import round_half_up_ratio
 from aulaspark.functions.text import full_name
-from aulaspark.operators.filters import where_equal, where_text
+from aulaspark.operators.changes import materialize
+from aulaspark.operators.filters import given, where_equal, where_text
 from aulaspark.operators.ordering import number_rows
 from aulaspark.sources.tables import School
 
@@ -56,17 +57,22 @@ def _in_scope(df: DataFrame, period_id: int | None, periods: DataFrame | None) -
     return df
 
 
-def _score_totals(school: School, by_term: bool, period_id: int | None = None,
-                  periods: DataFrame | None = None) -> DataFrame:
+def _only(df: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    """The rows of the ``chosen`` enrollments (a DataFrame with their enrollment_id), or all without one."""
+    return df if chosen is None else df.join(chosen.select("enrollment_id"), "enrollment_id", "left_semi")
+
+
+def _score_totals(school: School, by_term: bool, period_id: int | None = None, periods: DataFrame | None = None,
+                  chosen: DataFrame | None = None) -> DataFrame:
     """Sum of non-null scores per enrollment and class subject (and term number when ``by_term``).
 
-    Scores meet the grading plans (a dimension) first, so limiting the plans to the school years in scope
-    drops other years' scores before the aggregation's shuffle.
+    Scores meet the ``chosen`` enrollments and the grading plans (a dimension) first, so others' and other years' scores
+    are dropped before the aggregation's shuffle.
     """
     keys = ["enrollment_id", "class_subject_id"] + (["term_no"] if by_term else [])
     plan = _in_scope(school.assessments, period_id, periods).select("assessment_id", "class_subject_id", "term_no")
     return (
-        school.scores.where(F.col("score").isNotNull())
+        _only(school.scores, chosen).where(F.col("score").isNotNull())
         .select("enrollment_id", "assessment_id", "score")
         .join(plan, "assessment_id")
         .groupBy(*keys)
@@ -93,7 +99,10 @@ def report_card(school: School, enrollment_terms: DataFrame | None = None, stude
     extra = [c for c in per_term.columns if c not in ("enrollment_id", "student_id", "period_id", "class_id",
                                                        "term_id", "term_no")]
     grid = per_term.join(subject_numbers(school), ["period_id", "class_id"])
-    totals = _score_totals(school, by_term=True)
+    chosen = None
+    if given(student_id):
+        chosen = where_equal(school.enrollments, student_id=student_id, period_id=period_id)
+    totals = _score_totals(school, True, period_id, chosen=chosen)
     return grid.join(totals, ["enrollment_id", "class_subject_id", "term_no"], "left").select(
         "enrollment_id", "student_id", "period_id", "class_id", "subject_id",
         F.col("subject_no").cast("int"), "term_id", F.col("term_no").cast("int"),
@@ -103,17 +112,18 @@ def report_card(school: School, enrollment_terms: DataFrame | None = None, stude
 
 
 def final_marks(school: School, pass_mark: float = DEFAULT_PASS_MARK, period_id: int | None = None,
-                periods: DataFrame | None = None) -> DataFrame:
+                periods: DataFrame | None = None, chosen: DataFrame | None = None) -> DataFrame:
     """Per enrollment and subject of its class: points over the year, terms, final mark and whether failed.
 
-    ``period_id`` or ``periods`` (a DataFrame of period_id) limit the work to those school years.
+    ``period_id`` or ``periods`` (a DataFrame of period_id) limit the work to those school years, and ``chosen`` (of
+    enrollment_id) to those enrollments.
     """
-    enrollments = _in_scope(school.enrollments, period_id, periods)
+    enrollments = _only(_in_scope(school.enrollments, period_id, periods), chosen)
     grid = enrollments.select("enrollment_id", "period_id", "class_id").join(
         school.class_subjects.select("class_subject_id", "period_id", "class_id", "subject_id"),
         ["period_id", "class_id"],
     ).join(F.broadcast(school.term_counts), "period_id")  # one row per school year
-    totals = _score_totals(school, False, period_id, periods)
+    totals = _score_totals(school, False, period_id, periods, chosen)
     points = F.coalesce(F.col("points"), F.lit(0)).cast("decimal(15,2)")
     return grid.join(totals, ["enrollment_id", "class_subject_id"], "left").select(
         "enrollment_id", "period_id", "subject_id",
@@ -125,14 +135,15 @@ def final_marks(school: School, pass_mark: float = DEFAULT_PASS_MARK, period_id:
 
 
 def compute_results(school: School, pass_mark: float = DEFAULT_PASS_MARK, max_retakes: int = DEFAULT_MAX_RETAKES,
-                    period_id: int | None = None, periods: DataFrame | None = None) -> DataFrame:
+                    period_id: int | None = None, periods: DataFrame | None = None,
+                    chosen: DataFrame | None = None) -> DataFrame:
     """Year-end result per enrollment: G with no failed subject, D with 1 to ``max_retakes``, P above.
 
     ``average`` is the mean of the final marks, taken exactly (total points over subjects times terms) and then
-    rounded half up to two decimals. ``period_id`` or ``periods`` (a DataFrame of period_id) limit the scope.
+    rounded half up to two decimals. ``period_id``, ``periods`` and ``chosen`` limit the scope as in ``final_marks``.
     """
-    marks = final_marks(school, pass_mark, period_id, periods)
-    enrollments = _in_scope(school.enrollments, period_id, periods)
+    marks = final_marks(school, pass_mark, period_id, periods, chosen)
+    enrollments = _only(_in_scope(school.enrollments, period_id, periods), chosen)
     per_enrollment = marks.groupBy("enrollment_id").agg(
         F.sum(F.col("failed").cast("int")).alias("failed_subjects"),
         F.sum("points").alias("points"),
@@ -154,11 +165,39 @@ def compute_results(school: School, pass_mark: float = DEFAULT_PASS_MARK, max_re
     )
 
 
-def write_results(results: DataFrame, path: str) -> None:
-    """Stores results partitioned by school year, replacing only the years present in ``results``."""
-    results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period_id").parquet(
-        path
-    )
+RESULTS_SCHEMA = (
+    "enrollment_id bigint, period_id bigint, class_id bigint, student_id bigint, average decimal(5,2), "
+    "failed_subjects int, result string"
+)
+
+
+def renewed_results(school: School, new_scores: DataFrame) -> DataFrame:
+    """Old and new result of every enrollment that ``new_scores`` (rows of the scores table) concern.
+
+    Only their own scores are read and summed: once as stored, and once with the new ones in their place. Returns
+    enrollment_id, period_id, class_id, student_id, both averages, results and ``failed_subjects`` (new), and whether
+    average or result changed.
+    """
+    chosen = materialize(new_scores.select("enrollment_id").distinct())
+    stored = materialize(_only(school.scores, chosen))
+    keys = ["enrollment_id", "assessment_id"]
+    after = stored.join(new_scores.select(*keys), keys, "left_anti").unionByName(new_scores)
+    old = compute_results(school.with_tables(scores=stored), chosen=chosen).select(
+        "enrollment_id", F.col("average").alias("old_average"), F.col("result").alias("old_result"))
+    new = compute_results(school.with_tables(scores=after), chosen=chosen)
+    same = F.col("old_average").eqNullSafe(F.col("average")) & F.col("old_result").eqNullSafe(F.col("result"))
+    return new.join(old, "enrollment_id").select(
+        "enrollment_id", "period_id", "class_id", "student_id", "old_average", F.col("average").alias("new_average"),
+        "old_result", F.col("result").alias("new_result"), "failed_subjects", (~same).alias("changed"))
+
+
+def with_renewed(results: DataFrame, renewed: DataFrame) -> DataFrame:
+    """The results of the school years that ``renewed_results`` concern, with the new ones in their place."""
+    years = renewed.select("period_id").distinct()
+    kept = results.join(F.broadcast(years), "period_id", "left_semi").join(
+        renewed.select("enrollment_id"), "enrollment_id", "left_anti")
+    new = renewed.withColumnsRenamed({"new_average": "average", "new_result": "result"})
+    return kept.select(*results.columns).unionByName(new.select(*results.columns))
 
 
 def results_summary(school: School, results: DataFrame | None = None) -> DataFrame:

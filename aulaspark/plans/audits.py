@@ -57,6 +57,51 @@ def receipt_audit(school: School) -> DataFrame:
         "amount", "student_ids"))
 
 
+def reconcile_receipts(school: School) -> DataFrame:
+    """Receipts that the cash desks' lists and the recorded payments don't agree on, with both amounts.
+
+    ``not_recorded`` has lines but no payment, ``not_listed`` a payment but no line; the rest ``differs``: in student, amount
+    or day, or by having several lines.
+    """
+    keys = ["period_id", "receipt_no"]
+    receipt = F.struct("student_id", "amount", "paid_on")
+    listed = school.cash_receipts.dropDuplicates(["line_id"]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(AMOUNT).alias("listed"), F.min(receipt).alias("line"))
+    recorded = school.distinct_payments.select(*keys, F.col("amount").cast(AMOUNT).alias("recorded"), receipt.alias("payment"))
+    agree = (F.col("lines") == 1) & F.col("line").eqNullSafe(F.col("payment"))
+    nothing = F.lit(0).cast(AMOUNT)
+    amounts = [F.coalesce(c, nothing).alias(c) for c in ("listed", "recorded")]
+    finding = F.when(F.col("payment").isNull(), "not_recorded").when(F.col("lines").isNull(), "not_listed").otherwise("differs")
+    return listed.join(recorded, keys, "full").where(~F.coalesce(agree, F.lit(False))).select(
+        *keys, finding.alias("finding"), F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), *amounts,
+        (amounts[0] - amounts[1]).cast(AMOUNT).alias("difference"))
+
+
+def sign_in_alerts(school: School) -> DataFrame:
+    """Sign-ins from a device that the person had never used before, other than their very first.
+
+    ``new_ip`` tells whether the address was new as well, ``previous_at`` when they had signed in before. First uses are
+    aggregates, combined before they are shuffled. The sign-in before is looked for within the day, and else is the last one
+    of an earlier day, so an account that many people share is spread over as many tasks as it has days.
+    """
+    logins = school.logins.select("person_id", "login_id", "logged_at", "device", "ip", F.to_date("logged_at").alias("day"))
+    devices = logins.where("device <> ''").groupBy("person_id", "device").agg(
+        F.min(F.struct("logged_at", "login_id", "ip", "day")).alias("first")).select("person_id", "device", "first.*")
+    addresses = logins.where("ip <> ''").groupBy("person_id", "ip").agg(
+        F.min(F.struct("logged_at", "login_id")).alias("first")).select("person_id", "ip", F.col("first.login_id").alias("ip_from"))
+
+    day = ["person_id", "day"]
+    each = logins.select(*day, "login_id", "logged_at").repartition(*day).dropDuplicates([*day, "login_id"])
+    last = logins.groupBy(*day).agg(F.max("logged_at").alias("last_at")).select(*day, F.max("last_at").over(
+        Window.partitionBy("person_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("day_before"))
+    before = each.withColumn("before", F.lag("logged_at").over(Window.partitionBy(*day).orderBy("logged_at", "login_id")))
+    found = devices.join(before.drop("logged_at"), [*day, "login_id"]).join(last, day).withColumn(
+        "previous_at", F.coalesce("before", "day_before")).where("previous_at is not null")
+    return found.join(addresses, ["person_id", "ip"], "left").select(
+        "login_id", "person_id", "logged_at", "previous_at", "device", empty_to_null("ip").alias("ip"),
+        F.coalesce(F.col("ip_from") == F.col("login_id"), F.lit(False)).alias("new_ip"))
+
+
 def account_usage(school: School) -> DataFrame:
     """Every person's sign-ins: how many, from how many devices, the first and the last, and where the last came from.
 

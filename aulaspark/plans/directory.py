@@ -13,6 +13,7 @@ from aulaspark.functions.dates import Moment, moment
 from aulaspark.functions.text import contains_text, full_name
 from aulaspark.operators.filters import where_equal
 from aulaspark.operators.ordering import number_rows, page
+from aulaspark.operators.skew import join_split
 from aulaspark.plans.tuition import DEFAULT_AS_OF, current_class, solvency_summary
 from aulaspark.sources.tables import School
 
@@ -131,7 +132,8 @@ def login_history(school: School, start: Moment | None = None, end: Moment | Non
         names = names.where(contains_text("full_name", term))
         rows = logins.dropDuplicates(["login_id"]).join(names, "person_id")
     else:
-        rows = logins.dropDuplicates(["login_id"]).join(names, "person_id", "left")
+        # One account may hold a large part of all sign-ins.
+        rows = join_split(logins.dropDuplicates(["login_id"]), names, "person_id", "login_id", counted=logins)
     numbered = number_rows(rows, [F.col("logged_at").desc(), F.col("login_id").desc()])
     return numbered.select(
         "position", "login_id", "person_id", "full_name", "device", "ip", "place", "latitude", "longitude",

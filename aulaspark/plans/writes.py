@@ -59,8 +59,8 @@ def _split(decided: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # Scores ------------------------------------------------------------------------------------------------------
 
-def upsert_scores(school: School) -> WriteOutcome:
-    """Applies the score sheets of '/notas' requests: the latest valid score per enrollment and assessment wins."""
+def received_scores(school: School) -> WriteOutcome:
+    """The scores that '/notas' requests bring: the latest valid one per enrollment and assessment."""
     items = request_items(school.api_requests, "/notas")
     cand = items.select(
         "request_id", "received_at", "user_id", "parsed", "pos",
@@ -103,9 +103,15 @@ def upsert_scores(school: School) -> WriteOutcome:
         "enrollment_id", "assessment_id", F.col("value").cast("decimal(5,2)").alias("score"),
         F.col("user_id").alias("updated_by"), F.col("received_at").alias("updated_at"),
     )
-    kept = school.scores.join(winners.select("enrollment_id", "assessment_id"), ["enrollment_id", "assessment_id"],
+    return WriteOutcome(winners, rejects.select("request_id", "pos", "reason"))
+
+
+def upsert_scores(school: School, received: WriteOutcome | None = None) -> WriteOutcome:
+    """The scores table with the ``received_scores`` in place of the stored ones."""
+    received = received or received_scores(school)
+    kept = school.scores.join(received.table.select("enrollment_id", "assessment_id"), ["enrollment_id", "assessment_id"],
                               "left_anti")
-    return WriteOutcome(kept.unionByName(winners), rejects.select("request_id", "pos", "reason"))
+    return WriteOutcome(kept.unionByName(received.table), received.rejects)
 
 
 # Prices ------------------------------------------------------------------------------------------------------

@@ -22,12 +22,13 @@ READ_ONLY = [
     "report_card_gated", "score_sheet", "assessment_plan", "final_marks", "results_summary", "results_list",
     "price_list", "fee_schedule", "unpaid_fees", "payment_history", "student_balance", "current_class",
     "solvency_list", "solvency_summary", "receipts", "collections_by_month", "subject_averages", "debt_by_class",
-    "dashboard", "event_list", "upcoming_events",
+    "dashboard", "event_list", "upcoming_events", "reconcile_receipts", "sign_in_alerts", "student_flow",
 ]
 # Nested-loop joins allowed on purpose, each with a side of proven small size.
 SMALL_PRODUCTS = {
     "previous_period": "school years against school years",
     "enrollment_candidates": "school years against school years, for the previous year",
+    "student_flow": "school years against school years, for the previous year",
     "timetable_slot": "the slots of a school day",
     "price_list": "the school years",
     "people_page": "one-row total",
