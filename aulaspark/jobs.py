@@ -10,6 +10,7 @@ job when called; jobs that write (results, snapshots, documents, streams) write
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -368,6 +369,57 @@ def merge_subjects(spark: SparkSession, folder: str) -> DataFrame:
                     outcome.table.columns)
 
 
+def _catalogue(spark: SparkSession, school: School, kind: str, name: str, merge: Callable) -> DataFrame:
+    """Applies the received changes of one kind; writes the new table ``name`` and the quarantine."""
+    outcome = merge(school, catalog_changes.received_changes(school, kind))
+    key = catalog_changes.FIELDS[kind][0]
+    rejects = outcome.decisions.where(~F.col("accepted")).select("seq", key, "reason")
+    table = materialize(catalog_changes.plans_after(school, outcome) if kind == "assessment" else outcome.table)
+    return _publish(spark, f"merge_{name}", name, writes.WriteOutcome(table, rejects), table.columns)
+
+
+def merge_programs(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies received program changes in order; writes the programs, and the classes with their new names."""
+    school = School(spark, folder)
+    programs = _catalogue(spark, school, "program", "programs", catalog_changes.merge_programs)
+    write_snapshot(catalog_changes.classes_with_programs(school.classes, programs), run_folder(spark, "merge_programs"), "classes")
+    return programs
+
+
+def merge_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies received program changes, then class changes, which may name the new programs; writes both tables."""
+    school = School(spark, folder)
+    programs = _catalogue(spark, school, "program", "programs", catalog_changes.merge_programs)
+    classes = materialize(catalog_changes.classes_with_programs(school.classes, programs))
+    return _catalogue(spark, school.with_tables(programs=programs, classes=classes), "class", "classes",
+                      catalog_changes.merge_classes)
+
+
+def merge_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies received school-year changes in order; writes the new school years with their terms."""
+    return _catalogue(spark, School(spark, folder), "period", "periods", catalog_changes.merge_periods)
+
+
+def merge_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies received changes of people with their teacher or student record; writes the new directory."""
+    return _catalogue(spark, School(spark, folder), "person", "people", catalog_changes.merge_people)
+
+
+def merge_class_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies received subject assignments in order; writes the new class subjects."""
+    return _catalogue(spark, School(spark, folder), "class_subject", "class_subjects", catalog_changes.merge_class_subjects)
+
+
+def merge_assessments(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies received grading-plan changes in order; writes the class subjects with their new plans."""
+    return _catalogue(spark, School(spark, folder), "assessment", "class_subjects", catalog_changes.merge_assessments)
+
+
+def institution_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every school's profile with the names of its director and deputy."""
+    return directory.institution_profile(School(spark, folder))
+
+
 def event_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every school event, with date and time as text."""
     school = School(spark, folder)

@@ -3,9 +3,8 @@ subject assignments and grading plans.
 
 A change batch has ``seq`` (its order), ``action`` (I, U or D), the natural key and the new values. Changes with a
 bad action, value or reference are rejected with a reason; deleting a row that other tables still reference is
-rejected too. The rest apply one at a time per key in ``seq`` order through ``merge_in_order``. A row created by
-the batch gets the id ``max(existing id) + seq`` of the insert that created it: unique, stable on a rerun, and
-computed without numbering the table.
+rejected too. The rest apply one at a time per key in ``seq`` order through ``merge_in_order``. Accepted inserts take the
+next free ids in ``seq`` order, so a change can name a record that the same batch creates.
 """
 
 from __future__ import annotations
@@ -16,11 +15,25 @@ from pyspark.sql import functions as F
 from aulaspark.operators.changes import (
     ACTIONS, DELETE, INSERT, UPDATE, MergeOutcome, decide_in_order, last_accepted, materialize, named_by,
 )
+from aulaspark.operators.nesting import nest_sorted
+from aulaspark.operators.ordering import number_rows
 from aulaspark.sources.tables import School
 
 # Names of the four terms of a school year, in order.
 TERM_NAMES = ["Bloque I", "Bloque II", "Bloque III", "Bloque IV"]
 CODE_LENGTH = 15
+#: The fields that each kind of received change has besides seq, action, changed_by and changed_at.
+FIELDS = {
+    "program": ["code", "description"],
+    "class": ["code", "name", "section", "level", "program_id"],
+    "period": ["code", "description", "start_date", "end_date", "status",
+               *(f"term{n}_{end}" for n in range(1, 5) for end in ("start", "end"))],
+    "person": ["username", "given_names", "surnames", "email", "sex", "role", "phone", "specialty", "degree", "salary",
+               "national_id", "contact1_name", "contact1_phone", "contact2_name", "contact2_phone", "entry_period_id",
+               "entry_month"],
+    "class_subject": ["period_id", "class_id", "subject_id", "teacher_id"],
+    "assessment": ["class_subject_id", "term_no", "order_no", "description", "max_points"],
+}
 # Columns that a change of a row leaves as they are.
 LASTING = ("created_by", "created_at", "hired_at")
 # Changes are decided in runs of this many sequence numbers, in parallel (see ``decide_in_order``).
@@ -56,13 +69,31 @@ def _known(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     )
 
 
-def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str], id_col: str | None,
+def received_changes(school: School, kind: str) -> DataFrame:
+    """The changes of one kind as sent, each once, with blanks around texts removed."""
+    rows = school.table("record_changes").where(F.col("kind") == kind).dropDuplicates(["seq"])
+    texts = {f.name for f in rows.schema if f.dataType.typeName() == "string"}
+    return rows.select("seq", "action", *(F.trim(c).alias(c) if c in texts else F.col(c) for c in FIELDS[kind]),
+                       "changed_by", "changed_at")
+
+
+def _spelled(changes: DataFrame, stored: DataFrame, key: str, new=F.upper) -> DataFrame:
+    """Writes the text ``key`` as ``stored`` has it, whatever its case and the blanks around it; else as ``new`` puts it."""
+    plain = F.upper(F.trim(key))
+    known = named_by(stored.select(plain.alias("__plain"), F.col(key).alias("__as")), changes.select(plain.alias("__plain")),
+                     ["__plain"]).groupBy("__plain").agg(F.min("__as").alias("__as"))
+    return changes.withColumn("__plain", plain).join(known, "__plain", "left").withColumn(
+        key, F.coalesce("__as", new(F.trim(key)))).drop("__plain", "__as")
+
+
+def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str], id_col: str,
                           checks: list[tuple[Column, str]], row: list[Column]) -> MergeOutcome:
     """Validates ``changes`` with ``checks`` (for inserts and updates), applies the valid ones in ``seq`` order per
     key and returns the new table and every change's decision.
 
-    ``row`` builds a table row from a change row and may use ``__id``, the row's id: the existing one, or
-    ``max(id) + seq`` of the insert that created the key in this batch.
+    ``row`` builds a table row from a change row. It may use ``__id``, the row's id, and ``__new``, a number from 1 that no
+    other changed row has. A key created in this batch has the highest id so far plus its insert's place among the accepted
+    inserts, which is also its ``__new``.
     """
     writes = F.col("action").isin(INSERT, UPDATE)
     gates = [(F.col("action").isin(*ACTIONS), "unknown action")]
@@ -76,18 +107,17 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, keys: list[str],
     invalid = checked.where(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
     decided = materialize(
         decide_in_order(valid, table.select(*keys), keys, ["seq"], bucket=F.floor(F.col("seq") / SEQ_RUN)))
-    # The insert that created a key's final row is its last accepted insert (every accepted change precedes the
-    # final one); both are aggregates per key.
-    created = decided.where(F.col("accepted") & (F.col("action") == INSERT)).groupBy(*keys).agg(
-        F.max("seq").alias("__created"))
-    final = last_accepted(decided, keys, ["seq"]).join(created, keys, "left")
-    if id_col is not None:
-        top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__top"))  # one row
-        existing = table.select(*keys, F.col(id_col).alias("__old"))
-        final = final.crossJoin(F.broadcast(top)).join(existing, keys, "left").withColumn(
-            "__id", F.when(F.col("__created").isNotNull(), F.col("__top") + F.col("__created"))
-            .otherwise(F.col("__old"))
-        )
+    # The insert that created a key's final row is its last accepted insert: every accepted change precedes the final one.
+    inserts = number_rows(decided.where(F.col("accepted") & (F.col("action") == INSERT)).select(*keys, "seq"), [F.col("seq")],
+                          "__created")
+    created = inserts.groupBy(*keys).agg(F.max("__created").alias("__created"))
+    last = decided.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("__last"))  # one row, as is the next
+    top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__top"))
+    existing = table.select(*keys, F.col(id_col).alias("__old"))
+    final = last_accepted(decided, keys, ["seq"]).join(created, keys, "left").crossJoin(F.broadcast(top)).crossJoin(
+        F.broadcast(last)).join(existing, keys, "left")
+    final = final.withColumn("__id", F.coalesce(F.col("__top") + F.col("__created"), "__old")).withColumn(
+        "__new", F.coalesce("__created", F.col("__last") + F.col("seq")))
     # A changed row keeps who created it and when, and a teacher the date of hiring.
     lasting = [c for c in LASTING if c in table.columns]
     stored = table.select(*keys, F.struct(F.lit(True).alias("found"), *lasting).alias("__stored"))
@@ -122,35 +152,35 @@ def merge_subjects(school: School, changes: DataFrame) -> MergeOutcome:
     return apply_catalog_changes(subjects, changes, ["code"], "subject_id", checks, row)
 
 
-def programs(school: School) -> DataFrame:
-    """The study programs named on classes: one row per program id with its code and name."""
-    return (
-        school.classes.where(F.col("program_id").isNotNull())
-        .groupBy("program_id")
-        .agg(F.min_by(F.struct("program_code", "program_name"), F.col("class_id")).alias("p"))
-        .select("program_id", F.col("p.program_code").alias("code"), F.col("p.program_name").alias("description"))
-    )
-
-
 def merge_programs(school: School, changes: DataFrame) -> MergeOutcome:
     """Study program changes keyed by code; a program that classes still follow cannot be deleted."""
-    table = programs(school)
-    changes = changes.join(table.select("code", "program_id"), "code", "left")
+    table = school.programs
+    changes = _spelled(changes, table, "code").join(table.select("code", "program_id"), "code", "left")
     changes = _referenced(changes, "program_id", school.classes, "program_id", "__referenced").drop("program_id")
     checks = [
         (_text_ok("code", CODE_LENGTH), "code is empty or longer than 15"),
         (_text_ok("description", 50), "description is empty or longer than 50"),
     ]
-    row = [F.col("__id").alias("program_id"), "code", "description"]
+    row = [F.col("__id").alias("program_id"), "code", "description", F.col("changed_by").alias("created_by"),
+           F.col("changed_at").alias("created_at")]
     return apply_catalog_changes(table, changes, ["code"], "program_id", checks, row)
 
 
+def classes_with_programs(classes: DataFrame, programs: DataFrame) -> DataFrame:
+    """Classes with the code and name that their program has now."""
+    named = programs.select("program_id", F.struct("code", "description").alias("__program"))
+    now = {"program_code": "__program.code", "program_name": "__program.description"}
+    return classes.join(named, "program_id", "left").select(*[
+        F.when(F.col("__program").isNotNull(), F.col(now[c])).otherwise(F.col(c)).alias(c) if c in now else F.col(c)
+        for c in classes.columns])
+
+
 def merge_classes(school: School, changes: DataFrame) -> MergeOutcome:
     """Class changes keyed by class code; the program must exist; a class with enrollments cannot be deleted."""
     classes = school.classes
-    progs = programs(school).select("program_id", F.col("code").alias("program_code"),
+    progs = school.programs.select("program_id", F.col("code").alias("program_code"),
                                     F.col("description").alias("program_name"))
-    changes = changes.join(classes.select("code", "class_id"), "code", "left")
+    changes = _spelled(changes, classes, "code").join(classes.select("code", "class_id"), "code", "left")
     changes = _referenced(changes, "class_id", school.enrollments, "class_id", "__referenced").drop("class_id")
     changes = _known(changes, "program_id", progs.select("program_id"), "__program")
     changes = changes.join(progs, "program_id", "left")
@@ -170,7 +200,7 @@ def merge_classes(school: School, changes: DataFrame) -> MergeOutcome:
 def merge_periods(school: School, changes: DataFrame) -> MergeOutcome:
     """School-year changes keyed by code, with four term date pairs that become the year's terms."""
     periods = school.periods
-    changes = changes.join(periods.select("code", "period_id"), "code", "left")
+    changes = _spelled(changes, periods, "code").join(periods.select("code", "period_id"), "code", "left")
     changes = _referenced(changes, "period_id", school.enrollments, "period_id", "__referenced").drop("period_id")
     ordered = F.col("start_date") <= F.col("end_date")
     for k in range(1, 5):
@@ -251,20 +281,37 @@ def merge_assessments(school: School, changes: DataFrame) -> MergeOutcome:
     return apply_catalog_changes(table, changes, keys, "assessment_id", checks, row)
 
 
+def plans_after(school: School, outcome: MergeOutcome) -> DataFrame:
+    """The class subjects with the grading plans that ``merge_assessments`` leaves, in order of term and number.
+
+    Only the plans with an accepted change are put together anew.
+    """
+    touched = outcome.decisions.where("accepted").select("class_subject_id").distinct()
+    fields = [f.name for f in school.class_subjects.schema["assessments"].dataType.elementType]
+    new = nest_sorted(named_by(outcome.table, touched, ["class_subject_id"]), ["class_subject_id"], ["term_no", "order_no"],
+                      fields, "__plan")
+    new = touched.join(new, "class_subject_id", "left").select("class_subject_id", F.coalesce("__plan", F.array()).alias("__plan"))
+    taught = school.class_subjects
+    return taught.join(new, "class_subject_id", "left").withColumn(
+        "assessments", F.coalesce("__plan", "assessments")).select(*taught.columns)
+
+
 PEOPLE_ROLES = ("A", "M", "P", "G")
 
 
 def merge_people(school: School, changes: DataFrame) -> MergeOutcome:
     """Person changes keyed by username, with teacher fields for roles M and P and student fields for role A.
 
-    New teachers and students get their teacher or student id the same way as new people get theirs.
+    New teachers and students get teacher or student ids above all others. Someone with enrollments stays a student, and
+    someone with classes a teacher, since those name them by these ids. A stored status is kept.
     """
     people = school.people
-    changes = changes.join(people.select("username", "student_id", "teacher_id"), "username", "left")
+    changes = _spelled(changes, people, "username", F.lower).join(
+        people.select("username", "student_id", "teacher_id"), "username", "left")
     changes = _referenced(changes, "student_id", school.enrollments, "student_id", "__enrolled")
     changes = _referenced(changes, "teacher_id", school.class_subjects, "teacher_id", "__teaching")
     changes = changes.withColumn("__referenced", F.col("__enrolled") | F.col("__teaching")).drop(
-        "student_id", "teacher_id", "__enrolled")
+        "student_id", "teacher_id")
     changes = _known(changes, "entry_period_id", school.periods.select("period_id"), "__entry")
     checks = [
         (_text_ok("username", 20), "user name is empty or longer than 20"),
@@ -273,13 +320,15 @@ def merge_people(school: School, changes: DataFrame) -> MergeOutcome:
         (_text_ok("email", 50) & F.col("email").contains("@"), "e-mail is not valid"),
         (F.col("role").isin(*PEOPLE_ROLES), "unknown role"),
         (~F.col("__teaching") | F.col("role").isin("M", "P"), "teacher still has classes"),
+        (~F.col("__enrolled") | (F.col("role") == "A"), "student has enrollments"),
         (_text_ok("phone", 15, required=False), "phone longer than 15"),
         (F.col("__entry"), "unknown entry year"),
     ]
     tops = people.agg(F.coalesce(F.max("teacher_id"), F.lit(0)).alias("__tt"),
                       F.coalesce(F.max("student_id"), F.lit(0)).alias("__ts"))
     old = people.select("username", F.col("teacher_id").alias("__old_t"), F.col("student_id").alias("__old_s"),
-                        F.col("must_change_password").alias("__mcp"), F.col("has_password").alias("__hp"))
+                        F.col("must_change_password").alias("__mcp"), F.col("has_password").alias("__hp"),
+                        F.col("teacher_status").alias("__status_t"), F.col("student_status").alias("__status_s"))
     changes = changes.crossJoin(F.broadcast(tops)).join(old, "username", "left")  # tops: one row
     teacher = F.col("role").isin("M", "P")
     student = F.col("role") == "A"
@@ -287,16 +336,16 @@ def merge_people(school: School, changes: DataFrame) -> MergeOutcome:
         F.col("__id").alias("person_id"), "username", "given_names", "surnames", "email", "sex", "role", "phone",
         F.coalesce(F.col("__mcp"), F.lit("Y")).alias("must_change_password"),
         F.coalesce(F.col("__hp"), F.lit("N")).alias("has_password"),
-        F.when(teacher, F.coalesce(F.col("__old_t"), F.col("__tt") + F.col("seq"))).alias("teacher_id"),
+        F.when(teacher, F.coalesce(F.col("__old_t"), F.col("__tt") + F.col("__new"))).alias("teacher_id"),
         F.when(teacher, F.col("specialty")).alias("specialty"), F.when(teacher, F.col("degree")).alias("degree"),
         F.when(teacher, F.col("salary")).cast("decimal(11,2)").alias("salary"),
         F.when(teacher, F.col("national_id")).alias("national_id"),
-        F.when(teacher, F.coalesce(F.col("teacher_status"), F.lit("A"))).alias("teacher_status"),
+        F.when(teacher, F.coalesce("__status_t", F.lit("A"))).alias("teacher_status"),
         F.when(teacher, F.col("changed_at")).alias("hired_at"),
-        F.when(student, F.coalesce(F.col("__old_s"), F.col("__ts") + F.col("seq"))).alias("student_id"),
+        F.when(student, F.coalesce(F.col("__old_s"), F.col("__ts") + F.col("__new"))).alias("student_id"),
         *[F.when(student, F.col(c)).alias(c) for c in ("contact1_name", "contact1_phone", "contact2_name",
                                                        "contact2_phone")],
-        F.when(student, F.coalesce(F.col("student_status"), F.lit("A"))).alias("student_status"),
+        F.when(student, F.coalesce("__status_s", F.lit("A"))).alias("student_status"),
         F.when(student, F.col("entry_period_id")).alias("entry_period_id"),
         F.when(student, F.col("entry_month")).cast("int").alias("entry_month"),
         F.col("changed_by").alias("created_by"), F.col("changed_at").alias("created_at"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aulaspark.functions.dates import Moment, moment
 from aulaspark.functions.text import contains_text, full_name
+from aulaspark.operators.changes import named_by
 from aulaspark.operators.filters import where_equal
 from aulaspark.operators.ordering import number_rows, page
 from aulaspark.operators.skew import join_split
@@ -167,22 +168,14 @@ def dashboard(school: School, upcoming: DataFrame, as_of: Moment = DEFAULT_AS_OF
     )
 
 
-INSTITUTION_SCHEMA = (
-    "name string, address string, department string, municipality string, zone string, phone string, "
-    "email string, director_id bigint, deputy_id bigint, tax_id string, ministry_code string"
-)
-
-
-def institution_profile(school: School, institution: DataFrame) -> DataFrame:
-    """The school's profile (one row per ``institution`` row) with its director's and deputy's full names.
-
-    ``institution`` carries the school's settings (``INSTITUTION_SCHEMA``); the director and deputy are person ids
-    looked up in people, so a missing or unknown person leaves the name null.
-    """
-    names = school.people.select("person_id", full_name().alias("full_name"))
+def institution_profile(school: School) -> DataFrame:
+    """Every school's settings with the full names of its director and deputy; null when the post names nobody known."""
+    institution = school.table("institution")
+    posts = institution.select(F.explode(F.array("director_id", "deputy_id")).alias("person_id"))
+    names = named_by(school.people, posts, ["person_id"]).select("person_id", full_name().alias("full_name"))
     director = names.select(F.col("person_id").alias("director_id"), F.col("full_name").alias("director_name"))
     deputy = names.select(F.col("person_id").alias("deputy_id"), F.col("full_name").alias("deputy_name"))
     return institution.join(director, "director_id", "left").join(deputy, "deputy_id", "left").select(
-        "name", "address", "department", "municipality", "zone", "phone", "email", "tax_id", "ministry_code",
+        "school_id", "name", "address", "department", "municipality", "zone", "phone", "email", "tax_id", "ministry_code",
         "director_id", "director_name", "deputy_id", "deputy_name",
     )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulaspark.functions.text import full_name
+from aulaspark.operators.changes import named_by
 from aulaspark.plans.academics import compute_results
-from aulaspark.plans.catalog_changes import programs
 from aulaspark.sources.tables import School
 
 RESULT_LABELS = {"G": "Aprobado", "P": "Reprobado", "D": "Recuperación"}
@@ -26,6 +26,13 @@ def _label(column: str, labels: dict[str, str]):
     return out
 
 
+def _with_creator(school: School, records: DataFrame) -> DataFrame:
+    """Records with the user name and full name of whoever entered them; few people do, so few are looked up."""
+    people = school.people.select(F.col("person_id").alias("created_by"), F.col("username").alias("creator_username"),
+                                  full_name().alias("creator_name"))
+    return records.join(named_by(people, records, ["created_by"]), "created_by", "left")
+
+
 def people_view(school: School) -> DataFrame:
     """People with their full name and the code of their entry school year."""
     periods = F.broadcast(school.periods.select(  # the handful of school years
@@ -35,13 +42,13 @@ def people_view(school: School) -> DataFrame:
 
 
 def periods_view(school: School) -> DataFrame:
-    """School years with a status label."""
-    return school.periods.withColumn("status_label", _label("status", PERIOD_STATUS_LABELS))
+    """School years with a status label and their creator."""
+    return _with_creator(school, school.periods).withColumn("status_label", _label("status", PERIOD_STATUS_LABELS))
 
 
 def programs_view(school: School) -> DataFrame:
-    """Study programs (as named on their classes)."""
-    return programs(school)
+    """Study programs with their creator."""
+    return _with_creator(school, school.programs)
 
 
 def classes_view(school: School) -> DataFrame:
@@ -50,8 +57,8 @@ def classes_view(school: School) -> DataFrame:
 
 
 def subjects_view(school: School) -> DataFrame:
-    """The subject catalogue."""
-    return school.subjects
+    """The subject catalogue with each subject's creator."""
+    return _with_creator(school, school.subjects)
 
 
 def enrollments_view(school: School) -> DataFrame:

@@ -107,6 +107,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("line_id", LONG), ("period_id", LONG), ("receipt_no", LONG), ("student_id", LONG),
         ("amount", T.DecimalType(10, 2)), ("paid_on", DATE),
     ),
+    "institution": _struct(
+        ("school_id", LONG), ("name", STR), ("address", STR), ("department", STR), ("municipality", STR), ("zone", STR),
+        ("phone", STR), ("email", STR), ("director_id", LONG), ("deputy_id", LONG), ("tax_id", STR), ("ministry_code", STR),
+    ),
+    "record_changes": _struct(
+        ("seq", LONG), ("kind", STR), ("action", STR), ("code", STR), ("description", STR), ("name", STR), ("section", STR),
+        ("level", INT), ("program_id", LONG), ("start_date", DATE), ("end_date", DATE), ("status", STR),
+        *((f"term{n}_{end}", DATE) for n in range(1, 5) for end in ("start", "end")),
+        ("username", STR), ("given_names", STR), ("surnames", STR), ("email", STR), ("sex", STR), ("role", STR), ("phone", STR),
+        ("specialty", STR), ("degree", STR), ("salary", T.DecimalType(11, 2)), ("national_id", STR), ("contact1_name", STR),
+        ("contact1_phone", STR), ("contact2_name", STR), ("contact2_phone", STR), ("entry_period_id", LONG), ("entry_month", INT),
+        ("period_id", LONG), ("class_id", LONG), ("subject_id", LONG), ("teacher_id", LONG), ("class_subject_id", LONG),
+        ("term_no", INT), ("order_no", SHORT), ("max_points", SHORT), ("changed_by", LONG), ("changed_at", TS),
+    ),
     "api_requests": _struct(
         ("request_id", LONG), ("received_at", TS), ("route", STR), ("user_id", LONG), ("body", STR),
     ),
@@ -197,6 +211,19 @@ class School:
     def api_requests(self) -> DataFrame:
         return self.table("api_requests")
 
+    @property
+    def programs(self) -> DataFrame:
+        """Study programs: program_id, code, description and who entered them when.
+
+        Until a table of their own is given (``with_tables(programs=...)``), each is as its lowest-numbered class has it.
+        """
+        if "programs" in self._overrides:
+            return self._overrides["programs"]
+        named = F.struct("program_code", "program_name", "created_by", "created_at")
+        found = self.classes.where("program_id is not null").groupBy("program_id").agg(F.min_by(named, "class_id").alias("p"))
+        return found.select("program_id", F.col("p.program_code").alias("code"), F.col("p.program_name").alias("description"),
+                            "p.created_by", "p.created_at")
+
     # Shared derived tables ---------------------------------------------------------------------------------
     @property
     def terms(self) -> DataFrame:
