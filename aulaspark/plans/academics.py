@@ -70,14 +70,13 @@ def _score_totals(school: School, by_term: bool, period_id: int | None = None, p
     are dropped before the aggregation's shuffle.
     """
     keys = ["enrollment_id", "class_subject_id"] + (["term_no"] if by_term else [])
-    plan = _in_scope(school.assessments, period_id, periods).select("assessment_id", "class_subject_id", "term_no")
-    return (
-        _only(school.scores, chosen).where(F.col("score").isNotNull())
-        .select("enrollment_id", "assessment_id", "score")
-        .join(plan, "assessment_id")
-        .groupBy(*keys)
-        .agg(F.sum("score").alias("points"))
-    )
+    scores = _only(school.scores, chosen).where(F.col("score").isNotNull())
+    if "class_subject_id" in scores.columns:  # as ``buckets.store_by_enrollment`` keeps them
+        placed = _in_scope(scores.where("class_subject_id is not null"), period_id, periods)
+    else:
+        plan = _in_scope(school.assessments, period_id, periods).select("assessment_id", "class_subject_id", "term_no")
+        placed = scores.select("enrollment_id", "assessment_id", "score").join(plan, "assessment_id")
+    return placed.groupBy(*keys).agg(F.sum("score").alias("points"))
 
 
 def report_card(school: School, enrollment_terms: DataFrame | None = None, student_id: int | None = None,
@@ -89,25 +88,32 @@ def report_card(school: School, enrollment_terms: DataFrame | None = None, stude
     such as balances ride along into the grid before it is expanded by subject and shuffled. ``student_id`` and
     ``period_id`` limit the cards to one student or school year.
     """
-    if enrollment_terms is None:
-        enrollments = where_equal(school.enrollments, student_id=student_id, period_id=period_id).select(
-            "enrollment_id", "student_id", "period_id", "class_id")
-        terms = F.broadcast(school.terms.select("period_id", "term_id", "term_no"))  # 4 per school year
-        per_term = enrollments.join(terms, "period_id")
-    else:
-        per_term = where_equal(enrollment_terms, student_id=student_id, period_id=period_id)
-    extra = [c for c in per_term.columns if c not in ("enrollment_id", "student_id", "period_id", "class_id",
-                                                       "term_id", "term_no")]
-    grid = per_term.join(subject_numbers(school), ["period_id", "class_id"])
     chosen = None
     if given(student_id):
         chosen = where_equal(school.enrollments, student_id=student_id, period_id=period_id)
     totals = _score_totals(school, True, period_id, chosen=chosen)
-    return grid.join(totals, ["enrollment_id", "class_subject_id", "term_no"], "left").select(
+    enrollments = where_equal(school.enrollments, student_id=student_id, period_id=period_id).select(
+        "enrollment_id", "student_id", "period_id", "class_id")
+    terms = F.broadcast(school.terms.select("period_id", "term_id", "term_no"))  # 4 per school year
+    subjects = subject_numbers(school)
+    if enrollment_terms is None and "class_subject_id" in school.scores.columns:
+        # Scores that lie by enrollment meet theirs before it is spread over subjects and terms, and are never shuffled.
+        place = F.struct("class_subject_id", F.col("term_no").cast("int").alias("term_no"))
+        marks = totals.groupBy("enrollment_id").agg(F.map_from_entries(F.collect_list(F.struct(place, "points"))).alias("marks"))
+        grid = enrollments.join(marks, "enrollment_id", "left").join(subjects, ["period_id", "class_id"]).join(
+            terms, "period_id").withColumn("points", F.col("marks")[place]).drop("marks")
+    else:
+        per_term = enrollments.join(terms, "period_id") if enrollment_terms is None else where_equal(
+            enrollment_terms, student_id=student_id, period_id=period_id)
+        grid = per_term.join(subjects, ["period_id", "class_id"]).join(
+            totals, ["enrollment_id", "class_subject_id", "term_no"], "left")
+    known = ("enrollment_id", "student_id", "period_id", "class_id", "subject_id", "subject_no", "term_id", "term_no",
+             "class_subject_id", "points")
+    return grid.select(
         "enrollment_id", "student_id", "period_id", "class_id", "subject_id",
         F.col("subject_no").cast("int"), "term_id", F.col("term_no").cast("int"),
         F.coalesce(F.col("points"), F.lit(0)).cast("decimal(15,2)").alias("total"),
-        *extra,
+        *[c for c in grid.columns if c not in known],
     )
 
 
