@@ -82,6 +82,15 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return lines.drop_repeated_lines(table(spark, folder, "documents"))
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines of eight words or more that nearly repeat one of an earlier document.
+
+    ``removed_lines`` numbers them from 1.
+    """
+    found = lines.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), short_lines=False, within=False)
+    return found.select("doc_id", "text", F.transform("removed", lambda r: r["line"] + 1).alias("removed_lines"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash of three-word shingles and its group of documents linked by at most three bits."""
     return simhash.near_duplicates(table(spark, folder, "documents"), words_per_shingle=3, radius=3)
