@@ -87,7 +87,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
     ``removed_lines`` numbers them from 1.
     """
-    found = lines.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), short_lines=False, within=False)
+    found = lines.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), min_words=8, within=False)
     return found.select("doc_id", "text", F.transform("removed", lambda r: r["line"] + 1).alias("removed_lines"))
 
 

@@ -80,19 +80,24 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-@pytest.mark.parametrize("short_lines, within", [(True, True), (False, False)])
-def test_repeated_lines(spark, texts, short_lines, within):
+@pytest.mark.parametrize("min_words, within", [(None, True), (8, False)])
+def test_repeated_lines(spark, texts, min_words, within):
+    def tokens(line: str) -> set:
+        if min_words:
+            own = {*re.findall(r"[^\W_]+", line.lower())}
+            return own if len(own) >= min_words else set()
+        w = re.findall(r"[^\x20\x09-\x0D]+", line)
+        return {tuple(w[i : i + 5]) for i in range(max(len(w) - 4, min(len(w), 1)))}
+
     seen, want = [], {}
     for key, text, _ in sorted({t for t in texts if t[1]}):
         for at, line in enumerate(text.split("\n")):
-            own = {*re.findall(r"[^\W_]+", line.lower())}
-            if len(own) < 8:
-                own = {("whole", *re.findall(r"[^\x20\x09-\x0D]+", line))} - {("whole",)} if short_lines else set()
+            own = tokens(line)
             if own and any(5 * len(own & s) >= 4 * len(own | s) for k, s in seen if within or k < key):
                 want.setdefault(key, []).append(at)
             seen += [(key, own)] if own else []
     docs = spark.createDataFrame(texts, DOCS).selectExpr("*", "1 as removed")
-    out = lines.drop_repeated_lines(docs, short_lines=short_lines, within=within).collect()
+    out = lines.drop_repeated_lines(docs, min_words, within).collect()
     assert {r["doc_id"]: [x["line"] for x in r["removed"]] for r in out if r["removed"]} == want
     assert len(out) == len(texts) and len(want) > 60
     for r in out:
