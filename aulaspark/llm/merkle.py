@@ -77,13 +77,13 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     """
     keyed = documents.withColumn("__id", F.coalesce("doc_id", F.lit(-(1 << 63))))
     keyed = keyed.withColumn("__block", F.shiftright("__id", BLOCK_BITS))
-    heads = number_rows(keyed.groupBy("__block").agg(F.max("__id").alias("head")), [F.desc("__block")]).checkpoint()
+    heads = number_rows(keyed.groupBy("__block").agg(F.max("__id").alias("__head")), [F.desc("__block")], "__n").checkpoint()
     total = heads.count()
-    before = heads.select(F.col("__block").alias("to"), (F.col("position") % max(total, 1) + 1).alias("position"))
-    links = heads.join(before, "position").select("head", "to")
+    before = heads.select(F.col("__block").alias("__to"), (F.col("__n") % max(total, 1) + 1).alias("__n"))
+    links = heads.join(before, "__n").select("__head", "__to")
     if total <= BROADCAST_ROWS:
         links = F.broadcast(links)
-    guests = keyed.join(links, F.col("__id") == F.col("head")).withColumn("__block", F.col("to")).drop("head", "to")
+    guests = keyed.join(links, F.col("__id") == F.col("__head")).withColumn("__block", F.col("__to")).drop("__head", "__to")
     both = keyed.withColumn("__guest", F.lit(False)).unionByName(guests.withColumn("__guest", F.lit(True)))
     order = Window.partitionBy("__block").orderBy("__guest", F.desc("__id"), *columns)
     for c in columns:

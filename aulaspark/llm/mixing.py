@@ -97,16 +97,16 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     targets = apportion(targets, [], [F.asc_nulls_last("source")], "target", blocks, "blocks")
     named = cells.join(F.broadcast(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
     quotas = apportion(named.drop("of"), ["source"], ["shard"], "shard_size", F.col("blocks"), "quota").select(
-        F.col("source").alias("of"), F.col("shard").alias("at"), "shard_size", "source_size", "target",
-        (F.col("quota") * BLOCK_WORDS).alias("quota")).checkpoint()
+        F.col("source").alias("__of"), F.col("shard").alias("__at"), F.col("shard_size").alias("__shard_size"), "source_size",
+        "target", (F.col("quota") * BLOCK_WORDS).alias("__quota")).checkpoint()
     if quotas.count() <= BROADCAST_ROWS:
         quotas = F.broadcast(quotas)
 
     order = Window.partitionBy("source", "__shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     placed = sized.select(*kept, "size", shard.alias("__shard")).withColumn(
         "__before", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("of")) & (F.col("__shard") == F.col("at")))
-    taken = sum((F.greatest(F.lit(0), F.least("size", F.col("quota") - F.col("shard_size") * n - F.col("__before")))
+    placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("__of")) & (F.col("__shard") == F.col("__at")))
+    taken = sum((F.greatest(F.lit(0), F.least("size", F.col("__quota") - F.col("__shard_size") * n - F.col("__before")))
                  for n in range(most)), F.lit(0))
     return placed.select(*kept, "size", "source_size", "target", taken.cast("long").alias("taken"))
 
