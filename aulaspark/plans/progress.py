@@ -11,6 +11,8 @@ from aulaspark.sources.tables import School
 
 #: The terms whose scores are known at mid-year.
 KNOWN_TERMS = 2
+#: A subject's fitted line counts against the plain average of the known terms as its earlier marks do against so many.
+PRIOR_MARKS = 100
 POINTS = "decimal(15,2)"
 
 
@@ -76,8 +78,8 @@ def final_mark_forecast(school: School, period_id: int | None = None,
                         pass_mark: float = DEFAULT_PASS_MARK) -> DataFrame:
     """Final marks expected from the scores of the first two terms, and who is at risk of failing.
 
-    A line per subject is fitted to the points and final marks of all earlier school years; a subject without such
-    years takes the average of the known terms. ``period_id`` defaults to the latest school year with enrollments.
+    A line per subject is fitted to the points and final marks of all earlier school years, and pulled towards the average
+    of the known terms while there are few of them, since it then follows chance; without any, that average stands. ``period_id`` defaults to the latest school year with enrollments.
     """
     years = school.periods.select("period_id", "start_date", F.size("terms").alias("terms"))  # a handful of rows
     if period_id is None:
@@ -103,8 +105,10 @@ def final_mark_forecast(school: School, period_id: int | None = None,
     known = F.col("known_points").cast("double")
     final_mark = F.coalesce("points", F.lit(0)).cast("double") / F.col("terms")
     lines = rows.where(~F.col("current") & (F.col("terms") > 0)).groupBy("subject_id").agg(
-        F.regr_slope(final_mark, known).alias("slope"), F.regr_intercept(final_mark, known).alias("intercept"))
-    forecast = F.coalesce(F.col("intercept") + F.col("slope") * known, known / KNOWN_TERMS)
+        F.regr_slope(final_mark, known).alias("slope"), F.regr_intercept(final_mark, known).alias("intercept"),
+        F.count(F.lit(1)).alias("marks"))
+    plain, weight = known / KNOWN_TERMS, F.col("marks") / (F.col("marks") + PRIOR_MARKS)
+    forecast = F.coalesce(plain + (F.col("intercept") + F.col("slope") * known - plain) * weight, plain)
     # One line per subject of the small, fixed catalogue.
     return rows.where("current").join(F.broadcast(lines), "subject_id", "left").withColumn("forecast", forecast).select(
         "enrollment_id", "subject_id", "student_id", "class_id", "known_points", "forecast",

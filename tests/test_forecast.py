@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,16 +12,16 @@ from aulaspark.plans.progress import final_mark_forecast
 from aulaspark.sources.tables import School
 
 
-@pytest.mark.parametrize("period_id", [2, 4, 7])
-def test_error_is_at_most_that_of_the_known_average(spark, sf001, period_id):
-    school = School(spark, sf001)
+@pytest.mark.parametrize("size, period_id", [(s, p) for s in ("sf0.001", "sf0.01", "odd") for p in range(1, 9)])
+def test_error_is_at_most_that_of_the_known_average(spark, data_root, size, period_id):
+    school = School(spark, os.path.join(data_root, size))
     actual = final_marks(school, period_id=period_id).select("enrollment_id", "subject_id", "final_mark")
     rows = final_mark_forecast(school, period_id).join(actual, ["enrollment_id", "subject_id"])
     rms = lambda estimate: F.sqrt(F.avg(F.pow(estimate - F.col("final_mark").cast("double"), F.lit(2))))
     got = rows.agg(F.count("*").alias("n"), rms(F.col("forecast")).alias("ours"),
                    rms(F.col("known_points").cast("double") / 2).alias("plain")).first()
     assert got.n == actual.count() > 0
-    assert got.ours <= got.plain
+    assert got.ours <= got.plain + 1e-9
 
 
 def test_later_terms_of_the_forecast_year_change_nothing(spark, sf0001):
