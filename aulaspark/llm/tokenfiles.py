@@ -24,16 +24,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aulaspark.llm.bpe import SPLIT, SPLIT_ASCII
-
 END = 0
 #: A file is closed once it holds so many ids, 8 to 10 MB.
 FILE_IDS = 1 << 22
 BLOCK_BITS = 512
 ROWS = 256
 KEPT_PIECES = 1_000_000
-#: Signs that the vocabulary's library and ``SPLIT`` may class differently, being of different Unicode versions.
-_UNSURE = re.compile("[^\x00-\u0557]")
+#: New words that are encoded in one go; the tokenizer slows down on longer texts.
+GROUP = 32
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Words between white space with the space before them, and what other white space there is.
+PIECES = re.compile(" ?[^%s]+|[%s]+(?![^%s])|[%s]+" % ((_SPACE,) * 4))
 
 
 class Plane:
@@ -130,32 +131,42 @@ class WaveletMatrix:
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer that cuts them by ``SPLIT``, asking it only once for frequent pieces."""
+    """Encodes texts with a byte-level tokenizer, asking it only once for frequent pieces.
+
+    Such a tokenizer always cuts texts at the ends of ``PIECES``, so these can be encoded one by one. New words are encoded
+    together: each stands on a line of its own and ends before the id of the line end.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # text that looks like a special token is ordinary text
+        self.line_end, = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [self._split(t) for t in texts]
+        pieces = [PIECES.findall(t) for t in texts]
         ids = [list(map(self.known.get, own)) for own in pieces]
         open_ = [n for n, own in enumerate(ids) if None in own]
-        fresh = list({p for n in open_ for p, i in zip(pieces[n], ids[n]) if i is None})
-        found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        new = {p: array("I", e.ids).tobytes() for p, e in zip(fresh, found)}
+        fresh = {p for n in open_ for p, i in zip(pieces[n], ids[n]) if i is None}
+        blank = [p for p in fresh if p.isspace()]
+        found = self.tokenizer.encode_batch_fast(blank, add_special_tokens=False)
+        new = self._encode_words([p for p in fresh if not p.isspace()])
+        new.update((p, array("I", e.ids).tobytes()) for p, e in zip(blank, found))
         for n in open_:
             ids[n] = [new[p] if i is None else i for p, i in zip(pieces[n], ids[n])]
         short = (p for p in fresh if len(p) <= 50)
         self.known.update((p, new[p]) for p in islice(short, max(0, KEPT_PIECES - len(self.known))))
         return [np.frombuffer(b"".join(own), np.uint32) for own in ids]
 
-    @staticmethod
-    def _split(text: str) -> list[str]:
-        """Pieces that are encoded one by one; a text whose cuts are unsure is one piece."""
-        if text.isascii():
-            return SPLIT_ASCII.findall(text)
-        return [text] if _UNSURE.search(text) else SPLIT.findall(text)
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        lines = [f"{w}\n" for w in words]
+        groups = ["".join(lines[at : at + GROUP]) for at in range(0, len(lines), GROUP)]
+        found = array("I")
+        for group in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False):
+            found.extend(group.ids)
+        ends = 4 * np.flatnonzero(np.frombuffer(found, np.uint32) == self.line_end)
+        data = found.tobytes()
+        return {w: data[start:end] for w, start, end in zip(words, [0, *(ends + 4).tolist()], ends.tolist())}
 
 
 @lru_cache(maxsize=1)
