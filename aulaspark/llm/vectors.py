@@ -13,10 +13,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulaspark.llm.negatives import inner_products
+
 LEVELS = (4, 16)
-SLICE_ROWS = 4096
-BLOCK_QUERIES = 2048
-LARGEST = 1 << 30
+#: A task holds so many components of vectors, and as many of queries: 16 MB each.
+TASK_COMPONENTS = 1 << 21
+#: Below that size vectors are spread over all cores, but in slices of no fewer rows.
+LEAST_ROWS = 4096
+#: So many queries are compared at a time.
+QUERIES = 2048
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -33,9 +38,8 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 def best_in_slice(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   k: int) -> pd.DataFrame:
     """The ``k`` vectors of highest inner product with each query, ties to smaller ids, never the query's own id."""
-    largest = max(np.abs(queries).max(initial=0), np.abs(vectors).max(initial=0))
-    exact = float if int(largest) ** 2 * vectors.shape[1] < 1 << 52 else np.int64
     q, x = queries.astype(float), vectors.astype(float)
+    small = np.abs(q).max(initial=0) * np.abs(x).max(initial=0) * x.shape[1] < 1 << 52
     levels = [(segment_statistics(q, n), segment_statistics(x, n)) for n in LEVELS]
     slack = 1e-9 * (1 + np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(x, axis=1).max(initial=0))
     least = np.full(len(q), -np.inf)
@@ -46,13 +50,13 @@ def best_in_slice(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         for of_queries, of_vectors in levels:
             open_ &= of_queries @ of_vectors[part].T >= least[:, None] - slack
         rows, columns = np.nonzero(open_)
-        if len(rows) * 8 > open_.size:
-            scores = (queries.astype(exact) @ vectors[part].astype(exact).T)[rows, columns]
+        if small and len(rows) * 8 <= open_.size:
+            scores = np.einsum("ij,ij->i", q[rows], x[part][columns])
         else:
-            scores = np.einsum("ij,ij->i", queries[rows].astype(exact), vectors[part][columns].astype(exact))
+            scores = inner_products(queries, vectors[part])[rows, columns]
         found = np.column_stack([rows, scores.astype(np.int64), columns + at])
         found = np.concatenate([best, found[scores >= least[rows]]])
-        found = found[np.lexsort((ids[found[:, 2]], -found[:, 1], found[:, 0]))]
+        found = found[np.lexsort((ids[found[:, 2]], ~found[:, 1], found[:, 0]))]
         place = np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0])
         best = found[place < k]
         last = found[place == k - 1]
@@ -61,27 +65,31 @@ def best_in_slice(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
 
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """(vec_id, vector): components times ``scale``, rounded down.
+    """(vec_id, vector): components times ``scale``, rounded down to long.
 
-    Vectors that are null or empty, or hold a null, a component that is not finite or one beyond 30 bits after
-    scaling, are left out, and so are null ids. Of an id's repeated rows the greatest vector counts.
+    Vectors that are null or empty, or hold a null or a component that is not finite, are left out, and so are null ids.
     """
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
-    return embeddings.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & sound).groupBy("vec_id").agg(
-        F.max(whole).alias("vector"))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    return embeddings.where("vec_id is not null and size(embedding) > 0").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
 
 
 def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """For each of ``queries`` its ``k`` rows of ``embeddings`` of highest inner product: query_id, rank, vec_id, score.
 
-    Both are (vec_id long, vector array<long>) with each id once. Ties go to the smaller vec_id, a query's own id takes
-    no part, and vectors of another length are not compared. Queries meet vectors in blocks: every task compares at
-    most about ``BLOCK_QUERIES`` queries with ``SLICE_ROWS`` vectors.
+    Both are (vec_id long, vector array<long>). Ties go to the smaller vec_id, rows with a query's own id take no part, and
+    vectors of another length are not compared. Other rows that share an id count one by one; of queries that share an id
+    the greatest vector asks. Scores beyond the range of a long count as its ends.
+
+    Queries meet vectors in blocks of bounded size. The larger the blocks, the fewer copies of either side move.
     """
-    slices = max(1, -(-embeddings.count() // SLICE_ROWS))
-    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
+    queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    longest = F.coalesce(F.max(F.size("vector")), F.lit(1))
+    rows, size = embeddings.agg(F.count("*"), longest).first()
+    held = max(1, TASK_COMPONENTS // size)
+    slices = max(1, -(-rows // held), min(embeddings.sparkSession.sparkContext.defaultParallelism, -(-rows // LEAST_ROWS)))
+    blocks = max(1, -(-queries.count() // held))
+    part = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     asked = queries.select("vec_id", "vector", F.lit(True).alias("asks"), part(blocks).alias("block"),
                            every(slices).alias("slice"))
@@ -90,10 +98,11 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         asks = rows["asks"].to_numpy()
-        if asks.all() or not asks.any():
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_list())
-        return best_in_slice(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
+        own, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
+        none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        return pd.concat([none, *(best_in_slice(ids[some], vectors[some], ids[own], vectors[own], k) for some in (
+            asking[at : at + QUERIES] for at in range(0, len(asking) if len(own) else 0, QUERIES)))])
 
     found = asked.unionByName(there).groupBy("block", "slice", F.size("vector")).applyInPandas(
         search, "query_id long, vec_id long, score long")

@@ -5,6 +5,7 @@ All texts, pages and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import hashlib
 import os
 import random
@@ -172,18 +173,24 @@ def test_apportionment_gives_seats_by_highest_quotient(spark):
     assert [r["n"] for r in out] == seats
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("components", [vectors.TASK_COMPONENTS, 300])
+def test_nearest_vectors(spark, monkeypatch, components):
+    monkeypatch.setattr(vectors, "TASK_COMPONENTS", components)
     rnd = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rnd.normal(size=12).round(1)]) for i in range(300)]
-    odd = [(900, None), (950, []), (951, [float("nan")] * 12), (952, [None] * 12), (953, [1.0]), (3, rows[3][1])]
-    whole = vectors.quantized(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>"))
+    rows += [rows[3], rows[3], (4, rows[5][1])]  # rows that repeat an id are candidates like any other
+    rows += [(i, [float(x) for x in (rnd.normal(size=5) * size).round()]) for i, size in zip(range(1000, 1090), [1e6, 3, 1e12] * 30)]
+    odd = [(900, None), (950, []), (951, [float("nan")] * 12), (952, [None] * 12), (953, [1.0]), (None, rows[0][1])]
+    whole = vectors.quantized(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>"))
     out = vectors.nearest_vectors(whole, whole.where("vec_id % 50 = 0"), k=5).collect()
-    x = np.floor(256 * np.array([r[1] for r in rows], np.float32).astype(float)).astype(int)
+    x = [(i, [math.floor(256 * c) for c in v]) for i, v in rows]
     want = []
-    for q in range(0, 300, 50):
-        best = sorted((i for i in range(300) if i != q), key=lambda i: (-(x[i] @ x[q]), i))[:5]
-        want += [(q, n + 1, i, int(x[i] @ x[q])) for n, i in enumerate(best)]
-    assert sorted(map(tuple, out)) == want
+    for q, own in x:
+        if q % 50 == 0:
+            scores = [(sum(a * b for a, b in zip(own, v)), i) for i, v in x if i != q and len(v) == len(own)]
+            best = sorted((-max(-(1 << 63), min(s, (1 << 63) - 1)), i) for s, i in scores)[:5]
+            want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, out)) == sorted(want)
 
 
 def test_urls(spark):
