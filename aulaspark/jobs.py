@@ -137,6 +137,16 @@ def people_search(spark: SparkSession, folder: str, **options) -> DataFrame:
     return directory.people_search(School(spark, folder), **options)
 
 
+def store_people(spark: SparkSession, folder: str, path: str) -> None:
+    """Stores the directory in the new folder ``path``, so that any page and any search reads only what it needs."""
+    directory.store_people(School(spark, folder), path)
+
+
+def people_lookup(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """People whose full name contains ``term``, with their position in the directory, read through its letter index."""
+    return directory.people_lookup(School(spark, folder), **options)
+
+
 def teacher_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Active teachers (roles M and P) by name, with their count."""
     return directory.teacher_list(School(spark, folder), **options)

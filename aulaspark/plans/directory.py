@@ -16,6 +16,8 @@ from aulaspark.operators.filters import where_equal
 from aulaspark.operators.ordering import number_rows, page
 from aulaspark.operators.skew import join_split
 from aulaspark.plans.tuition import DEFAULT_AS_OF, current_class, solvency_summary
+from aulaspark.session import run_folder
+from aulaspark.sources.stored_lists import search_list, store_list
 from aulaspark.sources.tables import School
 
 TEACHER_ROLES = ("M", "P")
@@ -58,6 +60,24 @@ def people_search(school: School, term: str = "ar") -> DataFrame:
     )
 
 
+def store_people(school: School, path: str) -> None:
+    """Stores the directory by full name in the new folder ``path``, to be paged with ``list_page`` and searched."""
+    rows = school.people.select("person_id", "username", full_name().alias("full_name"), "email", "role")
+    store_list(rows, _by_name(), path, searched=["full_name"])
+
+
+def people_lookup(school: School, term: str = "gar", stored: str | None = None) -> DataFrame:
+    """People whose full name contains ``term``, with their position in the directory, read through its letter index.
+
+    ``stored`` is a folder that ``store_people`` wrote; without it the directory is stored anew.
+    """
+    spark = school.people.sparkSession
+    if stored is None:
+        stored = run_folder(spark, "people")
+        store_people(school, stored)
+    return search_list(spark, stored, "full_name", term).select("position", "person_id", "username", "full_name", "email", "role")
+
+
 def _numbered_with_total(rows: DataFrame) -> DataFrame:
     numbered = number_rows(rows, _by_name())
     total = rows.agg(F.count(F.lit(1)).alias("total"))  # one row
