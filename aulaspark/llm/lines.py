@@ -1,12 +1,19 @@
 """Removing lines that repeat, or nearly repeat, a line of an earlier document.
 
 Lines are compared as sets of five-word shingles, or of single words, and a line goes when its Jaccard similarity to an
-earlier line is 0.8 or more. Equal lines meet by their digest. The others meet in an exact set-similarity join: tokens are
-ordered by rarity, and two similar lines must share one of the first fifth of them (prefix filter), be of similar size
-(length filter) and still have enough tokens to come after the shared one (positional filter). Every token also sets one of
-64 bits, and two lines differ in as many tokens at least as in bits. What passes is verified.
+earlier line is 0.8 or more. Equal lines meet by their digest. The others meet in an exact set-similarity join by keys of
+which two similar lines must share one:
 
-Copies of a line count once in the join, and each line is first compared with the earliest line of its token only. That
+- one of a line's first shingles in the order of their digests. A fifth of them at most differs, so one of the first fifth
+  and one more is in both lines (prefix filter). Lines of which very many share a shingle are joined once more, with their
+  shingles ordered by rarity among them.
+- or two neighbours in the order of a line's words by rarity in all documents. A word that only one line has parts one pair
+  of neighbours at most, so one of the first two fifths and one more is in both lines.
+
+What shares a key is verified. Every token also sets one of 64 bits, and two lines differ
+in as many tokens at least as in bits.
+
+Copies of a line count once in the join, and each line is first compared with the earliest line of its key only. That
 settles the lines of large groups, so only those left over meet all others. Blank lines part paragraphs and always stay.
 """
 
@@ -15,7 +22,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulaspark.session import checkpoint_root, run_folder
@@ -24,49 +31,66 @@ WORDS = 5
 SIMILAR = 0.8
 #: Tokens are counted in so many groups; a group's count stands for the rarity of its tokens.
 RARITY_GROUPS = 1 << 16
-#: Rarity only orders the tokens, and any fixed order gives the same matches: one in so many documents is counted.
-RARITY_SAMPLE = 16
+#: More lines than this with the same shingle are brought together by rarer shingles instead.
+CROWD = 1000
 #: Places of up to so many lines, about 50 bytes each, are sent to every task instead of shuffling texts.
 BROADCAST_LINES = 1_000_000
 _SPACE = r"[\x20\x09-\x0D]+"
 _NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def shingles(line: Column) -> Column:
-    """Digests of the five-word shingles of a line in order: one for a shorter line, none for a blank one."""
-    def of(words: Column) -> Column:
-        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (WORDS - 1), F.least(F.size(words), F.lit(1))))
-        return F.transform(starts, lambda w, i: F.xxhash64(w, *(F.get(words, i + n) for n in range(1, WORDS))))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of an array that is worked out once, however often ``use`` names it."""
+    return F.flatten(F.transform(F.array(value), use))
+
+
+def spaced_words(text: Column) -> Column:
+    """Digests of the words between white space, in order."""
+    # Splitting at a single blank takes half the time of a pattern.
+    found = F.when(text.rlike(r"[\x09-\x0D]"), F.split(text, _SPACE)).otherwise(F.split(text, " "))
+    return F.transform(F.array_remove(found, ""), lambda w: F.xxhash64(w))
 
-    hashed = F.transform(F.array_remove(F.split(line, _SPACE), ""), lambda w: F.xxhash64(w))
-    # Bound once by a one-element array, so that the words are not hashed anew for every shingle.
-    return F.flatten(F.transform(F.array(hashed), of))
 
+def lettered_words(text: Column) -> Column:
+    """Digests of the different words, which are runs of letters, marks and numbers in any case."""
+    found = F.array_remove(F.split(F.lower(text), _NO_WORD), "")
+    return F.array_distinct(F.transform(found, lambda w: F.xxhash64(w)))
 
-def words(line: Column, at_least: int) -> Column:
-    """Digests of the different words of a line, which are runs of letters, marks and numbers in any case; none for a line
-    of fewer than ``at_least``."""
-    found = F.transform(F.array_remove(F.split(F.lower(line), _NO_WORD), ""), lambda w: F.xxhash64(w))
-    return F.flatten(F.filter(F.array(F.array_distinct(found)), lambda w: F.size(w) >= at_least))
 
+def shingles(words: Column) -> Column:
+    """The different five-word shingles of a line's words: one for a shorter line, none for a blank one."""
+    def of(w: Column) -> Column:
+        starts = F.slice(w, F.lit(1), F.greatest(F.size(w) - (WORDS - 1), F.least(F.size(w), F.lit(1))))
+        return F.transform(starts, lambda first, i: F.xxhash64(first, *(F.get(w, i + n) for n in range(1, WORDS))))
+    return F.array_distinct(_bound(words, of))
 
-def rarity_classes(documents: DataFrame, tokens: Callable[[Column], Column]) -> list[int]:
-    """For each group of tokens, the order of magnitude (power of two) of its occurrences in a sample of ``documents``."""
-    some = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(RARITY_SAMPLE)) == 0)
-    lines = some.select(F.explode(F.split("text", "\n")).alias("line"))
-    rows = lines.select(F.explode(tokens(F.col("line"))).alias("t")).groupBy(
-        F.pmod("t", F.lit(RARITY_GROUPS)).cast("int").alias("g")).count().collect()
+
+def rarity_ranks(tokens: DataFrame) -> Callable[[Column], Column]:
+    """Counts all of the column ``tokens``; returns what turns a token into a number that sorts rare tokens first.
+
+    The number holds the order of magnitude (power of two) of the token's group in the top byte and its digest below.
+    """
+    group = lambda t: t.bitwiseAND(F.lit(RARITY_GROUPS - 1)).cast("int")
     classes = [0] * RARITY_GROUPS
-    for r in rows:
-        classes[r["g"]] = r["count"].bit_length()
-    return classes
+    for r in tokens.select(F.explode("tokens").alias("t")).groupBy(group(F.col("t")).alias("g")).count().collect():
+        classes[r["g"]] = r["count"].bit_length() << 56
+    known = F.from_json(F.lit(json.dumps(classes)), "array<bigint>")
+    return lambda t: F.get(known, group(t)) + F.shiftrightunsigned(t, 8)
 
 
-def by_rarity(tokens: Column, classes: list[int]) -> Column:
-    """Different tokens as numbers that sort by rarity, then by digest: the class in the top byte, the digest below."""
-    known = F.from_json(F.lit(json.dumps(classes)), "array<int>")
-    rank = lambda t: F.shiftleft(F.get(known, F.pmod(t, F.lit(RARITY_GROUPS)).cast("int")).cast("long"), 56)
-    return F.sort_array(F.transform(F.array_distinct(tokens), lambda t: rank(t).bitwiseOR(t.bitwiseAND(F.lit((1 << 56) - 1)))))
+def first_tokens(tokens: Column) -> Column:
+    """The first fifth of a line's tokens in order and one more: two similar lines share one."""
+    n = F.size(tokens)
+    return F.slice(F.sort_array(tokens), F.lit(1), (n - F.ceil(SIMILAR * n - 1e-9) + 1).cast("int"))
+
+
+def word_keys(words: Column, rank: Callable[[Column], Column]) -> Column:
+    """Pairs of words that follow each other when a line's words are ordered by rarity: two similar lines share one."""
+    def of(w: Column) -> Column:
+        pairs = F.greatest(F.size(w) - 1, F.least(F.size(w), F.lit(1)))  # a single word stands alone
+        n = F.least(F.floor(2 * (1 - SIMILAR) * F.size(w) + 1e-9).cast("int") + 1, pairs)
+        return F.transform(F.slice(w, F.lit(1), n), lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
+    return _bound(F.sort_array(F.transform(words, rank)), of)
 
 
 def _bit(token: Column) -> Column:
@@ -89,54 +113,78 @@ def repeated_lines(documents: DataFrame, min_words: int | None = None, within: b
     spark = documents.sparkSession
     documents = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    of_line = shingles if min_words is None else lambda line: words(line, min_words)
-    classes, folder = rarity_classes(documents, of_line), run_folder(spark, "lines")
-    tokens = by_rarity(of_line(F.col("line")), classes)
+    tokens, folder = F.col("tokens"), run_folder(spark, "lines")
+    if min_words is None:
+        tokens_of, keys = lambda text: shingles(spaced_words(text)), first_tokens(tokens)
+    else:
+        tokens_of = lettered_words
+        rank = rarity_ranks(documents.select(tokens_of(F.col("text")).alias("tokens")))
+        keys = F.when(F.size(tokens) >= min_words, word_keys(tokens, rank))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    place, n = F.struct("doc_id", "at"), F.size("tokens")
+    place = F.struct("doc_id", "at")
     digests = [F.xxhash64("line").alias("digest"), F.xxhash64(F.lit(1), "line").alias("check")]
-    prefix = F.slice("tokens", F.lit(1), (n - F.ceil(SIMILAR * n - 1e-9) + 1).cast("int"))
-    bits = F.aggregate("tokens", F.lit(0).cast("bigint"), lambda b, t: b.bitwiseOR(_bit(t)))
-    known = lines.select("doc_id", "at", *digests, tokens.alias("tokens")).select(
-        place.alias("place"), "digest", "check", n.alias("n"), prefix.alias("prefix"), bits.alias("bits"))
+    bits = F.aggregate(tokens, F.lit(0).cast("bigint"), lambda b, t: b.bitwiseOR(_bit(t)))
+    known = lines.select(place.alias("place"), *digests, tokens_of(F.col("line")).alias("tokens")).select(
+        "place", "digest", "check", F.size(tokens).alias("n"), bits.alias("bits"), keys.alias("keys"))
     firsts = known.groupBy("digest", "check").agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("n").alias("n"),
-        F.any_value("prefix").alias("prefix"), F.any_value("bits").alias("bits"))
-    # Lines without tokens go when the table is read: a filter before it would have the tokens worked out twice.
-    firsts = stored(firsts.withColumn("id", F.monotonically_increasing_id()), "lines").where("n > 0")
-
-    # Only tokens that stand among the first of two different lines can bring lines together: few of them.
-    entries = firsts.select("id", "place", "n", "bits", F.posexplode("prefix").alias("i", "token"))
-    shared = entries.groupBy("token").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    entries = stored(entries.join(shared.select("token"), "token"), "entries")
+        F.any_value("bits").alias("bits"), F.any_value("keys").alias("keys"))
+    # Lines without keys go when the table is read: a filter before it would have the keys worked out twice.
+    firsts = stored(firsts.withColumn("id", F.monotonically_increasing_id()), "lines").where(F.size("keys") > 0)
+
+    def shared(rows: DataFrame) -> DataFrame:
+        """Keys of two different lines at least, the only ones that can bring lines together: few of them."""
+        each = rows.select(F.explode("keys").alias("key"), "id")
+        return each.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1")
+
+    def sets(ids: DataFrame, name: str) -> DataFrame:
+        """The tokens of some lines, from the texts."""
+        wanted = firsts.join(ids.distinct(), "id", "left_semi").select("id", "place.doc_id", "place.at", "digest")
+        wanted = stored(wanted, f"{name}_wanted")
+        known = wanted.count()
+        if known <= BROADCAST_LINES:
+            wanted = F.broadcast(wanted)
+        found = lines.withColumn("digest", digests[0]).join(wanted, ["doc_id", "at", "digest"])
+        found = stored(found.select("id", tokens_of(F.col("line")).alias("tokens")), f"{name}_sets")
+        return found if found.count() == known else found.dropDuplicates(["id"])  # where whole documents repeat
+
+    entries = stored(shared(firsts), "shared")
+    crowded = entries.where(F.col("lines") > CROWD).select("id")
+    if min_words is None and not crowded.isEmpty():
+        # Lines that meet in a crowd meet again by the tokens that are rare among them.
+        crowded = sets(crowded, "crowded")
+        rare = first_tokens(F.transform(tokens, rarity_ranks(crowded)))
+        entries = entries.where(F.col("lines") <= CROWD).union(shared(crowded.select("id", rare.alias("keys"))))
+    entries = stored(entries.select("key", "id").join(firsts.select("id", "place", "n", "bits"), "id"), "entries")
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        e = earlier.select("token", *(F.col(c).alias(f"e_{c}") for c in ("id", "n", "i", "place", "bits")))
-        rest = F.least(F.col("n") - F.col("i"), F.col("e_n") - F.col("e_i"))
+        e = earlier.select("key", *(F.col(c).alias(f"e_{c}") for c in ("id", "n", "place", "bits")))
         before = F.col("e_place") < F.col("place") if within else F.col("e_place.doc_id") < F.col("place.doc_id")
         enough = _enough(F.col("n"), F.col("e_n"))
-        near = before & (F.least("n", "e_n") >= SIMILAR * F.greatest("n", "e_n")) & (rest >= enough) & (
+        near = before & (F.least("n", "e_n") >= SIMILAR * F.greatest("n", "e_n")) & (
             F.bit_count(F.col("bits").bitwiseXOR(F.col("e_bits"))) <= F.col("n") + F.col("e_n") - 2 * enough)
-        return later.join(e, "token").where(near).select("id", "n", "e_id", "e_place", "e_n").distinct()
+        return later.join(e, "key").where(near).select("id", "n", "e_id", "e_place", "e_n").distinct()
 
     def verified(found: DataFrame, name: str) -> DataFrame:
         """Of pairs of lines those that are similar, each later line with its earliest match."""
         found = stored(found, f"{name}_pairs")
-        wanted = found.select("id").union(found.select("e_id")).distinct()
-        wanted = stored(firsts.join(wanted, "id", "left_semi").select("id", "place.doc_id", "place.at", "digest"), f"{name}_wanted")
-        if wanted.count() <= BROADCAST_LINES:
-            wanted = F.broadcast(wanted)
-        sets = stored(lines.withColumn("digest", digests[0]).join(wanted, ["doc_id", "at", "digest"]).select(
-            "id", tokens.alias("tokens")).dropDuplicates(["id"]), f"{name}_sets")
-        both = found.join(sets, "id").join(sets.select(F.col("id").alias("e_id"), F.col("tokens").alias("e_tokens")), "e_id")
-        common = F.size(F.array_intersect("tokens", "e_tokens"))
-        return stored(both.where(common >= _enough(F.col("n"), F.col("e_n"))).groupBy("id").agg(F.min("e_place").alias("of")), name)
+        known = sets(found.select("id").union(found.select("e_id")), name)
+        differ = F.size("a") + F.size("b") - 2 * F.size(F.array_intersect("a", "b"))
+
+        def alike(rows: DataFrame, part: Column) -> DataFrame:
+            both = rows.join(known.select("id", part.alias("a")), "id").join(
+                known.select(F.col("id").alias("e_id"), part.alias("b")), "e_id")
+            return both.where(differ <= F.col("n") + F.col("e_n") - 2 * _enough(F.col("n"), F.col("e_n"))).drop("a", "b")
+
+        # Already in a quarter of their tokens most other lines differ too much, so few pairs are shuffled with all of them.
+        found = alike(alike(found, F.filter(tokens, lambda t: t.bitwiseAND(F.lit(3)) == 0)), tokens)
+        return stored(found.groupBy("id").agg(F.min("e_place").alias("of")), name)
 
-    least = entries.groupBy("token").agg(F.min(F.struct("place", "id", "n", "i", "bits")).alias("e")).select("token", "e.*")
+    least = entries.groupBy("key").agg(F.min(F.struct("place", "id", "n", "bits")).alias("e")).select("key", "e.*")
     settled = verified(pairs(entries, least), "settled")
     others = verified(pairs(entries.join(settled, "id", "left_anti"), entries), "others")
 

@@ -116,6 +116,22 @@ def test_short_lines_that_repeat(spark):
     assert {r["doc_id"]: r["text"] for r in out} == {1: rows[0][1], 2: "Other words\n\nEnd of it", 3: ""}
 
 
+def test_every_token_counts_for_rarity(spark):
+    often = spark.createDataFrame([([5, 7 + i],) for i in range(40)], "tokens array<bigint>")
+    rank = lines.rarity_ranks(often)
+    assert often.where(rank(often["tokens"][0]) > rank(often["tokens"][1])).count() == 40
+
+
+def test_lines_that_meet_in_a_crowd(spark, monkeypatch):
+    # Made-up lines: all hold one passage, every third nearly repeats the line before.
+    passage = " ".join(f"p{i}" for i in range(12))
+    own = lambda i: " ".join(f"w{i - (i % 3 == 2)}x{n}" for n in range(30))
+    rows = [(i, f"{passage} {own(i)}" + " end" * (i % 3 == 2), "a") for i in range(60)]
+    monkeypatch.setattr(lines, "CROWD", 2)
+    out = lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["removed"][0]["of_doc_id"] for r in out if r["removed"]} == {i: i - 1 for i in range(2, 60, 3)}
+
+
 def test_fingerprints_and_edits(spark):
     rows = [("a b\nc d\n\ne f\ng", "a b\nc d\n\ne f\nh"), ("same\n", "same\n"), (None, ""), ("a", "a\nb")]
     df = spark.createDataFrame(rows, "x string, y string")
