@@ -73,9 +73,9 @@ def rarity_ranks(tokens: DataFrame) -> Callable[[Column], Column]:
     group = lambda t: t.bitwiseAND(F.lit(RARITY_GROUPS - 1)).cast("int")
     classes = [0] * RARITY_GROUPS
     for r in tokens.select(F.explode("tokens").alias("t")).groupBy(group(F.col("t")).alias("g")).count().collect():
-        classes[r["g"]] = r["count"].bit_length() << 56
-    known = F.from_json(F.lit(json.dumps(classes)), "array<bigint>")
-    return lambda t: F.get(known, group(t)) + F.shiftrightunsigned(t, 8)
+        classes[r["g"]] = r["count"].bit_length()
+    known = F.from_json(F.lit(json.dumps(classes)), "array<int>")
+    return lambda t: F.shiftleft(F.get(known, group(t)).cast("long"), 56) + F.shiftrightunsigned(t, 8)
 
 
 def first_tokens(tokens: Column) -> Column:
