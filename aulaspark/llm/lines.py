@@ -10,8 +10,8 @@ which two similar lines must share one:
 - or two neighbours in the order of a line's words by rarity in all documents. A word that only one line has parts one pair
   of neighbours at most, so one of the first two fifths and one more is in both lines.
 
-What shares a key is verified. Every token also sets one of 64 bits, and two lines differ
-in as many tokens at least as in bits.
+What shares a key is verified. Every token also flips one of 64 bits, and two lines differ in as many tokens at least as
+in bits. Pairs that this leaves are compared by more bits before any meets with all its tokens.
 
 Copies of a line count once in the join, and each line is first compared with the earliest line of its key only. That
 settles the lines of large groups, so only those left over meet all others. Blank lines part paragraphs and always stay.
@@ -93,8 +93,16 @@ def word_keys(words: Column, rank: Callable[[Column], Column]) -> Column:
     return _bound(F.sort_array(F.transform(words, rank)), of)
 
 
-def _bit(token: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), token.bitwiseAND(F.lit(63)).cast("int"))
+def token_bits(tokens: Column) -> Column:
+    """64 bits, of which every token flips one: a token that only one of two sets holds changes one bit at most."""
+    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("bigint"), t.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), lambda b, t: b.bitwiseXOR(bit(t)))
+
+
+def more_bits(tokens: Column) -> Column:
+    """``token_bits`` of each of four parts of the tokens."""
+    part = lambda k: F.filter(tokens, lambda t: F.shiftright(t, 6).bitwiseAND(F.lit(3)) == k)
+    return F.array(*(token_bits(part(k)) for k in range(4)))
 
 
 def _enough(a: Column, b: Column) -> Column:
@@ -127,9 +135,8 @@ def repeated_lines(documents: DataFrame, min_words: int | None = None, within: b
 
     place = F.struct("doc_id", "at")
     digests = [F.xxhash64("line").alias("digest"), F.xxhash64(F.lit(1), "line").alias("check")]
-    bits = F.aggregate(tokens, F.lit(0).cast("bigint"), lambda b, t: b.bitwiseOR(_bit(t)))
     known = lines.select(place.alias("place"), *digests, tokens_of(F.col("line")).alias("tokens")).select(
-        "place", "digest", "check", F.size(tokens).alias("n"), bits.alias("bits"), keys.alias("keys"))
+        "place", "digest", "check", F.size(tokens).alias("n"), token_bits(tokens).alias("bits"), keys.alias("keys"))
     firsts = known.groupBy("digest", "check").agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("n").alias("n"),
         F.any_value("bits").alias("bits"), F.any_value("keys").alias("keys"))
@@ -149,7 +156,8 @@ def repeated_lines(documents: DataFrame, min_words: int | None = None, within: b
         if known <= BROADCAST_LINES:
             wanted = F.broadcast(wanted)
         found = lines.withColumn("digest", digests[0]).join(wanted, ["doc_id", "at", "digest"])
-        found = stored(found.select("id", tokens_of(F.col("line")).alias("tokens")), f"{name}_sets")
+        found = found.select("id", tokens_of(F.col("line")).alias("tokens"))
+        found = stored(found.withColumn("bits", more_bits(tokens)), f"{name}_sets")
         return found if found.count() == known else found.dropDuplicates(["id"])  # where whole documents repeat
 
     entries = stored(shared(firsts), "shared")
@@ -173,15 +181,16 @@ def repeated_lines(documents: DataFrame, min_words: int | None = None, within: b
         """Of pairs of lines those that are similar, each later line with its earliest match."""
         found = stored(found, f"{name}_pairs")
         known = sets(found.select("id").union(found.select("e_id")), name)
-        differ = F.size("a") + F.size("b") - 2 * F.size(F.array_intersect("a", "b"))
 
-        def alike(rows: DataFrame, part: Column) -> DataFrame:
-            both = rows.join(known.select("id", part.alias("a")), "id").join(
-                known.select(F.col("id").alias("e_id"), part.alias("b")), "e_id")
+        def alike(rows: DataFrame, part: str, differ: Column) -> DataFrame:
+            both = rows.join(known.select("id", F.col(part).alias("a")), "id").join(
+                known.select(F.col("id").alias("e_id"), F.col(part).alias("b")), "e_id")
             return both.where(differ <= F.col("n") + F.col("e_n") - 2 * _enough(F.col("n"), F.col("e_n"))).drop("a", "b")
 
-        # Already in a quarter of their tokens most other lines differ too much, so few pairs are shuffled with all of them.
-        found = alike(alike(found, F.filter(tokens, lambda t: t.bitwiseAND(F.lit(3)) == 0)), tokens)
+        # Most other lines differ in too many bits, so few pairs are shuffled with all their tokens.
+        bits = sum(F.bit_count(F.get("a", F.lit(k)).bitwiseXOR(F.get("b", F.lit(k)))) for k in range(4))
+        found = alike(found, "bits", bits)
+        found = alike(found, "tokens", F.size("a") + F.size("b") - 2 * F.size(F.array_intersect("a", "b")))
         return stored(found.groupBy("id").agg(F.min("e_place").alias("of")), name)
 
     least = entries.groupBy("key").agg(F.min(F.struct("place", "id", "n", "bits")).alias("e")).select("key", "e.*")

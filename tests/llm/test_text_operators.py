@@ -122,6 +122,17 @@ def test_every_token_counts_for_rarity(spark):
     assert often.where(rank(often["tokens"][0]) > rank(often["tokens"][1])).count() == 40
 
 
+def test_bits_tell_long_lines_apart(spark):
+    # Made-up sets of 200 tokens; the near one differs from the first in two.
+    rnd = random.Random(3)
+    one, other = ([rnd.getrandbits(63) for _ in range(200)] for _ in range(2))
+    sets = spark.createDataFrame([(one,), ([*one[1:], 5],), (other,)], "tokens array<bigint>")
+    few, more = zip(*sets.select(lines.token_bits(sets["tokens"]), lines.more_bits(sets["tokens"])).collect())
+    differ = lambda a, b: sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(a, b))
+    assert differ(few[:1], few[1:2]) <= 2 and differ(more[0], more[1]) <= 2
+    assert differ(few[:1], few[2:]) > 15 and differ(more[0], more[2]) > 60
+
+
 def test_lines_that_meet_in_a_crowd(spark, monkeypatch):
     # Made-up lines: all hold one passage, every third nearly repeats the line before.
     passage = " ".join(f"p{i}" for i in range(12))
