@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,9 +154,13 @@ def repeated_lines(documents: DataFrame, min_words: int | None = None, within: b
         wanted = firsts.join(ids.distinct(), "id", "left_semi").select("id", "place.doc_id", "place.at", "digest")
         wanted = stored(wanted, f"{name}_wanted")
         known = wanted.count()
+        # Only documents that hold such a line are split, and only these lines leave them.
+        wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("id", "at", "digest")).alias("wanted"))
         if known <= BROADCAST_LINES:
             wanted = F.broadcast(wanted)
-        found = lines.withColumn("digest", digests[0]).join(wanted, ["doc_id", "at", "digest"])
+        picked = _bound(F.split("text", "\n"), lambda parts: F.transform("wanted", lambda w: F.struct(
+            w["id"].alias("id"), w["digest"].alias("digest"), F.get(parts, w["at"]).alias("line"))))
+        found = documents.join(wanted, "doc_id").select(F.inline(picked)).where(digests[0] == F.col("digest"))
         found = found.select("id", tokens_of(F.col("line")).alias("tokens"))
         found = stored(found.withColumn("bits", more_bits(tokens)), f"{name}_sets")
         return found if found.count() == known else found.dropDuplicates(["id"])  # where whole documents repeat
@@ -177,10 +182,16 @@ def repeated_lines(documents: DataFrame, min_words: int | None = None, within: b
             F.bit_count(F.col("bits").bitwiseXOR(F.col("e_bits"))) <= F.col("n") + F.col("e_n") - 2 * enough)
         return later.join(e, "key").where(near).select("id", "n", "e_id", "e_place", "e_n").distinct()
 
+    read: list[DataFrame] = []
+
     def verified(found: DataFrame, name: str) -> DataFrame:
         """Of pairs of lines those that are similar, each later line with its earliest match."""
         found = stored(found, f"{name}_pairs")
-        known = sets(found.select("id").union(found.select("e_id")), name)
+        ids = found.select("id").union(found.select("e_id"))
+        for earlier in read:
+            ids = ids.join(earlier, "id", "left_anti")
+        read.append(sets(ids, name))
+        known = reduce(DataFrame.union, read)
 
         def alike(rows: DataFrame, part: str, differ: Column) -> DataFrame:
             both = rows.join(known.select("id", F.col(part).alias("a")), "id").join(
